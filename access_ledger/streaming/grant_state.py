@@ -1,0 +1,35 @@
+"""Per-key state of the streaming grant refresh: the rows of the newest fetch seen so far."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql.streaming.state import GroupState
+
+
+def latest_fetch(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep one grant key's newest fetch: a newer fetch replaces, the same fetch adds, an older one is ignored."""
+    batch = pd.concat(list(batches), ignore_index=True)
+    newest = int(batch["fetched_us"].max())
+    if state.exists:
+        seen, privileges, flags, names = state.get
+        rows = set(zip(privileges, flags, names))
+    else:
+        seen, rows = None, set()
+    if seen is None or newest > seen:
+        seen, rows = newest, set()
+    if newest == seen:
+        top = batch[batch["fetched_us"] == newest]
+        rows |= set(zip(top["privilege"], top["with_grant"].astype(bool), top["role_name"]))
+    elif state.exists:
+        return
+    ordered = sorted(rows, key=lambda r: (str(r[0]), bool(r[1]), str(r[2])))
+    state.update((seen, [r[0] for r in ordered], [bool(r[1]) for r in ordered], [r[2] for r in ordered]))
+    scope, warehouse_id, database_id, role_id = key
+    yield pd.DataFrame({
+        "scope": [scope] * len(ordered), "warehouse_id": [warehouse_id] * len(ordered),
+        "database_id": [database_id] * len(ordered), "role_id": [role_id] * len(ordered),
+        "role_name": [r[2] for r in ordered], "privilege": [r[0] for r in ordered],
+        "with_grant": [bool(r[1]) for r in ordered], "fetched_us": [seen] * len(ordered),
+    })
