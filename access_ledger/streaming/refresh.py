@@ -8,21 +8,12 @@ arrivals were batched.
 
 from __future__ import annotations
 
-import sys
-
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from access_ledger.operators.reshape import document_member_sets
 from access_ledger.plans.outputs import run_folder
-from access_ledger.streaming import grant_state
-from access_ledger.streaming.runner import log_batches, read_log, read_stream
-
-# Ship the per-key state function by value, so Python workers need not import this package.
-cloudpickle.register_pickle_by_value(sys.modules[grant_state.__name__])
+from access_ledger.streaming.runner import log_batches, read_stream
 
 GRANT_KEY = ("scope", "warehouse_id", "database_id", "role_id")
 
@@ -47,38 +38,30 @@ def stream_membership_refresh(spark: SparkSession, root: str, max_files_per_trig
     return document_member_sets(latest).select("role_id", F.col("name").alias("role_name"), "admin_members", "members")
 
 
-GRANT_STATE = T.StructType([
-    T.StructField("fetched_us", T.LongType()),
-    T.StructField("privileges", T.ArrayType(T.StringType())),
-    T.StructField("with_grant", T.ArrayType(T.BooleanType())),
-    T.StructField("role_names", T.ArrayType(T.StringType())),
-])
-GRANT_OUTPUT = T.StructType([
-    T.StructField("scope", T.StringType()), T.StructField("warehouse_id", T.StringType()),
-    T.StructField("database_id", T.StringType()), T.StructField("role_id", T.StringType()),
-    T.StructField("role_name", T.StringType()), T.StructField("privilege", T.StringType()),
-    T.StructField("with_grant", T.BooleanType()), T.StructField("fetched_us", T.LongType()),
-])
-
-
 def grant_stream(grant_listing_stream: DataFrame) -> DataFrame:
-    """Per grant key, the rows of the newest fetch so far (custom state per key)."""
+    """Distinct ``(key, fetched_at, privilege, with_grant)`` rows seen so far, with the greatest role name.
+
+    A streaming aggregation kept in the state store, all in generated JVM code.  Rows of
+    one fetch may arrive in several micro-batches; they meet in the same state row.
+    """
     rows = grant_listing_stream.select(
         "scope", "warehouse_id", "database_id", F.col("role.id").alias("role_id"), F.col("role.name").alias("role_name"),
-        "privilege", F.col("withGrant").alias("with_grant"), F.unix_micros("fetched_at").alias("fetched_us"),
-    )
-    return rows.groupBy(*GRANT_KEY).applyInPandasWithState(
-        grant_state.latest_fetch, GRANT_OUTPUT, GRANT_STATE, "update", GroupStateTimeout.NoTimeout
+        "privilege", F.col("withGrant").alias("with_grant"), "fetched_at",
     )
+    return rows.groupBy(*GRANT_KEY, "fetched_at", "privilege", "with_grant").agg(F.max("role_name").alias("role_name"))
 
 
 def stream_grant_refresh(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Each grant key's current observed grants, maintained from the streamed export."""
+    """Each grant key's current observed grants, maintained from the streamed export.
+
+    The result keeps, per key, only the rows of its newest fetch, so a late, older fetch
+    never changes it, and ``max`` of the role name is the same whatever the batching.
+    """
     folder = run_folder(spark, "stream_grant_refresh", root)
     log = log_batches(grant_stream(read_stream(spark, root, "grant_listing", max_files_per_trigger)), folder, "update")
-    rows = read_log(spark, log, GRANT_OUTPUT)
+    rows = spark.read.parquet(log)
     w = Window.partitionBy(*GRANT_KEY)
-    latest = rows.withColumn("__last", F.max("batch_id").over(w)).filter(F.col("batch_id") == F.col("__last"))
+    latest = rows.withColumn("__last", F.max("fetched_at").over(w)).filter(F.col("fetched_at") == F.col("__last"))
     return latest.groupBy(*GRANT_KEY, "privilege", "with_grant").agg(
-        F.max("role_name").alias("role_name"), F.max("fetched_us").alias("fetched_us")
-    ).select(*GRANT_KEY, "role_name", "privilege", "with_grant", F.timestamp_micros("fetched_us").alias("fetched_at"))
+        F.max("role_name").alias("role_name"), F.max("fetched_at").alias("fetched_at")
+    ).select(*GRANT_KEY, "role_name", "privilege", "with_grant", "fetched_at")

@@ -13,7 +13,6 @@ import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from access_ledger.sources.tables import SCHEMAS, table_path
 
@@ -56,10 +55,3 @@ def log_batches(stream: DataFrame, folder: str, output_mode: str = "update",
     )
     query.awaitTermination()
     return log
-
-
-def read_log(spark: SparkSession, log: str, schema) -> DataFrame:
-    """The logged rows with their ``batch_id``; empty (with ``schema``) before the first batch."""
-    if not os.path.isdir(log) and log.startswith("/"):
-        return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(None).cast("int"))
-    return spark.read.parquet(log)
