@@ -51,7 +51,7 @@ def refresh_storage_profiles(resource_snapshots: DataFrame, storage_profiles: Da
     rec = resource_rows(resource_snapshots, "storage_profile", attrs=["id", *fields])
     obs = _matches(storage_profiles.withColumnRenamed("profile_id", "id"), "id", fields)
     j = rec.join(obs, "id", "left")
-    ok = ~F.col("conflict") & (F.col("__matches") == 1)
+    ok = ~F.col("conflict") & (F.coalesce(F.col("__matches"), F.lit(0)) == 1)
     out = [F.when(ok, F.col(f"obs_{f}")).otherwise(F.col(f)).alias(f"new_{f}") for f in fields]
     j = j.select("*", *out)
     status = F.when(~ok, F.lit("error")).when(_differs([(f"new_{f}", f) for f in fields]), F.lit("drifted")).otherwise(F.lit("unchanged"))
@@ -66,7 +66,7 @@ def refresh_warehouses(resource_snapshots: DataFrame, warehouse_listing: DataFra
         "id", ["lname", "lprofile"],
     )
     j = rec.join(obs, "id", "left")
-    ok = ~F.col("conflict") & (F.col("__matches") == 1)
+    ok = ~F.col("conflict") & (F.coalesce(F.col("__matches"), F.lit(0)) == 1)
     j = j.select(
         "*",
         F.when(ok, F.coalesce(F.col("obs_lname"), F.col("name"))).otherwise(F.col("name")).alias("new_name"),
@@ -125,7 +125,7 @@ def refresh_service_accounts(resource_snapshots: DataFrame) -> DataFrame:
     rec = resource_rows(resource_snapshots, "service_account", attrs=["id", "name", "role_id", "credential_key"])
     obs = observed_by_id(resource_snapshots, "service_account", ["name", "role_id", "credential_key"])
     j = rec.join(obs, "id", "left")
-    ok = ~F.col("conflict") & (F.col("__matches") == 1)
+    ok = ~F.col("conflict") & (F.coalesce(F.col("__matches"), F.lit(0)) == 1)
     j = j.select(
         "*",
         F.when(ok, F.coalesce("obs_name", "name")).otherwise(F.col("name")).alias("new_name"),
@@ -146,7 +146,7 @@ def refresh_role_mappings(resource_snapshots: DataFrame) -> DataFrame:
     rec = resource_rows(resource_snapshots, "role_mapping", attrs=["id", "name", "role_id", "aws_role_arn"])
     obs = observed_by_id(resource_snapshots, "role_mapping", ["name", "role_id", "aws_role_arn"])
     j = rec.join(obs, "id", "left")
-    ok = ~F.col("conflict") & (F.col("__matches") == 1)
+    ok = ~F.col("conflict") & (F.coalesce(F.col("__matches"), F.lit(0)) == 1)
     return j.select(
         "address", "id",
         F.when(ok, F.coalesce("name", "obs_name")).otherwise(F.col("name")).alias("name"),

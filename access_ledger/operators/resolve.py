@@ -227,7 +227,7 @@ def resolve_import_requests(catalog_requests: DataFrame, role_docs: DataFrame, s
     parts = F.when(F.col("__n") > 0, F.expr("split(import_id, '/', __n)")).otherwise(F.array(F.col("import_id")))
     req = req.withColumn("parts", parts)
     complete = (F.size("parts") == F.col("__n")) & ~F.exists("parts", lambda p: p.isNull() | (p == ""))
-    uuid_ok = F.when(F.col("kind") == "database", is_uuid(F.col("parts")[0]) & is_uuid(F.col("parts")[1])).otherwise(F.lit(True))
+    uuid_ok = F.when(F.col("kind") == "database", is_uuid(F.get(F.col("parts"), 0)) & is_uuid(F.get(F.col("parts"), 1))).otherwise(F.lit(True))
     roles = _role_ids_by_name(role_docs)
     buckets = ids_by_name(storage_profiles.select(F.col("s3_bucket_name").alias("__bucket"), "profile_id"), "__bucket", "profile_id", "__profile")
     name = F.when(F.col("kind") == "database_grants", F.get(F.col("parts"), 2)).when(F.col("kind") == "storage_profile", F.get(F.col("parts"), 0))
@@ -256,9 +256,9 @@ def import_database_grants(catalog_requests: DataFrame, role_docs: DataFrame, gr
     complete = (F.size("parts") == 3) & ~F.exists("parts", lambda p: p.isNull() | (p == ""))
     req = req.withColumn("__ok", F.coalesce(complete, F.lit(False))).select(
         "request_id", "__ok",
-        F.when(F.col("__ok"), F.col("parts")[0]).alias("warehouse_id"),
-        F.when(F.col("__ok"), F.col("parts")[1]).alias("database_id"),
-        F.when(F.col("__ok"), F.col("parts")[2]).alias("__role_name"),
+        F.when(F.col("__ok"), F.get(F.col("parts"), 0)).alias("warehouse_id"),
+        F.when(F.col("__ok"), F.get(F.col("parts"), 1)).alias("database_id"),
+        F.when(F.col("__ok"), F.get(F.col("parts"), 2)).alias("__role_name"),
     )
     roles = _role_ids_by_name(role_docs)
     j = req.join(roles, req["__role_name"] == roles["__name"], "left")
