@@ -39,20 +39,28 @@ def grant_rows(grant_listing: DataFrame) -> DataFrame:
     )
 
 
-def current_grants(grant_listing: DataFrame) -> DataFrame:
+def current_grants(grant_listing: DataFrame, scope: str | None = None) -> DataFrame:
     """Distinct grants of each key's latest fetch.
 
     Key: ``(scope, warehouse_id, database_id, role_id)``, nulls matching nulls.  The
     window partitions by the key and the following aggregation groups by a superset
-    of it, so Spark reuses the one hash partitioning: a single shuffle in all.
+    of it, so Spark reuses the one hash partitioning: a single shuffle in all.  With
+    ``scope`` the export is first restricted to that scope and partitioned by the rest
+    of the key, ``(warehouse_id, database_id, role_id)``, which a later join on those
+    columns reuses as well.
     Columns: the key, ``role_name`` (greatest), ``privilege``, ``with_grant``, ``fetched_at``.
     """
     rows = grant_rows(grant_listing)
-    w = Window.partitionBy(*GRANT_KEY)
+    key = list(GRANT_KEY)
+    if scope is not None:
+        rows = rows.filter(F.col("scope") == scope)
+        key = [c for c in GRANT_KEY if c != "scope"]
+    w = Window.partitionBy(*key)
     latest = rows.withColumn("__last", F.max("fetched_at").over(w)).filter(F.col("fetched_at") == F.col("__last"))
-    return latest.groupBy(*GRANT_KEY, "privilege", "with_grant").agg(
+    extra = [F.lit(scope).alias("scope")] if scope is not None else []
+    return latest.groupBy(*key, "privilege", "with_grant").agg(
         F.max("role_name").alias("role_name"), F.max("fetched_at").alias("fetched_at")
-    ).select(*GRANT_KEY, "role_name", "privilege", "with_grant", "fetched_at")
+    ).select(*extra, "*").select(*GRANT_KEY, "role_name", "privilege", "with_grant", "fetched_at")
 
 
 def member_directory(org_members: DataFrame) -> DataFrame:
@@ -90,9 +98,11 @@ def database_names(namespace_listing: DataFrame) -> DataFrame:
 def ids_by_name(df: DataFrame, keys, id_col: str, out: str) -> DataFrame:
     """For each name key, the id when exactly one distinct id carries it.
 
-    Columns: ``keys``, ``out`` (null when ambiguous) and ``out + '_count'``.
+    Columns: ``keys``, ``out`` (null when ambiguous) and ``out + '_count'`` (1, or 2 for
+    "several").  ``min`` and ``max`` in one aggregation tell one id from several without
+    a distinct count.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    return df.groupBy(*keys).agg(
-        F.count_distinct(id_col).alias(f"{out}_count"), F.min(id_col).alias("__id")
-    ).select(*keys, F.when(F.col(f"{out}_count") == 1, F.col("__id")).alias(out), f"{out}_count")
+    agg = df.filter(F.col(id_col).isNotNull()).groupBy(*keys).agg(F.min(id_col).alias("__lo"), F.max(id_col).alias("__hi"))
+    one = F.col("__lo") == F.col("__hi")
+    return agg.select(*keys, F.when(one, F.col("__lo")).alias(out), F.when(one, F.lit(1)).otherwise(F.lit(2)).cast("long").alias(f"{out}_count"))

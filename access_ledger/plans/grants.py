@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +24,7 @@ def diff_warehouse_grants(spark: SparkSession, root: str) -> DataFrame:
 
 def expand_grants(spark: SparkSession, root: str) -> DataFrame:
     """Every grant resource's two privilege sets as flagged rows."""
-    return reshape.expand_grants(Catalog(spark, root).grant_sets.distinct())
+    return reshape.expand_grants(Catalog(spark, root).grant_sets)
 
 
 def collapse_grants(spark: SparkSession, root: str) -> DataFrame:
@@ -103,7 +104,7 @@ def plan_grant_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _database_sides(cat: Catalog, upgrade: bool):
-    gs = cat.grant_sets.filter(F.col("scope") == "database").distinct()
+    gs = cat.grant_sets.filter(F.col("scope") == "database")
     key = list(reconcile.DATABASE_GRANT_KEY)
     state_keys = gs.filter((F.col("snapshot") == "state") & (F.col("schema_version") == 1)).select("address", *key)
     failures = None
@@ -137,15 +138,20 @@ def reconcile_database_grants(spark: SparkSession, root: str) -> DataFrame:
     """
     cat = Catalog(spark, root)
     (current, declared, invalid, desired_keys), failures = _database_sides(cat, upgrade=True)
+    current, declared = current.persist(StorageLevel.MEMORY_AND_DISK), declared.persist(StorageLevel.MEMORY_AND_DISK)
     key = reconcile.DATABASE_GRANT_KEY
     folder = run_folder(spark, "reconcile_database_grants", root)
-    changes = read_table(spark, write_table(reconcile.grant_changes(current, declared, invalid, key), folder, "changes"))
-    bad = validate.validate_privileges(cat.grant_sets).select(
-        F.lit("database_grants").alias("kind"), "address", "attribute", "code", "value"
-    )
-    write_table(bad.unionByName(failures), folder, "violations")
-    write_table(batches.grant_batches(changes), folder, "payloads", partition_by=["phase"])
-    write_table(reconcile.next_grant_state(current, declared, invalid, desired_keys, key), folder, "next_state")
+    try:
+        changes = read_table(spark, write_table(reconcile.grant_changes(current, declared, invalid, key), folder, "changes"))
+        bad = validate.validate_privileges(cat.grant_sets).select(
+            F.lit("database_grants").alias("kind"), "address", "attribute", "code", "value"
+        )
+        write_table(bad.unionByName(failures), folder, "violations")
+        write_table(batches.grant_batches(changes), folder, "payloads", partition_by=["phase"])
+        write_table(reconcile.next_grant_state(current, declared, invalid, desired_keys, key), folder, "next_state")
+    finally:
+        current.unpersist()
+        declared.unpersist()
     return changes
 
 
@@ -158,11 +164,16 @@ def reconcile_warehouse_grants(spark: SparkSession, root: str) -> DataFrame:
     cat = Catalog(spark, root)
     key = list(reconcile.WAREHOUSE_GRANT_KEY)
     current, declared, invalid, desired_keys = reconcile.grant_sides(cat.grant_sets, cat.grant_listing, "warehouse", key)
+    current, declared = current.persist(StorageLevel.MEMORY_AND_DISK), declared.persist(StorageLevel.MEMORY_AND_DISK)
     folder = run_folder(spark, "reconcile_warehouse_grants", root)
-    changes = read_table(spark, write_table(reconcile.grant_changes(current, declared, invalid, key), folder, "changes"))
-    payloads = batches.grant_batches(changes.withColumn("database_id", F.lit(None).cast("string")))
-    write_table(payloads.drop("database_id"), folder, "payloads", partition_by=["phase"])
-    write_table(reconcile.next_grant_state(current, declared, invalid, desired_keys, key), folder, "next_state")
+    try:
+        changes = read_table(spark, write_table(reconcile.grant_changes(current, declared, invalid, key), folder, "changes"))
+        payloads = batches.grant_batches(changes.withColumn("database_id", F.lit(None).cast("string")))
+        write_table(payloads.drop("database_id"), folder, "payloads", partition_by=["phase"])
+        write_table(reconcile.next_grant_state(current, declared, invalid, desired_keys, key), folder, "next_state")
+    finally:
+        current.unpersist()
+        declared.unpersist()
     return changes
 
 

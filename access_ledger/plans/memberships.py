@@ -23,7 +23,7 @@ def directory_email_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 def expand_members(spark: SparkSession, root: str) -> DataFrame:
     """Every membership resource's admin and plain sets as flagged rows."""
-    return reshape.expand_members(Catalog(spark, root).membership_sets.distinct())
+    return reshape.expand_members(Catalog(spark, root).membership_sets)
 
 
 def collapse_members(spark: SparkSession, root: str) -> DataFrame:
