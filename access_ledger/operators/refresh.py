@@ -20,13 +20,16 @@ def resource_rows(resource_snapshots: DataFrame, kind: str, snapshot: str = "sta
     """One row per address of ``kind`` in ``snapshot`` whose attributes parse as a JSON object.
 
     Repeated rows count once; ``conflict`` is true when the address has several
-    distinct rows (the values are then those of the greatest row).
+    distinct rows (the values are then those of the greatest row).  Distinct rows are
+    gathered per address in one aggregation (an address has a handful at most), so
+    deduplication and conflict detection share a single shuffle.
     """
-    rows = resource_snapshots.filter((F.col("snapshot") == snapshot) & (F.col("kind") == kind)).distinct()
+    rows = resource_snapshots.filter((F.col("snapshot") == snapshot) & (F.col("kind") == kind))
     parsed = parse_attributes(rows).filter(~F.coalesce(F.col("reason").isin("not_json", "not_object"), F.lit(False)))
     cols = ["schema_version", "attributes", *attrs]
-    return parsed.groupBy("address").agg(
-        (F.count(F.lit(1)) > 1).alias("conflict"), F.max(F.struct(*cols)).alias("__r")
+    per = parsed.groupBy("address").agg(F.collect_set(F.struct(*cols)).alias("__rows"))
+    return per.select(
+        "address", (F.size("__rows") > 1).alias("conflict"), F.array_max("__rows").alias("__r")
     ).select("address", "conflict", *[F.col(f"__r.{c}").alias(c) for c in cols])
 
 
