@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Payload objects always carry every field, null included, so a consumer sees the same keys.
+KEEP_NULLS = {"ignoreNullFields": "false"}
+
 
 def grant_batches(changes: DataFrame) -> DataFrame:
     """One payload per ``(warehouse_id, database_id, role_id, phase)`` with at least one change.
@@ -16,7 +19,7 @@ def grant_batches(changes: DataFrame) -> DataFrame:
     key = ["warehouse_id", "database_id", "role_id", "phase"]
     grouped = changes.groupBy(*key).agg(F.sort_array(F.collect_list(F.struct("privilege", "with_grant"))).alias("__c"))
     payload = F.transform("__c", lambda c: F.struct(F.col("role_id").alias("roleId"), c["privilege"].alias("privilege"), c["with_grant"].alias("withGrant")))
-    return grouped.select(*key, F.size("__c").cast("bigint").alias("count"), F.to_json(payload).alias("payload"))
+    return grouped.select(*key, F.size("__c").cast("bigint").alias("count"), F.to_json(payload, KEEP_NULLS).alias("payload"))
 
 
 def member_batches(changes: DataFrame, batch_size: int | None = None) -> DataFrame:
@@ -43,5 +46,5 @@ def member_batches(changes: DataFrame, batch_size: int | None = None) -> DataFra
     )
     payload = F.when(
         F.col("phase") == 1, F.to_json(F.transform("__m", lambda m: m["member_id"]))
-    ).otherwise(F.to_json(F.transform("__m", lambda m: F.struct(m["member_id"].alias("memberId"), m["with_admin"].alias("withAdmin")))))
+    ).otherwise(F.to_json(F.transform("__m", lambda m: F.struct(m["member_id"].alias("memberId"), m["with_admin"].alias("withAdmin"))), KEEP_NULLS))
     return grouped.select(*key, F.size("__m").cast("bigint").alias("count"), payload.alias("payload"))
