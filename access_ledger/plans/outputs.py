@@ -15,11 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from access_ledger.session import job_folder
 
+# Version of the output layout (tables, columns, stream checkpoints).  A change of layout
+# gets a new folder, so a stream never resumes from a checkpoint it cannot read.
+LAYOUT_VERSION = 2
+
 
 def run_folder(spark: SparkSession, job: str, root: str) -> str:
     """The stable output folder of ``job`` over the inputs under ``root``."""
     run_id = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
-    return job_folder(spark, job, run_id)
+    return job_folder(spark, job, f"v{LAYOUT_VERSION}-{run_id}")
 
 
 def write_table(df: DataFrame, folder: str, name: str, partition_by=None) -> str:

@@ -15,9 +15,9 @@ def data_dir():
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", shuffle_partitions=8, app="access_ledger_tests")
+    folder = tempfile.mkdtemp(prefix="run-tests-")
+    session.conf.set("spark.accessledger.outputDir", folder)
     if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="access-ledger-tests-")
-        session.conf.set("spark.accessledger.outputDir", folder)
         session.sparkContext.setCheckpointDir(os.path.join(folder, "checkpoints"))
     yield session
     session.stop()
