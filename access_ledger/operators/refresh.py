@@ -10,27 +10,39 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from access_ledger.functions.attributes import parse_attributes
+from access_ledger.functions.attributes import ALL_ATTRIBUTES, parse_attributes
 from access_ledger.functions.columns import join_ids, sets_equal
 from access_ledger.operators.exports import GRANT_KEY, current_grants, database_names, latest_role_docs
 from access_ledger.operators.reshape import collapse_grants, document_member_sets
 
 
-def resource_rows(resource_snapshots: DataFrame, kind: str, snapshot: str = "state", attrs=()) -> DataFrame:
-    """One row per address of ``kind`` in ``snapshot`` whose attributes parse as a JSON object.
+def parse_resources(resource_snapshots: DataFrame) -> DataFrame:
+    """One row per ``(snapshot, kind, address)`` whose attributes parse as a JSON object.
 
-    Repeated rows count once; ``conflict`` is true when the address has several
-    distinct rows (the values are then those of the greatest row).  Distinct rows are
-    gathered per address in one aggregation (an address has a handful at most), so
-    deduplication and conflict detection share a single shuffle.
+    Repeated rows count once; ``conflict`` is true when the address has several distinct
+    rows (the values are then those of the greatest row).  Distinct rows are gathered per
+    address in one aggregation (an address has a handful at most), so deduplication and
+    conflict detection share a single shuffle.  Carries every typed attribute column.
     """
-    rows = resource_snapshots.filter((F.col("snapshot") == snapshot) & (F.col("kind") == kind))
-    parsed = parse_attributes(rows).filter(~F.coalesce(F.col("reason").isin("not_json", "not_object"), F.lit(False)))
-    cols = ["schema_version", "attributes", *attrs]
-    per = parsed.groupBy("address").agg(F.collect_set(F.struct(*cols)).alias("__rows"))
+    parsed = parse_attributes(resource_snapshots).filter(~F.coalesce(F.col("reason").isin("not_json", "not_object"), F.lit(False)))
+    cols = ["schema_version", "attributes", *ALL_ATTRIBUTES]
+    per = parsed.groupBy("snapshot", "kind", "address").agg(F.collect_set(F.struct(*cols)).alias("__rows"))
     return per.select(
-        "address", (F.size("__rows") > 1).alias("conflict"), F.array_max("__rows").alias("__r")
-    ).select("address", "conflict", *[F.col(f"__r.{c}").alias(c) for c in cols])
+        "snapshot", "kind", "address", (F.size("__rows") > 1).alias("conflict"), F.array_max("__rows").alias("__r")
+    ).select("snapshot", "kind", "address", "conflict", *[F.col(f"__r.{c}").alias(c) for c in cols])
+
+
+def resource_rows(resource_snapshots: DataFrame, kind: str, snapshot: str = "state", attrs=(), parsed: DataFrame | None = None) -> DataFrame:
+    """The parsed rows of one kind and snapshot: ``address, conflict, schema_version, attributes, *attrs``.
+
+    ``parsed`` is the output of ``parse_resources`` when a job refreshes several kinds and
+    parses the snapshots once; otherwise only this kind's rows are read and parsed.
+    """
+    if parsed is None:
+        rows = resource_snapshots.filter((F.col("snapshot") == snapshot) & (F.col("kind") == kind))
+        parsed = parse_resources(rows)
+    base = parsed.filter((F.col("snapshot") == snapshot) & (F.col("kind") == kind))
+    return base.select("address", "conflict", "schema_version", "attributes", *attrs)
 
 
 def _differs(pairs) -> Column:
@@ -48,10 +60,10 @@ def _matches(df: DataFrame, key: str, cols) -> DataFrame:
     )
 
 
-def refresh_storage_profiles(resource_snapshots: DataFrame, storage_profiles: DataFrame) -> DataFrame:
+def refresh_storage_profiles(resource_snapshots: DataFrame, storage_profiles: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Overwrite region, bucket, role ARN and external id from the profile listing (null when absent)."""
     fields = ["region", "s3_bucket_name", "role_arn", "external_id"]
-    rec = resource_rows(resource_snapshots, "storage_profile", attrs=["id", *fields])
+    rec = resource_rows(resource_snapshots, "storage_profile", attrs=["id", *fields], parsed=parsed)
     obs = _matches(storage_profiles.withColumnRenamed("profile_id", "id"), "id", fields)
     j = rec.join(obs, "id", "left")
     ok = ~F.col("conflict") & (F.coalesce(F.col("__matches"), F.lit(0)) == 1)
@@ -61,9 +73,9 @@ def refresh_storage_profiles(resource_snapshots: DataFrame, storage_profiles: Da
     return j.select("address", "id", *[F.col(f"new_{f}").alias(f) for f in fields], status.alias("status"))
 
 
-def refresh_warehouses(resource_snapshots: DataFrame, warehouse_listing: DataFrame) -> DataFrame:
+def refresh_warehouses(resource_snapshots: DataFrame, warehouse_listing: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Storage profile overwritten from the listing; name replaced unless the listing has none."""
-    rec = resource_rows(resource_snapshots, "warehouse", attrs=["id", "name", "storage_profile"])
+    rec = resource_rows(resource_snapshots, "warehouse", attrs=["id", "name", "storage_profile"], parsed=parsed)
     obs = _matches(
         warehouse_listing.select(F.col("warehouse_id").alias("id"), F.col("name").alias("lname"), F.col("storage_profile_id").alias("lprofile")),
         "id", ["lname", "lprofile"],
@@ -79,13 +91,13 @@ def refresh_warehouses(resource_snapshots: DataFrame, warehouse_listing: DataFra
     return j.select("address", "id", F.col("new_name").alias("name"), F.col("new_profile").alias("storage_profile"), status.alias("status"))
 
 
-def refresh_databases(resource_snapshots: DataFrame, namespace_listing: DataFrame) -> DataFrame:
+def refresh_databases(resource_snapshots: DataFrame, namespace_listing: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Name and location from the namespace listing; unlisted databases are ``dropped``.
 
     A match without a location, several distinct matches, a version-0 row without id
     or conflicting recorded rows are ``error`` and keep the recorded values.
     """
-    rec = resource_rows(resource_snapshots, "database", attrs=["id", "warehouse_id", "name", "location"])
+    rec = resource_rows(resource_snapshots, "database", attrs=["id", "warehouse_id", "name", "location"], parsed=parsed)
     listed = database_names(namespace_listing).select(
         "warehouse_id", F.col("database_id").alias("id"), F.col("name").alias("lname"), F.col("location").alias("llocation")
     ).distinct()
@@ -108,25 +120,25 @@ def refresh_databases(resource_snapshots: DataFrame, namespace_listing: DataFram
     return j.select("address", "warehouse_id", "id", F.col("new_name").alias("name"), F.col("new_location").alias("location"), status.alias("status"))
 
 
-def refresh_roles(resource_snapshots: DataFrame, role_docs: DataFrame) -> DataFrame:
+def refresh_roles(resource_snapshots: DataFrame, role_docs: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Check recorded roles by exact name; nothing is overwritten, a missing role is an error."""
-    rec = resource_rows(resource_snapshots, "role", attrs=["id", "name", "force_destroy"])
+    rec = resource_rows(resource_snapshots, "role", attrs=["id", "name", "force_destroy"], parsed=parsed)
     docs = latest_role_docs(role_docs, by="name").select("name", F.col("role_id").alias("observed_id"))
     j = rec.join(docs, "name", "left")
     status = F.when(~F.col("conflict") & F.col("observed_id").isNotNull(), F.lit("unchanged")).otherwise(F.lit("error"))
     return j.select("address", "id", "name", "force_destroy", "observed_id", status.alias("status"))
 
 
-def observed_by_id(resource_snapshots: DataFrame, kind: str, attrs) -> DataFrame:
-    obs = resource_rows(resource_snapshots.filter(F.col("snapshot") == "observed"), kind, snapshot="observed", attrs=["id", *attrs])
+def observed_by_id(resource_snapshots: DataFrame, kind: str, attrs, parsed: DataFrame | None = None) -> DataFrame:
+    obs = resource_rows(resource_snapshots, kind, snapshot="observed", attrs=["id", *attrs], parsed=parsed)
     obs = obs.filter(F.col("id").isNotNull())
     return _matches(obs, "id", list(attrs))
 
 
-def refresh_service_accounts(resource_snapshots: DataFrame) -> DataFrame:
+def refresh_service_accounts(resource_snapshots: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Credential key overwritten from the observed record; name and role kept when absent."""
-    rec = resource_rows(resource_snapshots, "service_account", attrs=["id", "name", "role_id", "credential_key"])
-    obs = observed_by_id(resource_snapshots, "service_account", ["name", "role_id", "credential_key"])
+    rec = resource_rows(resource_snapshots, "service_account", attrs=["id", "name", "role_id", "credential_key"], parsed=parsed)
+    obs = observed_by_id(resource_snapshots, "service_account", ["name", "role_id", "credential_key"], parsed)
     j = rec.join(obs, "id", "left")
     ok = ~F.col("conflict") & (F.coalesce(F.col("__matches"), F.lit(0)) == 1)
     j = j.select(
@@ -144,10 +156,10 @@ def refresh_service_accounts(resource_snapshots: DataFrame) -> DataFrame:
     )
 
 
-def refresh_role_mappings(resource_snapshots: DataFrame) -> DataFrame:
+def refresh_role_mappings(resource_snapshots: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Fill only missing name and role id from the observed record; the ARN is never refreshed."""
-    rec = resource_rows(resource_snapshots, "role_mapping", attrs=["id", "name", "role_id", "aws_role_arn"])
-    obs = observed_by_id(resource_snapshots, "role_mapping", ["name", "role_id", "aws_role_arn"])
+    rec = resource_rows(resource_snapshots, "role_mapping", attrs=["id", "name", "role_id", "aws_role_arn"], parsed=parsed)
+    obs = observed_by_id(resource_snapshots, "role_mapping", ["name", "role_id", "aws_role_arn"], parsed)
     j = rec.join(obs, "id", "left")
     ok = ~F.col("conflict") & (F.coalesce(F.col("__matches"), F.lit(0)) == 1)
     return j.select(

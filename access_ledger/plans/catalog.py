@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,23 +64,25 @@ def audit_catalog_access(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, path).select(*FINDING_COLUMNS)
 
 
-def drift_report(cat: Catalog) -> DataFrame:
+def drift_report(cat: Catalog, parsed: DataFrame | None = None) -> DataFrame:
     """Every kind's refresh in one shape: ``kind, address, status, refreshed`` (overlaid values as JSON)."""
     def shape(df: DataFrame, kind: str) -> DataFrame:
         values = [c for c in df.columns if c not in ("address", "status")]
         return df.select(F.lit(kind).alias("kind"), "address", "status", F.to_json(F.struct(*values)).alias("refreshed"))
 
     rs = cat.resource_snapshots
+    if parsed is None:
+        parsed = refresh.parse_resources(rs)
     return _union([
-        shape(refresh.refresh_storage_profiles(rs, cat.storage_profiles), "storage_profile"),
-        shape(refresh.refresh_warehouses(rs, cat.warehouse_listing), "warehouse"),
-        shape(refresh.refresh_databases(rs, cat.namespace_listing), "database"),
-        shape(refresh.refresh_roles(rs, cat.role_docs), "role"),
+        shape(refresh.refresh_storage_profiles(rs, cat.storage_profiles, parsed), "storage_profile"),
+        shape(refresh.refresh_warehouses(rs, cat.warehouse_listing, parsed), "warehouse"),
+        shape(refresh.refresh_databases(rs, cat.namespace_listing, parsed), "database"),
+        shape(refresh.refresh_roles(rs, cat.role_docs, parsed), "role"),
         shape(validate.check_role_edges(rs, cat.role_docs).withColumn(
             "status", F.when(F.col("status") == "ok", F.lit("unchanged")).otherwise(F.lit("error"))
         ), "role_relationship"),
-        shape(refresh.refresh_service_accounts(rs), "service_account"),
-        shape(refresh.refresh_role_mappings(rs), "role_mapping"),
+        shape(refresh.refresh_service_accounts(rs, parsed), "service_account"),
+        shape(refresh.refresh_role_mappings(rs, parsed), "role_mapping"),
         shape(refresh.refresh_memberships(cat.membership_sets, cat.role_docs), "membership"),
         shape(refresh.refresh_grant_sets(cat.grant_sets, cat.grant_listing), "grants"),
     ])
@@ -88,7 +91,12 @@ def drift_report(cat: Catalog) -> DataFrame:
 def detect_resource_drift(spark: SparkSession, root: str) -> DataFrame:
     """Every recorded resource refreshed against the listings, labelled unchanged, drifted, dropped or error."""
     folder = run_folder(spark, "detect_resource_drift", root)
-    path = write_table(drift_report(Catalog(spark, root)), folder, "drift", partition_by=["kind"])
+    cat = Catalog(spark, root)
+    parsed = refresh.parse_resources(cat.resource_snapshots).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        path = write_table(drift_report(cat, parsed), folder, "drift", partition_by=["kind"])
+    finally:
+        parsed.unpersist()
     return read_table(spark, path).select("kind", "address", "status", "refreshed")
 
 
