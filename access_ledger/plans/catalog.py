@@ -118,7 +118,7 @@ def reconcile_whole_catalog(spark: SparkSession, root: str) -> DataFrame:
 
     (cur, decl, bad, keys), _ = grant_jobs._database_sides(cat, upgrade=True)
     db = read_table(spark, write_table(reconcile.grant_changes(cur, decl, bad, reconcile.DATABASE_GRANT_KEY), folder, "database_grant_changes"))
-    write_table(batches.grant_batches(db), folder, "database_grant_payloads", partition_by=["phase"])
+    write_table(batches.grant_batches(db), folder, "database_grant_payloads", partition_by=["phase"], fmt="json")
     write_table(reconcile.next_grant_state(cur, decl, bad, keys, reconcile.DATABASE_GRANT_KEY), folder, "database_grant_next_state")
 
     wkey = list(reconcile.WAREHOUSE_GRANT_KEY)
@@ -129,7 +129,7 @@ def reconcile_whole_catalog(spark: SparkSession, root: str) -> DataFrame:
     members = read_table(spark, write_table(
         reconcile.reconcile_membership_changes(cat.membership_sets, cat.org_members, cat.role_docs), folder, "membership_changes"
     ))
-    write_table(batches.member_batches(members), folder, "membership_payloads", partition_by=["phase"])
+    write_table(batches.member_batches(members), folder, "membership_payloads", partition_by=["phase"], fmt="json")
     edges, _ = reconcile.edge_reconcile(cat.resource_snapshots, cat.role_docs)
     edges = read_table(spark, write_table(edges, folder, "edge_changes"))
     write_table(audit_findings(cat), folder, "violations", partition_by=["check"])

@@ -92,9 +92,9 @@ def grant_batches(spark: SparkSession, root: str) -> DataFrame:
     """
     payloads = batches.grant_batches(reconcile.diff_database_grants(Catalog(spark, root).grant_sets))
     folder = run_folder(spark, "grant_batches", root)
-    return read_table(spark, write_table(payloads, folder, "payloads", partition_by=["phase"])).select(
-        "warehouse_id", "database_id", "role_id", F.col("phase").cast("int"), "count", "payload"
-    )
+    path = write_table(payloads, folder, "payloads", partition_by=["phase"], fmt="json")
+    schema = "warehouse_id string, database_id string, role_id string, count bigint, payload string, phase int"
+    return read_table(spark, path, "json", schema).select("warehouse_id", "database_id", "role_id", "phase", "count", "payload")
 
 
 def plan_grant_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -147,7 +147,7 @@ def reconcile_database_grants(spark: SparkSession, root: str) -> DataFrame:
             F.lit("database_grants").alias("kind"), "address", "attribute", "code", "value"
         )
         write_table(bad.unionByName(failures), folder, "violations")
-        write_table(batches.grant_batches(changes), folder, "payloads", partition_by=["phase"])
+        write_table(batches.grant_batches(changes), folder, "payloads", partition_by=["phase"], fmt="json")
         write_table(reconcile.next_grant_state(current, declared, invalid, desired_keys, key), folder, "next_state")
     finally:
         current.unpersist()
@@ -169,7 +169,7 @@ def reconcile_warehouse_grants(spark: SparkSession, root: str) -> DataFrame:
     try:
         changes = read_table(spark, write_table(reconcile.grant_changes(current, declared, invalid, key), folder, "changes"))
         payloads = batches.grant_batches(changes.withColumn("database_id", F.lit(None).cast("string")))
-        write_table(payloads.drop("database_id"), folder, "payloads", partition_by=["phase"])
+        write_table(payloads.drop("database_id"), folder, "payloads", partition_by=["phase"], fmt="json")
         write_table(reconcile.next_grant_state(current, declared, invalid, desired_keys, key), folder, "next_state")
     finally:
         current.unpersist()

@@ -129,7 +129,7 @@ def reconcile_role_memberships(spark: SparkSession, root: str) -> DataFrame:
         F.lit("admin_member_overlap").alias("code"), F.col("email").alias("value"),
     )
     write_table(unknown.unionByName(others).unionByName(overlap).distinct(), folder, "violations")
-    write_table(batches.member_batches(changes), folder, "payloads", partition_by=["phase"])
+    write_table(batches.member_batches(changes), folder, "payloads", partition_by=["phase"], fmt="json")
     current = resolved.filter((F.col("__side") == SIDE_STATE) & F.col("member_id").isNotNull()).select(
         "role_name", "member_id", "with_admin", "email"
     )

@@ -17,7 +17,7 @@ from access_ledger.session import job_folder
 
 # Version of the output layout (tables, columns, stream checkpoints).  A change of layout
 # gets a new folder, so a stream never resumes from a checkpoint it cannot read.
-LAYOUT_VERSION = 2
+LAYOUT_VERSION = 3
 
 
 def run_folder(spark: SparkSession, job: str, root: str) -> str:
@@ -26,15 +26,22 @@ def run_folder(spark: SparkSession, job: str, root: str) -> str:
     return job_folder(spark, job, f"v{LAYOUT_VERSION}-{run_id}")
 
 
-def write_table(df: DataFrame, folder: str, name: str, partition_by=None) -> str:
-    """Write ``df`` as the complete table ``name`` under ``folder``, replacing any earlier run."""
+def write_table(df: DataFrame, folder: str, name: str, partition_by=None, fmt: str = "parquet") -> str:
+    """Write ``df`` as the complete table ``name`` under ``folder``, replacing any earlier run.
+
+    ``fmt`` is ``parquet`` for tables or ``json`` for request payloads (one record per
+    line: the key, the phase, the count and the payload text).
+    """
     path = os.path.join(folder, name)
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.save(path)
     return path
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def read_table(spark: SparkSession, path: str, fmt: str = "parquet", schema=None) -> DataFrame:
+    reader = spark.read.format(fmt)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.load(path)

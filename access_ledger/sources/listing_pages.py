@@ -114,3 +114,23 @@ def expand_listing_grants(listing_pages: DataFrame) -> DataFrame:
     return typed_rows(pages, "grants").select(
         F.col("page_id").cast("bigint"), "position", "warehouse_id", "database_name", "role_id", "role_name", "privilege", "with_grant"
     )
+
+
+def read_listing(spark, path: str, endpoint: str, request_path: str | None = None):
+    """Read raw listing responses saved as files, one JSON document per line.
+
+    Returns ``(rows, quarantine)``: the endpoint's typed rows keyed by ``page_id`` (a hash
+    of the file name and the line, stable across reruns) and ``position``, and the lines
+    that are not JSON of the endpoint's shape, with their reason.  A line's fetch time and
+    status are not in the file, so every line counts as a successful response.
+    """
+    if endpoint not in ENDPOINT_SHAPES:
+        raise ValueError(f"unknown endpoint {endpoint!r}")
+    raw = spark.read.text(path).select(F.input_file_name().alias("__file"), F.col("value").alias("body"))
+    lines = raw.select(
+        F.xxhash64("__file", "body").alias("page_id"), F.lit(endpoint).alias("endpoint"),
+        F.lit(request_path).cast("string").alias("request_path"), F.lit(200).alias("status"),
+        F.lit(None).cast("timestamp").alias("fetched_at"), "body",
+    )
+    classified = classify_pages(lines)
+    return typed_rows(classified, endpoint), quarantined_pages(classified)

@@ -34,3 +34,15 @@ def test_typed_rows_keep_exact_field_names(spark):
     assert grants == [(5, 0, "w1", "db", "r", "n", "LIST_TABLES", False), (5, 1, "w1", "db", None, None, "X", None)]
     roles = pages.typed_rows(classified, "roles").collect()
     assert roles[0]["members"][0]["withAdmin"] is True
+
+
+def test_read_listing_files(spark, tmp_path):
+    # Made-up member listing responses, one per line, one of them cut short.
+    (tmp_path / "members.jsonl").write_text(
+        '[{"id": "m1", "email": "a@x"}, {"id": "m2", "email": "b@x"}]\n[{"id": "m3", "email": "c@x"}]\n[{"id": "m4"\n'
+    )
+    rows, quarantine = pages.read_listing(spark, str(tmp_path / "members.jsonl"), "members")
+    assert sorted((r["id"], r["email"]) for r in rows.collect()) == [("m1", "a@x"), ("m2", "b@x"), ("m3", "c@x")]
+    assert [r["reason"] for r in quarantine.collect()] == ["malformed"]
+    again, _ = pages.read_listing(spark, str(tmp_path / "members.jsonl"), "members")
+    assert sorted(r["page_id"] for r in rows.collect()) == sorted(r["page_id"] for r in again.collect())
