@@ -19,7 +19,7 @@ def main(argv: list[str]) -> int:
     spark = build_session()
     df = JOBS[argv[0]](spark, argv[1])
     if len(argv) > 2:
-        df.write.mode("overwrite").parquet(argv[2])
+        df.write.mode("errorifexists").parquet(argv[2])
     else:
         df.show(20, truncate=False)
     return 0

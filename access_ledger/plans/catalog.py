@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from access_ledger.functions.columns import join_ids
 from access_ledger.operators import batches, reconcile, refresh, resolve, validate
 from access_ledger.plans import grants as grant_jobs
-from access_ledger.plans.outputs import read_table, run_folder, write_table
+from access_ledger.plans.outputs import read_table, version_folder, write_table
 from access_ledger.sources.tables import Catalog
 
 FINDING_COLUMNS = ("check", "kind", "address", "attribute", "code", "value")
@@ -59,7 +59,7 @@ def audit_findings(cat: Catalog) -> DataFrame:
 
 def audit_catalog_access(spark: SparkSession, root: str) -> DataFrame:
     """One violations table for the whole catalog, written and returned."""
-    folder = run_folder(spark, "audit_catalog_access", root)
+    folder = version_folder(spark, "audit_catalog_access", root)
     path = write_table(audit_findings(Catalog(spark, root)), folder, "violations", partition_by=["check"])
     return read_table(spark, path).select(*FINDING_COLUMNS)
 
@@ -90,7 +90,7 @@ def drift_report(cat: Catalog, parsed: DataFrame | None = None) -> DataFrame:
 
 def detect_resource_drift(spark: SparkSession, root: str) -> DataFrame:
     """Every recorded resource refreshed against the listings, labelled unchanged, drifted, dropped or error."""
-    folder = run_folder(spark, "detect_resource_drift", root)
+    folder = version_folder(spark, "detect_resource_drift", root)
     cat = Catalog(spark, root)
     parsed = refresh.parse_resources(cat.resource_snapshots).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -112,7 +112,7 @@ def reconcile_whole_catalog(spark: SparkSession, root: str) -> DataFrame:
     audit.  Returns all changes in one shape: ``area, key, item, flag, action, phase``.
     """
     cat = Catalog(spark, root)
-    folder = run_folder(spark, "reconcile_whole_catalog", root)
+    folder = version_folder(spark, "reconcile_whole_catalog", root)
     plan = read_table(spark, write_table(reconcile.plan_resource_changes(cat.resource_snapshots), folder, "resource_plan"))
     write_table(reconcile.apply_resource_changes(cat.resource_snapshots), folder, "resource_next_state")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from access_ledger.operators import batches, exports, reconcile, reshape, resolve, validate
 from access_ledger.operators.refresh import refresh_grant_sets as _refresh_grant_sets
-from access_ledger.plans.outputs import read_table, run_folder, write_table
+from access_ledger.plans.outputs import read_table, version_folder, write_table
 from access_ledger.sources.tables import Catalog
 
 
@@ -91,7 +91,7 @@ def grant_batches(spark: SparkSession, root: str) -> DataFrame:
     The payloads are also written partitioned by phase, so revokes can be sent before grants.
     """
     payloads = batches.grant_batches(reconcile.diff_database_grants(Catalog(spark, root).grant_sets))
-    folder = run_folder(spark, "grant_batches", root)
+    folder = version_folder(spark, "grant_batches", root)
     path = write_table(payloads, folder, "payloads", partition_by=["phase"], fmt="json")
     schema = "warehouse_id string, database_id string, role_id string, count bigint, payload string, phase int"
     return read_table(spark, path, "json", schema).select("warehouse_id", "database_id", "role_id", "phase", "count", "payload")
@@ -140,7 +140,7 @@ def reconcile_database_grants(spark: SparkSession, root: str) -> DataFrame:
     (current, declared, invalid, desired_keys), failures = _database_sides(cat, upgrade=True)
     current, declared = current.persist(StorageLevel.MEMORY_AND_DISK), declared.persist(StorageLevel.MEMORY_AND_DISK)
     key = reconcile.DATABASE_GRANT_KEY
-    folder = run_folder(spark, "reconcile_database_grants", root)
+    folder = version_folder(spark, "reconcile_database_grants", root)
     try:
         changes = read_table(spark, write_table(reconcile.grant_changes(current, declared, invalid, key), folder, "changes"))
         bad = validate.validate_privileges(cat.grant_sets).select(
@@ -165,7 +165,7 @@ def reconcile_warehouse_grants(spark: SparkSession, root: str) -> DataFrame:
     key = list(reconcile.WAREHOUSE_GRANT_KEY)
     current, declared, invalid, desired_keys = reconcile.grant_sides(cat.grant_sets, cat.grant_listing, "warehouse", key)
     current, declared = current.persist(StorageLevel.MEMORY_AND_DISK), declared.persist(StorageLevel.MEMORY_AND_DISK)
-    folder = run_folder(spark, "reconcile_warehouse_grants", root)
+    folder = version_folder(spark, "reconcile_warehouse_grants", root)
     try:
         changes = read_table(spark, write_table(reconcile.grant_changes(current, declared, invalid, key), folder, "changes"))
         payloads = batches.grant_batches(changes.withColumn("database_id", F.lit(None).cast("string")))
@@ -185,7 +185,7 @@ def import_database_grants(spark: SparkSession, root: str) -> DataFrame:
     """
     cat = Catalog(spark, root)
     result = resolve.import_database_grants(cat.catalog_requests, cat.role_docs, cat.grant_listing)
-    folder = run_folder(spark, "import_database_grants", root)
+    folder = version_folder(spark, "import_database_grants", root)
     result = read_table(spark, write_table(result, folder, "requests"))
     adopted = result.filter(F.col("status") == "ok").select(
         F.lit("state").alias("snapshot"), F.col("grant_id").alias("address"), F.lit("database").alias("scope"),

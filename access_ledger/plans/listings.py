@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from access_ledger.plans.outputs import read_table, run_folder, write_table
+from access_ledger.plans.outputs import read_table, version_folder, write_table
 from access_ledger.sources import listing_pages as pages
 from access_ledger.sources.tables import Catalog
 
@@ -17,7 +17,7 @@ def ingest_listing_pages(spark: SparkSession, root: str) -> DataFrame:
     same tables with the same rows.
     """
     classified = pages.classify_pages(pages.latest_pages(Catalog(spark, root).listing_pages))
-    folder = run_folder(spark, "ingest_listing_pages", root)
+    folder = version_folder(spark, "ingest_listing_pages", root)
     outcomes = read_table(spark, write_table(classified.select("page_id", "endpoint", "outcome", "items"), folder, "outcomes"))
     for endpoint in pages.ENDPOINT_SHAPES:
         write_table(pages.typed_rows(classified, endpoint), folder, endpoint)

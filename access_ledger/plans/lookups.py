@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from access_ledger.operators import render, resolve, validate
-from access_ledger.plans.outputs import read_table, run_folder, write_table
+from access_ledger.plans.outputs import read_table, version_folder, write_table
 from access_ledger.sources.tables import Catalog
 
 # Session settings read by the rendering jobs.  None has a default: a rendered trust
@@ -50,7 +50,7 @@ def resolve_import_requests(spark: SparkSession, root: str) -> DataFrame:
     """Import ids turned into entity keys; malformed and unresolved ids written as violations."""
     cat = Catalog(spark, root)
     result = resolve.resolve_import_requests(cat.catalog_requests, cat.role_docs, cat.storage_profiles)
-    folder = run_folder(spark, "resolve_import_requests", root)
+    folder = version_folder(spark, "resolve_import_requests", root)
     result = read_table(spark, write_table(result, folder, "requests"))
     write_table(result.filter(F.col("status").isin("malformed", "not_found")), folder, "violations")
     return result

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from access_ledger.functions.columns import SIDE_STATE
 from access_ledger.operators import batches, exports, reconcile, refresh, reshape, resolve, validate
-from access_ledger.plans.outputs import read_table, run_folder, write_table
+from access_ledger.plans.outputs import read_table, version_folder, write_table
 from access_ledger.sources.tables import Catalog
 
 
@@ -59,7 +59,7 @@ def diff_members(spark: SparkSession, root: str) -> DataFrame:
     """
     cat = Catalog(spark, root)
     changes = reconcile.diff_members(cat.membership_sets, cat.org_members)
-    folder = run_folder(spark, "diff_members", root)
+    folder = version_folder(spark, "diff_members", root)
     write_table(reconcile.unresolved_member_emails(cat.membership_sets, cat.org_members), folder, "violations")
     return read_table(spark, write_table(changes, folder, "changes"))
 
@@ -84,7 +84,7 @@ def apply_membership_changes(spark: SparkSession, root: str) -> DataFrame:
     nxt = reconcile.apply_member_changes(recorded.filter(F.col("member_id").isNotNull()), changes).select(
         "role_name", "member_id", "with_admin", "email"
     )
-    folder = run_folder(spark, "apply_membership_changes", root)
+    folder = version_folder(spark, "apply_membership_changes", root)
     write_table(reconcile.unresolved_member_emails(cat.membership_sets.filter(F.col("snapshot") == "state"), cat.org_members), folder, "violations")
     nxt = read_table(spark, write_table(nxt, folder, "next_state"))
     return nxt
@@ -113,7 +113,7 @@ def reconcile_role_memberships(spark: SparkSession, root: str) -> DataFrame:
     cat = Catalog(spark, root)
     resolved, presence, blocked = reconcile.membership_reconcile_rows(cat.membership_sets, cat.org_members, cat.role_docs)
     changes = reconcile._member_changes(resolved, presence, blocked.select("role_name").distinct())
-    folder = run_folder(spark, "reconcile_role_memberships", root)
+    folder = version_folder(spark, "reconcile_role_memberships", root)
     changes = read_table(spark, write_table(changes, folder, "changes"))
     unknown = resolved.filter(F.col("member_id").isNull()).select(
         F.lit("membership").alias("kind"), "role_name",

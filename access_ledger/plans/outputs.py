@@ -1,15 +1,18 @@
-"""Writing job outputs as complete, replaceable versions.
+"""Writing job outputs as complete versions that are never overwritten.
 
-Each run of a job writes into one folder keyed by the job and its input root, so a
-rerun after a stop overwrites the same files with the same content.  Spark's file
-commit protocol publishes a table only when its whole write has succeeded, so a reader
-never sees half of a snapshot.
+Each run of a batch job writes a new version folder under the job's folder; nothing an
+earlier run wrote is removed or replaced.  Spark's file commit protocol publishes a
+table only when its whole write has succeeded, so a reader never sees half of a
+snapshot, and a rerun after a stop writes the same rows into its own new version.
+Streaming jobs keep one stable folder per job and input root, so they resume.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,19 +24,25 @@ LAYOUT_VERSION = 3
 
 
 def run_folder(spark: SparkSession, job: str, root: str) -> str:
-    """The stable output folder of ``job`` over the inputs under ``root``."""
+    """The stable folder of ``job`` over the inputs under ``root`` (stream checkpoints and logs)."""
     run_id = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
     return job_folder(spark, job, f"v{LAYOUT_VERSION}-{run_id}")
 
 
+def version_folder(spark: SparkSession, job: str, root: str) -> str:
+    """A new folder for this run's outputs, ordered by time under the job's stable folder."""
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    return os.path.join(run_folder(spark, job, root), "versions", f"{stamp}-{uuid.uuid4().hex[:8]}")
+
+
 def write_table(df: DataFrame, folder: str, name: str, partition_by=None, fmt: str = "parquet") -> str:
-    """Write ``df`` as the complete table ``name`` under ``folder``, replacing any earlier run.
+    """Write ``df`` as the complete table ``name`` under ``folder`` (which must be new).
 
     ``fmt`` is ``parquet`` for tables or ``json`` for request payloads (one record per
     line: the key, the phase, the count and the payload text).
     """
     path = os.path.join(folder, name)
-    writer = df.write.mode("overwrite").format(fmt)
+    writer = df.write.mode("errorifexists").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)

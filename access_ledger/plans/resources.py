@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from access_ledger.operators import reconcile, refresh, resolve, validate
-from access_ledger.plans.outputs import read_table, run_folder, write_table
+from access_ledger.plans.outputs import read_table, version_folder, write_table
 from access_ledger.sources.tables import Catalog
 
 
@@ -17,7 +17,7 @@ def plan_resource_changes(spark: SparkSession, root: str) -> DataFrame:
     """
     cat = Catalog(spark, root)
     plan = reconcile.plan_resource_changes(cat.resource_snapshots)
-    folder = run_folder(spark, "plan_resource_changes", root)
+    folder = version_folder(spark, "plan_resource_changes", root)
     write_table(validate.quarantine_resource_rows(cat.resource_snapshots), folder, "quarantine")
     return read_table(spark, write_table(plan, folder, "plan"))
 
@@ -25,7 +25,7 @@ def plan_resource_changes(spark: SparkSession, root: str) -> DataFrame:
 def apply_resource_changes(spark: SparkSession, root: str) -> DataFrame:
     """The next recorded snapshot of non-grant resources, written as one complete version."""
     nxt = reconcile.apply_resource_changes(Catalog(spark, root).resource_snapshots)
-    folder = run_folder(spark, "apply_resource_changes", root)
+    folder = version_folder(spark, "apply_resource_changes", root)
     return read_table(spark, write_table(nxt, folder, "next_state"))
 
 
@@ -70,7 +70,7 @@ def upgrade_recorded_state(spark: SparkSession, root: str) -> DataFrame:
     """
     cat = Catalog(spark, root)
     result = resolve.upgrade_recorded_state(cat.grant_sets, cat.resource_snapshots, cat.role_docs, cat.namespace_listing)
-    folder = run_folder(spark, "upgrade_recorded_state", root)
+    folder = version_folder(spark, "upgrade_recorded_state", root)
     result = read_table(spark, write_table(result, folder, "upgrades"))
     write_table(result.filter(F.col("status") != "upgraded"), folder, "violations")
     return result

@@ -1,6 +1,6 @@
 """Continuous ingest of raw listing responses, typed per endpoint.
 
-Each micro-batch is classified and written three ways, all keyed by batch id: the
+Each micro-batch is classified and appended three ways, all keyed by batch id: the
 per-page outcomes (with the ordering fields of the deduplication rule), the typed rows
 of each endpoint, and the quarantined pages.  Re-fetched pages can arrive in later
 batches; readers keep, per page id, the version the rule picks (latest fetch, then the
@@ -28,14 +28,14 @@ def _write_batch(folder: str):
             outcomes = classified.select(
                 "page_id", "endpoint", "outcome", "items", "fetched_at", F.length("body").alias("body_length"), "body"
             )
-            outcomes.write.mode("overwrite").parquet(os.path.join(log, f"batch_id={batch_id}"))
-            versions = classified.select("page_id", "fetched_at", F.length("body").alias("body_length"))
+            outcomes.write.mode("append").parquet(os.path.join(log, f"batch_id={batch_id}"))
+            versions = classified.select("page_id", "fetched_at", F.length("body").alias("body_length")).distinct()
             for endpoint in pages.ENDPOINT_SHAPES:
                 typed = pages.typed_rows(classified, endpoint)
-                typed.join(versions, "page_id").write.mode("overwrite").parquet(
+                typed.join(versions, "page_id").write.mode("append").parquet(
                     os.path.join(folder, "typed", endpoint, f"batch_id={batch_id}")
                 )
-            pages.quarantined_pages(classified).write.mode("overwrite").parquet(
+            pages.quarantined_pages(classified).write.mode("append").parquet(
                 os.path.join(folder, "quarantine", f"batch_id={batch_id}")
             )
         finally:

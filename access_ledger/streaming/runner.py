@@ -1,10 +1,10 @@
 """Running a streaming query to completion with a restart-safe, append-only result log.
 
-Each micro-batch's output is written to ``log/batch_id=<n>`` with overwrite semantics.
+Each micro-batch's output is appended to ``log/batch_id=<n>``; nothing is ever deleted.
 Spark records a batch in the checkpoint only after the sink returns, so a batch
 interrupted by a lost executor or a stopped job is replayed with the same id and the
-same input and rewrites the same partition: nothing is lost and nothing is repeated.
-Readers take, per key, the row of the highest batch id.
+same input: nothing is lost, and a replay can only add identical rows again.  Every
+reader of a log is insensitive to such repeats (it keeps, per key, the newest value).
 """
 
 from __future__ import annotations
@@ -36,15 +36,15 @@ def log_batches(stream: DataFrame, folder: str, output_mode: str = "update",
                 handle: Callable[[DataFrame, int, str], None] | None = None) -> str:
     """Run ``stream`` over everything available, logging each micro-batch; return the log path.
 
-    By default each batch is written as it is.  ``handle(batch, batch_id, log)`` replaces
-    that step, for jobs that log a derived table and write side tables; it must overwrite
+    By default each batch is appended as it is.  ``handle(batch, batch_id, log)`` replaces
+    that step, for jobs that log a derived table and write side tables; it must append
     per batch id as well.
     """
     log = os.path.join(folder, "log")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         if handle is None:
-            batch.write.mode("overwrite").parquet(os.path.join(log, f"batch_id={batch_id}"))
+            batch.write.mode("append").parquet(os.path.join(log, f"batch_id={batch_id}"))
         else:
             handle(batch, batch_id, log)
 
