@@ -42,12 +42,14 @@ def grant_rows(grant_listing: DataFrame) -> DataFrame:
 def current_grants(grant_listing: DataFrame, scope: str | None = None) -> DataFrame:
     """Distinct grants of each key's latest fetch.
 
-    Key: ``(scope, warehouse_id, database_id, role_id)``, nulls matching nulls.  The
-    window partitions by the key and the following aggregation groups by a superset
-    of it, so Spark reuses the one hash partitioning: a single shuffle in all.  With
-    ``scope`` the export is first restricted to that scope and partitioned by the rest
-    of the key, ``(warehouse_id, database_id, role_id)``, which a later join on those
-    columns reuses as well.
+    Key: ``(scope, warehouse_id, database_id, role_id)``, nulls matching nulls.  Rows are
+    first reduced to distinct rows by a hash aggregation that combines map-side, so
+    repeated exports of a hot key collapse before they are shuffled.  A window on the key
+    then keeps the latest fetch, and the last aggregation groups by a superset of the
+    window's key, so it reuses that partitioning without another shuffle.  With ``scope`` the
+    export is first restricted to that scope and the window is partitioned by the rest of
+    the key, ``(warehouse_id, database_id, role_id)``, which a later join on those
+    columns reuses.
     Columns: the key, ``role_name`` (greatest), ``privilege``, ``with_grant``, ``fetched_at``.
     """
     rows = grant_rows(grant_listing)
@@ -55,12 +57,14 @@ def current_grants(grant_listing: DataFrame, scope: str | None = None) -> DataFr
     if scope is not None:
         rows = rows.filter(F.col("scope") == scope)
         key = [c for c in GRANT_KEY if c != "scope"]
+    fetched = rows.select(*key, "fetched_at", "privilege", "with_grant", "role_name").distinct()
     w = Window.partitionBy(*key)
-    latest = rows.withColumn("__last", F.max("fetched_at").over(w)).filter(F.col("fetched_at") == F.col("__last"))
-    extra = [F.lit(scope).alias("scope")] if scope is not None else []
-    return latest.groupBy(*key, "privilege", "with_grant").agg(
+    latest = fetched.withColumn("__last", F.max("fetched_at").over(w)).filter(F.col("fetched_at") == F.col("__last"))
+    current = latest.groupBy(*key, "privilege", "with_grant").agg(
         F.max("role_name").alias("role_name"), F.max("fetched_at").alias("fetched_at")
-    ).select(*extra, "*").select(*GRANT_KEY, "role_name", "privilege", "with_grant", "fetched_at")
+    )
+    extra = [F.lit(scope).alias("scope")] if scope is not None else []
+    return current.select(*extra, "*").select(*GRANT_KEY, "role_name", "privilege", "with_grant", "fetched_at")
 
 
 def member_directory(org_members: DataFrame) -> DataFrame:

@@ -88,30 +88,36 @@ def dangling_references(
     warehouse_listing: DataFrame, storage_profiles: DataFrame, namespace_listing: DataFrame,
     grant_listing: DataFrame, role_docs: DataFrame,
 ) -> DataFrame:
-    """References in the listings to warehouses, profiles, databases and roles that are not listed."""
+    """References in the listings to warehouses, profiles, databases and roles that are not listed.
+
+    Referring rows are counted per referenced id first (combined map-side, so a hot role
+    referenced by a third of the export becomes one row per task), and only those counts
+    meet the listed ids.
+    """
     profiles = storage_profiles.select(F.col("profile_id").alias("ref_id")).distinct()
     warehouses = warehouse_listing.select(F.col("warehouse_id").alias("ref_id")).distinct()
     roles = role_docs.select(F.col("role_id").alias("ref_id")).distinct()
     databases = namespace_listing.select("warehouse_id", "database_id").distinct()
 
-    wh = warehouse_listing.filter(F.col("storage_profile_id").isNotNull()).select(
-        F.lit("warehouse_listing").alias("source"), F.lit("storage_profile").alias("ref_kind"), F.col("storage_profile_id").alias("ref_id")
-    ).join(profiles, "ref_id", "left_anti")
-    ns = namespace_listing.select(
-        F.lit("namespace_listing").alias("source"), F.lit("warehouse").alias("ref_kind"), F.col("warehouse_id").alias("ref_id")
-    ).filter(F.col("ref_id").isNotNull()).join(warehouses, "ref_id", "left_anti")
+    def counted(df, source, kind, keys):
+        return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")).withColumn("source", F.lit(source)).withColumn("ref_kind", F.lit(kind))
+
+    wh = counted(warehouse_listing.filter(F.col("storage_profile_id").isNotNull()).select(F.col("storage_profile_id").alias("ref_id")),
+                 "warehouse_listing", "storage_profile", ["ref_id"]).join(profiles, "ref_id", "left_anti")
+    ns = counted(namespace_listing.filter(F.col("warehouse_id").isNotNull()).select(F.col("warehouse_id").alias("ref_id")),
+                 "namespace_listing", "warehouse", ["ref_id"]).join(warehouses, "ref_id", "left_anti")
     grants = grant_rows(grant_listing)
-    gdb = grants.filter((F.col("scope") == "database") & F.col("database_id").isNotNull()).select("warehouse_id", "database_id").join(
-        databases, ["warehouse_id", "database_id"], "left_anti"
-    ).select(F.lit("grant_listing").alias("source"), F.lit("database").alias("ref_kind"), join_ids("warehouse_id", "database_id").alias("ref_id"))
-    grole = grants.filter(F.col("role_id").isNotNull()).select(
-        F.lit("grant_listing").alias("source"), F.lit("role").alias("ref_kind"), F.col("role_id").alias("ref_id")
-    ).join(roles, "ref_id", "left_anti")
-    child = role_docs.select(F.explode("children.id").alias("ref_id")).filter(F.col("ref_id").isNotNull()).select(
-        F.lit("role_docs").alias("source"), F.lit("role").alias("ref_kind"), "ref_id"
-    ).join(roles, "ref_id", "left_anti")
-    refs = wh.unionByName(ns).unionByName(gdb).unionByName(grole).unionByName(child)
-    return refs.groupBy("source", "ref_kind", "ref_id").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+    gdb = counted(grants.filter((F.col("scope") == "database") & F.col("database_id").isNotNull()), "grant_listing", "database",
+                  ["warehouse_id", "database_id"]).join(databases, ["warehouse_id", "database_id"], "left_anti").select(
+        join_ids("warehouse_id", "database_id").alias("ref_id"), "rows", "source", "ref_kind"
+    )
+    grole = counted(grants.filter(F.col("role_id").isNotNull()).select(F.col("role_id").alias("ref_id")),
+                    "grant_listing", "role", ["ref_id"]).join(roles, "ref_id", "left_anti")
+    child = counted(role_docs.select(F.explode("children.id").alias("ref_id")).filter(F.col("ref_id").isNotNull()),
+                    "role_docs", "role", ["ref_id"]).join(roles, "ref_id", "left_anti")
+    cols = ["source", "ref_kind", "ref_id", "rows"]
+    refs = wh.select(*cols).unionByName(ns.select(*cols)).unionByName(gdb.select(*cols)).unionByName(grole.select(*cols)).unionByName(child.select(*cols))
+    return refs.select("source", "ref_kind", "ref_id", F.col("rows").cast("bigint"))
 
 
 def warehouse_name_conflicts(warehouse_listing: DataFrame) -> DataFrame:

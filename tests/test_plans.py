@@ -39,6 +39,7 @@ def test_grant_diff_prunes_columns_and_pushes_filters(spark, data_dir):
     assert "role_name" not in plan.split("ReadSchema:")[1].split("\n")[0]
 
 
-def test_current_grants_shuffle_once(spark, data_dir):
+def test_current_grants_combine_before_the_window(spark, data_dir):
     plan = physical_plan(exports.current_grants(Catalog(spark, os.path.join(data_dir, "sf0.01")).grant_listing))
-    assert plan.count("Exchange hashpartitioning") == 1, plan
+    assert plan.count("Exchange hashpartitioning") == 2, plan
+    assert plan.index("Window") < plan.index("HashAggregate")
