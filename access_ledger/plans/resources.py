@@ -66,12 +66,30 @@ def upgrade_databases(spark: SparkSession, root: str) -> DataFrame:
 def upgrade_recorded_state(spark: SparkSession, root: str) -> DataFrame:
     """Version-0 recorded databases and database grants upgraded to version 1.
 
-    Writes the upgraded snapshot rows and the unresolved ones as violations.
+    Writes the upgraded state snapshot, shaped like the recorded tables (grant resources
+    with ids and the composite grant id; database records with their id), and the rows
+    that could not be resolved as violations.  Returns one status row per address.
     """
     cat = Catalog(spark, root)
     result = resolve.upgrade_recorded_state(cat.grant_sets, cat.resource_snapshots, cat.role_docs, cat.namespace_listing)
     folder = version_folder(spark, "upgrade_recorded_state", root)
     result = read_table(spark, write_table(result, folder, "upgrades"))
+    upgraded = result.filter(F.col("status") == "upgraded")
+    v0_grants = cat.grant_sets.filter((F.col("snapshot") == "state") & (F.col("schema_version") == 0)).dropDuplicates(["address"])
+    grants = v0_grants.join(upgraded.filter(F.col("kind") == "database_grants").select("address", "role_id", "database_id", "new_id").withColumnsRenamed(
+        {"role_id": "__role", "database_id": "__db"}), "address").select(
+        "snapshot", "address", "scope", F.lit(1).alias("schema_version"), F.col("new_id").alias("grant_id"),
+        F.col("__role").alias("role_id"), F.lit(None).cast("string").alias("role_name"), "warehouse_id",
+        F.col("__db").alias("database_id"), F.lit(None).cast("string").alias("database_name"), "privileges", "privileges_with_grant",
+    )
+    write_table(grants, folder, "grant_sets")
+    databases = refresh.resource_rows(cat.resource_snapshots, "database", attrs=["warehouse_id", "name", "location"]).filter(
+        F.col("schema_version") == 0
+    ).join(upgraded.filter(F.col("kind") == "database").select("address", F.col("database_id").alias("id")), "address").select(
+        F.lit("state").alias("snapshot"), F.lit("database").alias("kind"), "address", F.lit(1).alias("schema_version"),
+        F.to_json(F.struct("id", "warehouse_id", "name", "location")).alias("attributes"),
+    )
+    write_table(databases, folder, "resource_snapshots")
     write_table(result.filter(F.col("status") != "upgraded"), folder, "violations")
     return result
 
