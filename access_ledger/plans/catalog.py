@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from access_ledger.functions.columns import join_ids
 from access_ledger.operators import batches, reconcile, refresh, resolve, validate
 from access_ledger.plans import grants as grant_jobs
+from access_ledger.plans import memberships as member_jobs
 from access_ledger.plans.outputs import read_table, version_folder, write_table
 from access_ledger.sources.tables import Catalog
 
@@ -129,7 +130,7 @@ def reconcile_whole_catalog(spark: SparkSession, root: str) -> DataFrame:
     members = read_table(spark, write_table(
         reconcile.reconcile_membership_changes(cat.membership_sets, cat.org_members, cat.role_docs), folder, "membership_changes"
     ))
-    write_table(batches.member_batches(members), folder, "membership_payloads", partition_by=["phase"], fmt="json")
+    write_table(batches.member_batches(members, member_jobs.member_batch_size(spark)), folder, "membership_payloads", partition_by=["phase"], fmt="json")
     edges, _ = reconcile.edge_reconcile(cat.resource_snapshots, cat.role_docs)
     edges = read_table(spark, write_table(edges, folder, "edge_changes"))
     write_table(audit_findings(cat), folder, "violations", partition_by=["check"])

@@ -11,6 +11,16 @@ from access_ledger.plans.outputs import read_table, version_folder, write_table
 from access_ledger.sources.tables import Catalog
 
 
+# Session setting: the most member changes one written payload may carry.  Unset, each
+# role and phase gets one payload, however large.
+MEMBER_BATCH_CONF = "spark.accessledger.memberBatchSize"
+
+
+def member_batch_size(spark: SparkSession) -> int | None:
+    value = spark.conf.get(MEMBER_BATCH_CONF, None)
+    return int(value) if value else None
+
+
 def member_directory(spark: SparkSession, root: str) -> DataFrame:
     """Email to member id, the last listed id winning, with the number of ids per email."""
     return exports.member_directory(Catalog(spark, root).org_members)
@@ -129,7 +139,7 @@ def reconcile_role_memberships(spark: SparkSession, root: str) -> DataFrame:
         F.lit("admin_member_overlap").alias("code"), F.col("email").alias("value"),
     )
     write_table(unknown.unionByName(others).unionByName(overlap).distinct(), folder, "violations")
-    write_table(batches.member_batches(changes), folder, "payloads", partition_by=["phase"], fmt="json")
+    write_table(batches.member_batches(changes, member_batch_size(spark)), folder, "payloads", partition_by=["phase"], fmt="json")
     current = resolved.filter((F.col("__side") == SIDE_STATE) & F.col("member_id").isNotNull()).select(
         "role_name", "member_id", "with_admin", "email"
     )

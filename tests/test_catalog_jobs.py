@@ -122,3 +122,29 @@ def test_rendering_over_real_requests(spark, root):
             props = json.loads(c["config"])[1]["Properties"]
             assert props["spark.sql.defaultCatalog"] == c["warehouse_name"]
     assert rows_of(JOBS["render_access_policies"](spark, root).select("id")) == rows_of(buckets.select(F.col("name").alias("id")).distinct())
+
+
+def test_member_payloads_can_be_bounded(spark, root):
+    import glob
+    import math
+
+    spark.conf.set("spark.accessledger.memberBatchSize", "3")
+    try:
+        changes = JOBS["reconcile_role_memberships"](spark, root)
+    finally:
+        spark.conf.unset("spark.accessledger.memberBatchSize")
+    folder = sorted(glob.glob(os.path.join(spark.conf.get("spark.accessledger.outputDir"), "jobs", "reconcile_role_memberships", "*", "versions", "*")))[-1]
+    payloads = spark.read.json(os.path.join(folder, "payloads")).collect()
+    expected = Counter()
+    for r in changes.filter("phase = 1").select("role_name", "member_id").distinct().collect():
+        expected[(r["role_name"], 1)] += 1
+    for r in changes.filter("phase = 2").select("role_name", "member_id", "with_admin").distinct().collect():
+        expected[(r["role_name"], 2)] += 1
+    got = Counter()
+    parts = Counter()
+    for p in payloads:
+        got[(p["role_name"], p["phase"])] += p["count"]
+        parts[(p["role_name"], p["phase"])] += 1
+        assert len(json.loads(p["payload"])) == p["count"]
+    assert got == expected
+    assert all(parts[k] <= math.ceil(n / 3) for k, n in expected.items())
