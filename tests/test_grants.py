@@ -6,7 +6,7 @@ from access_ledger.operators import batches, exports, reconcile, reshape, valida
 from tests.frames import collect, grant_set, listed_grant, table
 
 # The privilege sets of the eight grant cases a catalog user starts from.
-REFERENCE_CASES = [
+BASIC_GRANT_CASES = [
     ("database", ["FUTURE_DROP_TABLE"], None),
     ("database", None, ["MODIFY_DATABASE"]),
     ("database", ["FUTURE_DROP_TABLE"], ["MODIFY_DATABASE"]),
@@ -18,7 +18,7 @@ REFERENCE_CASES = [
 ]
 
 
-@pytest.mark.parametrize("scope,plain,with_grant", REFERENCE_CASES)
+@pytest.mark.parametrize("scope,plain,with_grant", BASIC_GRANT_CASES)
 def test_expand_then_collapse_round_trips(spark, scope, plain, with_grant):
     db = "db1" if scope == "database" else None
     sets = table(spark, "grant_sets", [grant_set("state", "a1", "r1", "w1", db, plain, with_grant, scope=scope)])
