@@ -96,7 +96,7 @@ def role_presence(membership_sets: DataFrame) -> DataFrame:
     )
 
 
-def _member_changes(resolved: DataFrame, presence: DataFrame, blocked: DataFrame) -> DataFrame:
+def member_changes(resolved: DataFrame, presence: DataFrame, blocked: DataFrame) -> DataFrame:
     """Diff resolved ``(role_name, __side, email, with_admin, member_id)`` rows per role and tier.
 
     Roles on both sides are diffed unless blocked; roles only declared add their members;
@@ -133,7 +133,7 @@ def diff_members(membership_sets: DataFrame, org_members: DataFrame) -> DataFram
     ms = membership_sets.distinct()
     resolved = resolve_membership_rows(ms, org_members)
     blocked = resolved.filter(F.col("member_id").isNull()).select("role_name").distinct()
-    return _member_changes(resolved, role_presence(ms), blocked)
+    return member_changes(resolved, role_presence(ms), blocked)
 
 
 def unresolved_member_emails(membership_sets: DataFrame, org_members: DataFrame) -> DataFrame:
@@ -457,7 +457,7 @@ def membership_reconcile_rows(membership_sets: DataFrame, org_members: DataFrame
 def reconcile_membership_changes(membership_sets: DataFrame, org_members: DataFrame, role_docs: DataFrame) -> DataFrame:
     """Member removals and additions bringing each role's current membership to its declared sets."""
     resolved, presence, blocked = membership_reconcile_rows(membership_sets, org_members, role_docs)
-    return _member_changes(resolved, presence, blocked.select("role_name").distinct())
+    return member_changes(resolved, presence, blocked.select("role_name").distinct())
 
 
 def edge_reconcile(resource_snapshots: DataFrame, role_docs: DataFrame):

@@ -117,7 +117,7 @@ def reconcile_whole_catalog(spark: SparkSession, root: str) -> DataFrame:
     plan = read_table(spark, write_table(reconcile.plan_resource_changes(cat.resource_snapshots), folder, "resource_plan"))
     write_table(reconcile.apply_resource_changes(cat.resource_snapshots), folder, "resource_next_state")
 
-    (cur, decl, bad, keys), _ = grant_jobs._database_sides(cat, upgrade=True)
+    (cur, decl, bad, keys), _ = grant_jobs.database_grant_sides(cat, upgrade=True)
     db = read_table(spark, write_table(reconcile.grant_changes(cur, decl, bad, reconcile.DATABASE_GRANT_KEY), folder, "database_grant_changes"))
     write_table(batches.grant_batches(db), folder, "database_grant_payloads", partition_by=["phase"], fmt="json")
     write_table(reconcile.next_grant_state(cur, decl, bad, keys, reconcile.DATABASE_GRANT_KEY), folder, "database_grant_next_state")

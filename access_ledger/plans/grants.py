@@ -103,7 +103,13 @@ def plan_grant_changes(spark: SparkSession, root: str) -> DataFrame:
     return reconcile.plan_grant_changes(cat.grant_sets, cat.membership_sets)
 
 
-def _database_sides(cat: Catalog, upgrade: bool):
+def database_grant_sides(cat: Catalog, upgrade: bool):
+    """The two sides of a database grant reconcile, and the upgrade failures.
+
+    Recorded keys come from version-1 records and, with ``upgrade``, from version-0
+    records whose role and database names resolve to ids; those that do not resolve are
+    returned as violations (``None`` without ``upgrade``).
+    """
     gs = cat.grant_sets.filter(F.col("scope") == "database")
     key = list(reconcile.DATABASE_GRANT_KEY)
     state_keys = gs.filter((F.col("snapshot") == "state") & (F.col("schema_version") == 1)).select("address", *key)
@@ -124,7 +130,7 @@ def _database_sides(cat: Catalog, upgrade: bool):
 
 def apply_grant_changes(spark: SparkSession, root: str) -> DataFrame:
     """The next recorded database grant state after the reconcile changes, as one snapshot."""
-    (current, declared, invalid, desired_keys), _ = _database_sides(Catalog(spark, root), upgrade=False)
+    (current, declared, invalid, desired_keys), _ = database_grant_sides(Catalog(spark, root), upgrade=False)
     return reconcile.next_grant_state(current, declared, invalid, desired_keys, reconcile.DATABASE_GRANT_KEY)
 
 
@@ -137,7 +143,7 @@ def reconcile_database_grants(spark: SparkSession, root: str) -> DataFrame:
     complete snapshot; returns the changes.
     """
     cat = Catalog(spark, root)
-    (current, declared, invalid, desired_keys), failures = _database_sides(cat, upgrade=True)
+    (current, declared, invalid, desired_keys), failures = database_grant_sides(cat, upgrade=True)
     current, declared = current.persist(StorageLevel.MEMORY_AND_DISK), declared.persist(StorageLevel.MEMORY_AND_DISK)
     key = reconcile.DATABASE_GRANT_KEY
     folder = version_folder(spark, "reconcile_database_grants", root)

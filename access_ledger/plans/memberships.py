@@ -122,7 +122,7 @@ def reconcile_role_memberships(spark: SparkSession, root: str) -> DataFrame:
     """
     cat = Catalog(spark, root)
     resolved, presence, blocked = reconcile.membership_reconcile_rows(cat.membership_sets, cat.org_members, cat.role_docs)
-    changes = reconcile._member_changes(resolved, presence, blocked.select("role_name").distinct())
+    changes = reconcile.member_changes(resolved, presence, blocked.select("role_name").distinct())
     folder = version_folder(spark, "reconcile_role_memberships", root)
     changes = read_table(spark, write_table(changes, folder, "changes"))
     unknown = resolved.filter(F.col("member_id").isNull()).select(
