@@ -185,11 +185,15 @@ def teardown_deleted_grants(grant_sets: DataFrame) -> DataFrame:
     )
 
 
-def teardown_deleted_memberships(membership_sets: DataFrame, org_members: DataFrame) -> DataFrame:
-    """Remove the plain members of memberships no longer declared; admins stay."""
+def teardown_deleted_memberships(membership_sets: DataFrame, org_members: DataFrame, include_admins: bool = False) -> DataFrame:
+    """Remove the plain members of memberships no longer declared; admins stay.
+
+    With ``include_admins`` the admins are removed as well (each email once).
+    """
     ms = membership_sets.distinct()
     recorded = ms.filter(F.col("snapshot") == "state").join(deleted_addresses(ms), "address", "left_semi")
-    rows = recorded.select("address", "role_name", F.explode("members").alias("email")).filter(F.col("email").isNotNull())
+    emails = F.array_union(F.coalesce("members", F.array()), F.coalesce("admin_members", F.array())) if include_admins else F.col("members")
+    rows = recorded.select("address", "role_name", F.explode(emails).alias("email")).filter(F.col("email").isNotNull())
     rows = rows.groupBy("address", "email").agg(F.max("role_name").alias("role_name"))
     resolved = rows.join(directory_lookup(org_members), "email", "left")
     return resolved.select(

@@ -48,6 +48,8 @@ def test_role_only_recorded_keeps_its_admins(spark):
     assert collect(changes, "member_id", "action") == [("m2", "remove")]
     torn = collect(reconcile.teardown_deleted_memberships(sets, directory), "email", "member_id", "status")
     assert torn == [("bob@example.com", "m2", "remove")]
+    everyone = collect(reconcile.teardown_deleted_memberships(sets, directory, include_admins=True), "email", "member_id")
+    assert everyone == [("ann@example.com", "m1b"), ("bob@example.com", "m2")]
     recorded = reconcile.recorded_members(sets, directory).filter("member_id is not null")
     assert collect(reconcile.apply_member_changes(recorded, changes), "member_id", "with_admin") == [("m1b", True)]
 
