@@ -27,11 +27,19 @@ def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(root, name)
-    if os.path.isdir(path):
+    if _is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(root)
 
 
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, asked of the file system that holds it (local or object store)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory())
+
+
 def log_batches(stream: DataFrame, folder: str, output_mode: str = "update",
                 handle: Callable[[DataFrame, int, str], None] | None = None) -> str:
     """Run ``stream`` over everything available, logging each micro-batch; return the log path.
