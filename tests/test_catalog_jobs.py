@@ -102,6 +102,7 @@ def test_effective_access_matches_brute_force(spark, root):
 
 
 def test_rendering_over_real_requests(spark, root):
+    # The account, role prefix and endpoint are made up for the test.
     spark.conf.set("spark.accessledger.trustedAccount", "111122223333")
     spark.conf.set("spark.accessledger.signerRolePrefix", "signer-")
     spark.conf.set("spark.accessledger.catalogUriTemplate", "https://{region}.catalog.test/ws")

@@ -30,6 +30,7 @@ def test_warehouse_lookup_rules(spark):
 
 
 def test_import_id_formats(spark):
+    # Made-up ids, some deliberately malformed.
     u = "0f8fad5b-d9cb-469f-a165-70867728950e"
     requests = table(spark, "catalog_requests", [
         req(1, "import", "role_relationship", import_id="a/b/c"),
@@ -57,6 +58,7 @@ def test_import_id_formats(spark):
 
 
 def test_access_policies_escape_values(spark):
+    # The bucket, organization, account and role prefix are made up for the test.
     requests = table(spark, "catalog_requests", [req(1, "render", "access_policy", name='bucket"quote'), req(2, "render", "access_policy", name='bucket"quote')])
     rows = render.render_access_policies(requests, "org-1", "123456789012", "signer-").collect()
     assert len(rows) == 1

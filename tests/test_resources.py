@@ -10,6 +10,7 @@ def res(snapshot, kind, address, attrs, version=1):
 
 
 def test_change_rules_per_kind(spark):
+    # Made-up resources; one declared text is deliberately cut short.
     rows = table(spark, "resource_snapshots", [
         res("state", "warehouse", "w", {"id": "1", "name": "wh", "storage_profile": "p"}),
         res("desired", "warehouse", "w", {"name": "wh2", "storage_profile": "p"}),
@@ -38,6 +39,7 @@ def test_change_rules_per_kind(spark):
 
 
 def test_quarantine_reasons_in_order(spark):
+    # Attribute texts made up for the test, most of them deliberately broken.
     rows = table(spark, "resource_snapshots", [
         res("state", "role", "a", "not json"),
         res("state", "role", "b", "[1, 2]"),
