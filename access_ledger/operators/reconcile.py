@@ -393,7 +393,7 @@ def grant_sides(grant_sets: DataFrame, grant_listing: DataFrame, scope: str, key
     if state_keys is None:
         state_keys = gs.filter((F.col("snapshot") == "state") & (F.col("schema_version") == 1)).select("address", *key)
     state_keys = state_keys.select("address", *key).filter(F.col("role_id").isNotNull()).distinct()
-    current = current_grants(grant_listing, scope=scope).select(*key, "privilege", "with_grant")
+    current = current_grants(grant_listing, scope=scope, keys=state_keys).select(*key, "privilege", "with_grant")
     current_rows = state_keys.join(current, key)
     declared_rows, invalid = _desired_grant_rows(gs, key, allowed)
     desired_keys = _pick_one(gs.filter(F.col("snapshot") == "desired"), ["address"], key)
