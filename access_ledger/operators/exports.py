@@ -49,9 +49,9 @@ def current_grants(grant_listing: DataFrame, scope: str | None = None, keys: Dat
     window's key, so it reuses that partitioning without another shuffle.  With ``scope`` the
     export is first restricted to that scope and the window is partitioned by the rest of
     the key, ``(warehouse_id, database_id, role_id)``, which a later join on those
-    columns reuses.  ``keys`` (with ``scope``) restricts the export to those keys first;
-    keys are independent, so the result for them is unchanged and unmanaged keys never
-    reach the shuffles.
+    columns reuses.  ``keys`` (with ``scope``) restricts the export to those keys first,
+    nulls matching nulls; keys are independent, so the result for them is unchanged and
+    unmanaged keys never reach the shuffles.
     Columns: the key, ``role_name`` (greatest), ``privilege``, ``with_grant``, ``fetched_at``.
     """
     rows = grant_rows(grant_listing)
@@ -61,7 +61,12 @@ def current_grants(grant_listing: DataFrame, scope: str | None = None, keys: Dat
         key = [c for c in GRANT_KEY if c != "scope"]
         if keys is not None:
             join_key = [c for c in key if c in keys.columns]
-            rows = rows.join(keys.select(*join_key).distinct(), join_key, "left_semi")
+            wanted = keys.select(*join_key).distinct()
+            cond = None
+            for c in join_key:
+                e = rows[c].eqNullSafe(wanted[c])
+                cond = e if cond is None else cond & e
+            rows = rows.join(wanted, cond, "left_semi")
     fetched = rows.select(*key, "fetched_at", "privilege", "with_grant", "role_name").distinct()
     w = Window.partitionBy(*key)
     latest = fetched.withColumn("__last", F.max("fetched_at").over(w)).filter(F.col("fetched_at") == F.col("__last"))

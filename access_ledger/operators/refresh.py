@@ -195,13 +195,21 @@ def refresh_memberships(membership_sets: DataFrame, role_docs: DataFrame) -> Dat
 def refresh_grant_sets(grant_sets: DataFrame, grant_listing: DataFrame) -> DataFrame:
     """Both privilege sets and the id refreshed from each key's latest fetch; drift flagged.
 
-    A key with no export rows gets two null sets.
+    Only the recorded keys' rows of the export are read into the latest-fetch step, one
+    scope at a time.  A key with no export rows gets two null sets.
     """
     rec = grant_sets.filter((F.col("snapshot") == "state") & (F.col("schema_version") == 1)).distinct()
     rec = rec.groupBy("address").agg(F.max(F.struct(*GRANT_KEY, "privileges", "privileges_with_grant")).alias("__r")).select(
         "address", *[F.col(f"__r.{c}").alias(c) for c in (*GRANT_KEY, "privileges", "privileges_with_grant")]
     )
-    sets = collapse_grants(current_grants(grant_listing)).select(
+    recorded_keys = {
+        "database": rec.filter(F.col("scope") == "database").select("warehouse_id", "database_id", "role_id"),
+        "warehouse": rec.filter(F.col("scope") == "warehouse").select("warehouse_id", "role_id"),
+    }
+    current = current_grants(grant_listing, scope="database", keys=recorded_keys["database"]).unionByName(
+        current_grants(grant_listing, scope="warehouse", keys=recorded_keys["warehouse"])
+    )
+    sets = collapse_grants(current).select(
         *GRANT_KEY, F.col("privileges").alias("new_plain"), F.col("privileges_with_grant").alias("new_with_grant")
     )
     r, s = rec.alias("r"), sets.alias("s")
