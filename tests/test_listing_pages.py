@@ -46,3 +46,12 @@ def test_read_listing_files(spark, tmp_path):
     assert [r["reason"] for r in quarantine.collect()] == ["malformed"]
     again, _ = pages.read_listing(spark, str(tmp_path / "members.jsonl"), "members")
     assert sorted(r["page_id"] for r in rows.collect()) == sorted(r["page_id"] for r in again.collect())
+
+
+def test_read_listing_grant_files_take_keys_from_the_request_path(spark, tmp_path):
+    # A made-up grant listing response.
+    (tmp_path / "grants.jsonl").write_text('[{"role": {"id": "r1", "name": "ops"}, "privilege": "LIST_TABLES", "withGrant": true}]\n')
+    rows, quarantine = pages.read_listing(spark, str(tmp_path / "grants.jsonl"), "grants", "/v1/warehouses/w9/namespaces/sales/grants")
+    got = [(r["warehouse_id"], r["database_name"], r["role_id"], r["privilege"], r["with_grant"]) for r in rows.collect()]
+    assert got == [("w9", "sales", "r1", "LIST_TABLES", True)]
+    assert quarantine.count() == 0
