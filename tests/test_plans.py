@@ -43,3 +43,14 @@ def test_current_grants_combine_before_the_window(spark, data_dir):
     plan = physical_plan(exports.current_grants(Catalog(spark, os.path.join(data_dir, "sf0.01")).grant_listing))
     assert plan.count("Exchange hashpartitioning") == 2, plan
     assert plan.index("Window") < plan.index("HashAggregate")
+
+
+def test_reconcile_restricts_the_export_to_managed_keys_before_the_window(spark, data_dir):
+    cat = Catalog(spark, os.path.join(data_dir, "sf0.01"))
+    state_keys = cat.grant_sets.filter("snapshot = 'state' AND schema_version = 1 AND scope = 'database'").select(
+        "address", "warehouse_id", "database_id", "role_id"
+    )
+    plan = physical_plan(exports.current_grants(cat.grant_listing, scope="database", keys=state_keys))
+    below_window = plan[plan.index("Window"):]
+    assert "LeftSemi" in below_window, plan
+    assert not [f for f in FORBIDDEN if f in plan], plan
