@@ -62,8 +62,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def job_folder(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     """A folder for one job's outputs under the shared root.
 
-    With a ``run_id`` the folder is stable, so a rerun after a stop overwrites the
-    same outputs; without one each call gets a new folder.
+    With a ``run_id`` the folder is the same for every run (streams resume there, and
+    batch jobs add new version folders inside it); without one each call gets a new folder.
     """
     run = run_id or uuid.uuid4().hex[:12]
     return os.path.join(shared_root(spark), "jobs", job, run)
