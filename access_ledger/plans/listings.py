@@ -13,8 +13,8 @@ def ingest_listing_pages(spark: SparkSession, root: str) -> DataFrame:
     """Raw listing responses typed per endpoint, failed and unparsable pages quarantined.
 
     Writes one typed table per endpoint (with ``page_id`` and ``position``) and a
-    quarantine table; returns one outcome row per distinct page.  A rerun overwrites the
-    same tables with the same rows.
+    quarantine table; returns one outcome row per distinct page.  A rerun writes the same
+    rows into a new version folder.
     """
     classified = pages.classify_pages(pages.latest_pages(Catalog(spark, root).listing_pages))
     folder = version_folder(spark, "ingest_listing_pages", root)
