@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from access_ledger.llm.components import connected
@@ -232,6 +232,19 @@ def similar_documents(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return joined.join(least, "root", "left").select("doc_id", "n_shingles", component.alias("component_id"))
 
 
+def one_of_each(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """``docs`` without near copies: of each component, the document with the smallest id stays.
+
+    ``doc_id`` must tell documents apart.  Rows that repeat an id and its text count once,
+    and documents without an id all stay.
+    """
+    found = similar_documents(docs, size, percent)
+    left = docs.join(found.filter("doc_id != component_id").select("doc_id").distinct(), "doc_id", "left_anti")
+    rows = left.select(F.struct(*docs.columns).alias("row"), F.xxhash64("text").alias("text_hash"), "doc_id")
+    first = F.row_number().over(Window.partitionBy("doc_id", "text_hash").orderBy(F.lit(0)))
+    return rows.withColumn("n", first).filter("n = 1 OR doc_id IS NULL").select("row.*")
+
+
 def link_documents(spark: SparkSession, root: str) -> DataFrame:
     """Components of ``documents`` whose 4-word shingles agree to 85 %."""
     return similar_documents(spark.read.parquet(f"{root}/documents.parquet"), 4, 85)
