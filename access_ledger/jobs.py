@@ -29,6 +29,7 @@ JOBS = {
     "grant_batches": grants.grant_batches,
     "plan_grant_changes": grants.plan_grant_changes,
     "apply_grant_changes": grants.apply_grant_changes,
+    "shared_grant_keys": grants.shared_grant_keys,
     "reconcile_database_grants": grants.reconcile_database_grants,
     "reconcile_warehouse_grants": grants.reconcile_warehouse_grants,
     "import_database_grants": grants.import_database_grants,
@@ -36,6 +37,7 @@ JOBS = {
     "member_directory": memberships.member_directory,
     "directory_email_conflicts": memberships.directory_email_conflicts,
     "expand_members": memberships.expand_members,
+    "member_batches_bounded": memberships.member_batches_bounded,
     "collapse_members": memberships.collapse_members,
     "flatten_role_members": memberships.flatten_role_members,
     "latest_role_documents": memberships.latest_role_documents,

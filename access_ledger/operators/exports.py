@@ -13,21 +13,23 @@ from pyspark.sql import functions as F
 GRANT_KEY = ("scope", "warehouse_id", "database_id", "role_id")
 
 
-def latest_by(df: DataFrame, keys, order=("fetched_at", "pos")) -> DataFrame:
-    """One row per ``keys``: the row with the greatest ``order`` tuple.
+def latest_by(df: DataFrame, keys, columns=None, order=("fetched_at", "pos")) -> DataFrame:
+    """One row per ``keys``: ``columns`` (all by default) of the row with the greatest ``order`` tuple.
+
+    Only those columns are read and shuffled.
 
     ``max_by`` is an ordinary aggregate, so Spark combines partial results map-side
     and a hot key never gathers its rows in one task.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    others = [c for c in df.columns if c not in keys]
+    others = [c for c in columns or df.columns if c not in keys]
     picked = F.max_by(F.struct(*others), F.struct(*[F.col(c) for c in order]))
     return df.groupBy(*keys).agg(picked.alias("__row")).select(*keys, "__row.*")
 
 
-def latest_role_docs(role_docs: DataFrame, by: str = "role_id") -> DataFrame:
-    """Each role's latest fetched document, keyed by ``role_id`` or by ``name``."""
-    return latest_by(role_docs.filter(F.col(by).isNotNull()), by)
+def latest_role_docs(role_docs: DataFrame, by: str = "role_id", columns=None) -> DataFrame:
+    """``columns`` of each role's latest fetched document, keyed by ``role_id`` or by ``name``."""
+    return latest_by(role_docs.filter(F.col(by).isNotNull()), by, columns)
 
 
 def grant_rows(grant_listing: DataFrame) -> DataFrame:

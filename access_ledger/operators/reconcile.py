@@ -338,7 +338,7 @@ def apply_resource_changes(resource_snapshots: DataFrame) -> DataFrame:
     kept = planned.filter(F.col("action").isin("unsupported", "invalid") & F.col("__in_s").isNotNull()).select(
         "kind", "address", "action", F.col("s_attributes").alias("attributes")
     )
-    written = rebuilt.join(planned.filter(F.col("action").isin("noop", "update", "create", "replace")).select("kind", "address"), ["kind", "address"], "left_semi")
+    written = rebuilt.filter(F.col("action").isin("noop", "update", "create", "replace"))
     return written.unionByName(kept)
 
 
@@ -435,7 +435,7 @@ def membership_reconcile_rows(membership_sets: DataFrame, org_members: DataFrame
     ms = membership_sets.filter(F.col("snapshot").isin("state", "desired")).distinct()
     presence = role_presence(ms)
     directory = directory_lookup(org_members)
-    docs = latest_role_docs(role_docs, by="name").select(F.col("name").alias("role_name"), "members")
+    docs = latest_role_docs(role_docs, by="name", columns=["members"]).select(F.col("name").alias("role_name"), "members")
     recorded_roles = presence.filter(F.col("presence").bitwiseAND(SIDE_STATE) != 0).select("role_name", "presence")
     current = recorded_roles.join(docs, "role_name").select(
         "role_name", F.lit(SIDE_STATE).alias("__side"), F.explode("members").alias("m")
@@ -474,7 +474,7 @@ def edge_reconcile(resource_snapshots: DataFrame, role_docs: DataFrame):
     pair = ["parent_role_name", "child_role_name"]
     recorded = edges.filter(F.col("snapshot") == "state").select(*pair).distinct()
     declared = edges.filter(F.col("snapshot") == "desired").select(*pair).distinct()
-    docs = latest_role_docs(role_docs, by="name")
+    docs = latest_role_docs(role_docs, by="name", columns=["children"])
     listed = docs.select(F.col("name").alias("parent_role_name"), F.explode("children.name").alias("child_role_name")).distinct()
     parents = docs.select(F.col("name").alias("parent_role_name"))
     errors = recorded.join(parents, "parent_role_name", "left_anti")
@@ -542,3 +542,24 @@ def grants_on_listed_databases(grant_listing: DataFrame, namespace_listing: Data
     return rows.join(listed, ["warehouse_id", "database_id"], "left_semi").select(
         "warehouse_id", "database_id", "scope", "role_id", "role_name", "privilege", "with_grant", "fetched_at"
     )
+
+
+def shared_grant_keys(grant_sets: DataFrame) -> DataFrame:
+    """Grant keys held by several addresses, with the labels that some of them declare and others don't.
+
+    Such an address would revoke what another one declares.  An address holds a key with a
+    recorded or declared row on it; without a declared row it declares nothing there.
+    """
+    rows, names = grant_sets.filter(F.col("schema_version") == 1), ["scope", "warehouse_id", "database_id", "role_id"]
+    declared = lambda c: F.flatten(F.collect_set(F.when(F.col("snapshot") == "desired", F.filter(c, lambda x: x.isNotNull()))))
+    holders = rows.groupBy(*names, "address").agg(*(F.array_distinct(declared(c)).alias(c) for c in ("privileges", "privileges_with_grant")))
+    shared = holders.groupBy(*names).agg(
+        F.sort_array(F.collect_list("address")).alias("addresses"),
+        *(F.flatten(F.collect_list(c)).alias(c) for c in ("privileges", "privileges_with_grant")),
+    ).filter(F.size("addresses") > 1)
+
+    def contested(c: str):
+        times = lambda label: F.size(F.filter(c, lambda x: x == label))
+        return F.sort_array(F.filter(F.array_distinct(c), lambda label: times(label) < F.size("addresses")))
+
+    return shared.select(*names, "addresses", contested("privileges").alias("contested"), contested("privileges_with_grant").alias("contested_with_grant"))

@@ -123,7 +123,7 @@ def refresh_databases(resource_snapshots: DataFrame, namespace_listing: DataFram
 def refresh_roles(resource_snapshots: DataFrame, role_docs: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Check recorded roles by exact name; nothing is overwritten, a missing role is an error."""
     rec = resource_rows(resource_snapshots, "role", attrs=["id", "name", "force_destroy"], parsed=parsed)
-    docs = latest_role_docs(role_docs, by="name").select("name", F.col("role_id").alias("observed_id"))
+    docs = latest_role_docs(role_docs, by="name", columns=["role_id"]).select("name", F.col("role_id").alias("observed_id"))
     j = rec.join(docs, "name", "left")
     status = F.when(~F.col("conflict") & F.col("observed_id").isNotNull(), F.lit("unchanged")).otherwise(F.lit("error"))
     return j.select("address", "id", "name", "force_destroy", "observed_id", status.alias("status"))

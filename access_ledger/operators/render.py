@@ -57,24 +57,19 @@ def _trust_policy(organization_id: str, trusted_account: str, signer_role_prefix
 
 
 def render_access_policies(
-    catalog_requests: DataFrame, organization_id: str, trusted_account: str | None, signer_role_prefix: str | None
+    catalog_requests: DataFrame, organization_id: str, trusted_account: str, signer_role_prefix: str
 ) -> DataFrame:
     """Per distinct requested bucket: read-write, read-only and trust policy documents.
 
     The trust policy lets ``trusted_account``'s roles named ``signer_role_prefix*`` assume
-    the storage role when the external id equals ``organization_id``.  Without an account
-    and prefix it is left null rather than trusting anyone by default.
+    the storage role when the external id equals ``organization_id``.
     """
     buckets = requests_of(catalog_requests, "render", "access_policy").select(F.col("name").alias("id")).filter(F.col("id").isNotNull()).distinct()
-    trust = (
-        _trust_policy(organization_id, trusted_account, signer_role_prefix)
-        if trusted_account and signer_role_prefix and organization_id else F.lit(None).cast("string")
-    )
     return buckets.select(
         "id",
         _storage_policy(F.col("id"), READ_WRITE_BUCKET_ACTIONS, READ_WRITE_OBJECT_ACTIONS).alias("read_write_policy"),
         _storage_policy(F.col("id"), READ_ONLY_BUCKET_ACTIONS, READ_ONLY_OBJECT_ACTIONS).alias("read_only_policy"),
-        trust.alias("trust_policy"),
+        _trust_policy(organization_id, trusted_account, signer_role_prefix).alias("trust_policy"),
     )
 
 
@@ -96,16 +91,16 @@ def compute_config(name: F.Column, region: F.Column, uri_template: str) -> F.Col
     return F.to_json(F.array(iceberg, spark_defaults))
 
 
-def render_compute_configs(catalog_requests: DataFrame, warehouse_listing: DataFrame, uri_template: str | None) -> DataFrame:
+def render_compute_configs(catalog_requests: DataFrame, warehouse_listing: DataFrame, uri_template: str) -> DataFrame:
     """Resolve each compute-config request's warehouse and render its configuration.
 
-    Status ``ok``, ``not_found`` or ``no_region``; ``config`` is null unless ``ok`` (and
-    when no ``uri_template`` with a ``{region}`` placeholder is given).
+    Status ``ok``, ``not_found`` or ``no_region``; ``config`` is null unless ``ok``.
+    ``uri_template`` has ``{region}`` where the region goes.
     """
     req = requests_of(catalog_requests, "render", "compute_config")
     m = warehouse_matches(req, warehouse_listing)
     status = F.when(F.col("match").isNull(), F.lit("not_found")).when(F.col("match.region").isNull(), F.lit("no_region")).otherwise(F.lit("ok"))
-    config = compute_config(F.col("match.name"), F.col("match.region"), uri_template) if uri_template else F.lit(None).cast("string")
+    config = compute_config(F.col("match.name"), F.col("match.region"), uri_template)
     return m.select(
         "request_id", F.col("match.warehouse_id").alias("warehouse_id"), F.col("match.name").alias("warehouse_name"),
         F.col("match.region").alias("region"), status.alias("status"), F.when(status == "ok", config).alias("config"),

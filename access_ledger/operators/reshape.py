@@ -77,7 +77,7 @@ def collapse_members(role_docs: DataFrame) -> DataFrame:
 
 def flatten_role_members(role_docs: DataFrame) -> DataFrame:
     """One row per distinct ``(role_id, member_id, with_admin)`` of each role's latest document."""
-    docs = latest_role_docs(role_docs, by="role_id")
+    docs = latest_role_docs(role_docs, by="role_id", columns=["name", "members"])
     rows = docs.select("role_id", F.col("name").alias("role_name"), F.explode("members").alias("m")).filter(F.col("m.id").isNotNull())
     return rows.groupBy("role_id", F.col("m.id").alias("member_id"), F.coalesce(F.col("m.withAdmin"), F.lit(False)).alias("with_admin")).agg(
         F.max("role_name").alias("role_name"), F.max("m.email").alias("email")
@@ -86,7 +86,7 @@ def flatten_role_members(role_docs: DataFrame) -> DataFrame:
 
 def flatten_role_children(role_docs: DataFrame) -> DataFrame:
     """One row per distinct ``(role_id, child_id)`` of each role's latest document."""
-    docs = latest_role_docs(role_docs, by="role_id")
+    docs = latest_role_docs(role_docs, by="role_id", columns=["name", "children"])
     rows = docs.select("role_id", F.col("name").alias("role_name"), F.explode("children").alias("c")).filter(F.col("c.id").isNotNull())
     return rows.groupBy("role_id", F.col("c.id").alias("child_id")).agg(
         F.max("role_name").alias("role_name"), F.max("c.name").alias("child_name")

@@ -76,7 +76,7 @@ def lookup_warehouses(catalog_requests: DataFrame, warehouse_listing: DataFrame)
 def lookup_roles(catalog_requests: DataFrame, role_docs: DataFrame) -> DataFrame:
     """Role name to the role id of its latest document; a miss is ``not_found``."""
     req = requests_of(catalog_requests, "lookup", "role").select("request_id", "name")
-    docs = latest_role_docs(role_docs, by="name").select("name", "role_id")
+    docs = latest_role_docs(role_docs, by="name", columns=["role_id"])
     return req.join(docs, "name", "left").select(
         "request_id", "name", "role_id",
         F.when(F.col("role_id").isNotNull(), F.lit("found")).otherwise(F.lit("not_found")).alias("status"),
@@ -101,9 +101,10 @@ def lookup_databases(catalog_requests: DataFrame, namespace_listing: DataFrame)
         F.col("warehouse_id").alias("__wh"), F.col("database_id").alias("__db"), F.col("name").alias("__dbname"),
         "single_name", F.col("location").alias("__loc"),
     ).drop_duplicates(["__wh", "__db", "__dbname", "single_name", "__loc"])
-    by_id = req["id"].isNotNull() & (req["id"] == dbs["__db"])
-    by_name = req["id"].isNull() & (req["name"] == dbs["single_name"])
-    j = req.join(dbs, (req["warehouse_id"] == dbs["__wh"]) & (by_id | by_name), "left")
+    in_warehouse = F.col("warehouse_id") == F.col("__wh")
+    by_id = req.filter("id IS NOT NULL").join(dbs, in_warehouse & (F.col("id") == F.col("__db")), "left")
+    by_name = req.filter("id IS NULL").join(dbs, in_warehouse & (F.col("name") == F.col("single_name")), "left")
+    j = by_id.unionByName(by_name)
     per = j.groupBy("request_id", "warehouse_id", "id", "name").agg(
         F.count_distinct("__db").alias("__n"), F.max(F.struct("__db", "__dbname", "__loc")).alias("__m"),
         F.count_distinct("__loc").alias("__locs"),

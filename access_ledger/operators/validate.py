@@ -145,7 +145,7 @@ def check_role_edges(resource_snapshots: DataFrame, role_docs: DataFrame) -> Dat
         "address", "__e.parent_role_name", "__e.child_role_name"
     )
     names = role_docs.select(F.col("name").alias("parent_role_name"), F.lit(True).alias("__parent")).distinct()
-    docs = latest_role_docs(role_docs, by="name")
+    docs = latest_role_docs(role_docs, by="name", columns=["children"])
     listed = docs.select(F.col("name").alias("parent_role_name"), F.explode("children.name").alias("child_role_name")).distinct().withColumn(
         "__edge", F.lit(True)
     )
@@ -167,8 +167,10 @@ def guard_role_deletes(resource_snapshots: DataFrame, role_docs: DataFrame, gran
     involved = pairs.select(F.col("parent").alias("role_name"), "parent", "child").unionByName(
         pairs.select(F.col("child").alias("role_name"), "parent", "child")
     ).distinct().groupBy("role_name").agg(F.count(F.lit(1)).alias("edges"))
-    grants = current_grants(grant_listing).select("role_id", "scope", "warehouse_id", "database_id", "privilege", "with_grant").distinct()
-    grant_counts = grants.join(rec.select("role_id").distinct(), "role_id", "left_semi").groupBy("role_id").agg(F.count(F.lit(1)).alias("grants"))
+    # The role is part of a grant's key, so the other roles' rows can go before their latest fetch is sought.
+    listed = grant_listing.join(rec.select(F.col("role_id").alias("gone_id")).distinct(), F.col("role.id") == F.col("gone_id"), "left_semi")
+    grants = current_grants(listed).select("role_id", "scope", "warehouse_id", "database_id", "privilege", "with_grant").distinct()
+    grant_counts = grants.groupBy("role_id").agg(F.count(F.lit(1)).alias("grants"))
     j = rec.join(members, "role_name", "left").join(involved, "role_name", "left").join(grant_counts, "role_id", "left")
     counts = [F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("members", "edges", "grants")]
     j = j.select("role_name", "role_id", "force_destroy", *counts)

@@ -131,7 +131,13 @@ def database_grant_sides(cat: Catalog, upgrade: bool):
 def apply_grant_changes(spark: SparkSession, root: str) -> DataFrame:
     """The next recorded database grant state after the reconcile changes, as one snapshot."""
     (current, declared, invalid, desired_keys), _ = database_grant_sides(Catalog(spark, root), upgrade=False)
-    return reconcile.next_grant_state(current, declared, invalid, desired_keys, reconcile.DATABASE_GRANT_KEY)
+    nxt = reconcile.next_grant_state(current, declared, invalid, desired_keys, reconcile.DATABASE_GRANT_KEY)
+    return read_table(spark, write_table(nxt, version_folder(spark, "apply_grant_changes", root), "next_state"))
+
+
+def shared_grant_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Grant keys that several addresses manage, and the privileges on which their declarations differ."""
+    return reconcile.shared_grant_keys(Catalog(spark, root).grant_sets)
 
 
 def reconcile_database_grants(spark: SparkSession, root: str) -> DataFrame:

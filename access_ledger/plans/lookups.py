@@ -9,13 +9,6 @@ from access_ledger.operators import render, resolve, validate
 from access_ledger.plans.outputs import read_table, version_folder, write_table
 from access_ledger.sources.tables import Catalog
 
-# Session settings read by the rendering jobs.  None has a default: a rendered trust
-# policy must never name an account nobody configured.
-ORGANIZATION_CONF = "spark.accessledger.organizationId"
-TRUSTED_ACCOUNT_CONF = "spark.accessledger.trustedAccount"
-SIGNER_PREFIX_CONF = "spark.accessledger.signerRolePrefix"
-URI_TEMPLATE_CONF = "spark.accessledger.catalogUriTemplate"
-
 
 def lookup_warehouses(spark: SparkSession, root: str) -> DataFrame:
     """Warehouse lookups by id or by first-listed name."""
@@ -56,34 +49,22 @@ def resolve_import_requests(spark: SparkSession, root: str) -> DataFrame:
     return result
 
 
-def _organization_id(spark: SparkSession, cat: Catalog) -> str | None:
-    configured = spark.conf.get(ORGANIZATION_CONF, None)
-    if configured:
-        return configured
-    ids = cat.warehouse_listing.select("organization_id").filter(F.col("organization_id").isNotNull()).distinct().limit(2).collect()
-    return ids[0][0] if len(ids) == 1 else None
+def render_parameters(settings: DataFrame, *names: str) -> list[str]:
+    """The values of the settings with exactly these names; a missing one is an error."""
+    found = {r["setting"]: r["value"] for r in settings.filter(F.col("setting").isin(*names) & F.col("value").isNotNull()).distinct().collect()}
+    if missing := [n for n in names if n not in found]:
+        raise ValueError(f"render_settings lacks {', '.join(missing)}")
+    return [found[n] for n in names]
 
 
 def render_access_policies(spark: SparkSession, root: str) -> DataFrame:
-    """Read-write, read-only and trust policies per requested bucket.
-
-    The organization id comes from ``spark.accessledger.organizationId`` or, when unset,
-    from the warehouse listing (it must name exactly one organization).  The trust
-    policy needs ``spark.accessledger.trustedAccount`` and
-    ``spark.accessledger.signerRolePrefix``; without them it is null.
-    """
+    """Read-write, read-only and trust policies per requested bucket, with the parameters in ``render_settings``."""
     cat = Catalog(spark, root)
-    return render.render_access_policies(
-        cat.catalog_requests, _organization_id(spark, cat),
-        spark.conf.get(TRUSTED_ACCOUNT_CONF, None), spark.conf.get(SIGNER_PREFIX_CONF, None),
-    )
+    parameters = render_parameters(cat.render_settings, "organization_id", "trusted_account", "signer_role_prefix")
+    return render.render_access_policies(cat.catalog_requests, *parameters)
 
 
 def render_compute_configs(spark: SparkSession, root: str) -> DataFrame:
-    """Cluster configuration per compute-config request.
-
-    The catalog endpoint comes from ``spark.accessledger.catalogUriTemplate`` (with a
-    ``{region}`` placeholder); without it the status is still resolved and ``config`` is null.
-    """
+    """Cluster configuration per compute-config request; ``render_settings`` has the catalog's address."""
     cat = Catalog(spark, root)
-    return render.render_compute_configs(cat.catalog_requests, cat.warehouse_listing, spark.conf.get(URI_TEMPLATE_CONF, None))
+    return render.render_compute_configs(cat.catalog_requests, cat.warehouse_listing, *render_parameters(cat.render_settings, "uri_template"))

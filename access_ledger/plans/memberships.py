@@ -10,15 +10,8 @@ from access_ledger.operators import batches, exports, reconcile, refresh, reshap
 from access_ledger.plans.outputs import read_table, version_folder, write_table
 from access_ledger.sources.tables import Catalog
 
-
-# Session setting: the most member changes one written payload may carry.  Unset, each
-# role and phase gets one payload, however large.
-MEMBER_BATCH_CONF = "spark.accessledger.memberBatchSize"
-
-
-def member_batch_size(spark: SparkSession) -> int | None:
-    value = spark.conf.get(MEMBER_BATCH_CONF, None)
-    return int(value) if value else None
+# The most entries a service request may carry in the bounded payloads.
+MAX_MEMBERS = 10
 
 
 def member_directory(spark: SparkSession, root: str) -> DataFrame:
@@ -82,6 +75,20 @@ def member_batches(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def member_batches_bounded(spark: SparkSession, root: str) -> DataFrame:
+    """The membership diff as request payloads of bounded size, removals written apart from additions."""
+    cat = Catalog(spark, root)
+    payloads = batches.member_batches_bounded(reconcile.diff_members(cat.membership_sets, cat.org_members), MAX_MEMBERS)
+    path = write_table(payloads, version_folder(spark, "member_batches_bounded", root), "payloads", partition_by=["phase"])
+    return read_table(spark, path).select("role_name", "phase", "batch", "count", "payload")
+
+
+def role_addresses(membership_sets: DataFrame) -> DataFrame:
+    """The address that each role is managed by, the declared one where snapshots differ."""
+    declared = F.struct(F.col("snapshot") == "desired", "address")
+    return membership_sets.filter(F.col("snapshot").isin("state", "desired")).groupBy("role_name").agg(F.max(declared)["address"].alias("address"))
+
+
 def apply_membership_changes(spark: SparkSession, root: str) -> DataFrame:
     """The next recorded memberships after the membership diff, as one complete snapshot.
 
@@ -96,8 +103,8 @@ def apply_membership_changes(spark: SparkSession, root: str) -> DataFrame:
     )
     folder = version_folder(spark, "apply_membership_changes", root)
     write_table(reconcile.unresolved_member_emails(cat.membership_sets.filter(F.col("snapshot") == "state"), cat.org_members), folder, "violations")
-    nxt = read_table(spark, write_table(nxt, folder, "next_state"))
-    return nxt
+    addressed = nxt.join(role_addresses(cat.membership_sets), "role_name", "left")
+    return read_table(spark, write_table(addressed, folder, "next_state")).select(*nxt.columns)
 
 
 def teardown_deleted_memberships(spark: SparkSession, root: str) -> DataFrame:
@@ -139,14 +146,11 @@ def reconcile_role_memberships(spark: SparkSession, root: str) -> DataFrame:
         F.lit("admin_member_overlap").alias("code"), F.col("email").alias("value"),
     )
     write_table(unknown.unionByName(others).unionByName(overlap).distinct(), folder, "violations")
-    write_table(batches.member_batches(changes, member_batch_size(spark)), folder, "payloads", partition_by=["phase"], fmt="json")
+    write_table(batches.member_batches(changes), folder, "payloads", partition_by=["phase"], fmt="json")
     current = resolved.filter((F.col("__side") == SIDE_STATE) & F.col("member_id").isNotNull()).select(
         "role_name", "member_id", "with_admin", "email"
     )
     nxt = reconcile.apply_member_changes(current, changes)
-    addresses = cat.membership_sets.filter(F.col("snapshot").isin("state", "desired")).groupBy("role_name").agg(
-        F.max_by("address", F.col("snapshot") == "desired").alias("address")
-    )
     untouched = presence.filter(F.col("presence") == SIDE_STATE).select("role_name")
-    write_table(nxt.join(addresses, "role_name", "left").join(untouched, "role_name", "left_anti"), folder, "next_state")
+    write_table(nxt.join(role_addresses(cat.membership_sets), "role_name", "left").join(untouched, "role_name", "left_anti"), folder, "next_state")
     return changes

@@ -20,12 +20,15 @@ from access_ledger.session import job_folder
 
 # Version of the output layout (tables, columns, stream checkpoints).  A change of layout
 # gets a new folder, so a stream never resumes from a checkpoint it cannot read.
-LAYOUT_VERSION = 3
+LAYOUT_VERSION = 4
 
 
-def run_folder(spark: SparkSession, job: str, root: str) -> str:
-    """The stable folder of ``job`` over the inputs under ``root`` (stream checkpoints and logs)."""
-    run_id = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
+def run_folder(spark: SparkSession, job: str, root: str, version: str = "") -> str:
+    """The stable folder of ``job`` over the inputs under ``root`` (stream checkpoints and logs).
+
+    ``version`` tells apart the contents that a table under ``root`` had at different times.
+    """
+    run_id = hashlib.sha1(f"{root.rstrip('/')} {version}".encode()).hexdigest()[:12]
     return job_folder(spark, job, f"v{LAYOUT_VERSION}-{run_id}")
 
 

@@ -67,6 +67,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("request_id", L), ("action", S), ("kind", S), ("id", S), ("name", S),
         ("warehouse_id", S), ("import_id", S), ("requested_at", TS),
     ),
+    "render_settings": _fields(("setting", S), ("value", S)),
     "listing_pages": _fields(
         ("page_id", L), ("endpoint", S), ("request_path", S), ("status", I),
         ("fetched_at", TS), ("body", S),

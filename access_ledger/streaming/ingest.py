@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from access_ledger.plans.outputs import run_folder
 from access_ledger.sources import listing_pages as pages
-from access_ledger.streaming.runner import log_batches, read_stream
+from access_ledger.streaming.runner import log_batches, read_stream, table_version
 
 
 def _write_batch(folder: str):
@@ -46,7 +46,7 @@ def _write_batch(folder: str):
 
 def stream_listing_ingest(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """One outcome row per distinct page once everything available has arrived."""
-    folder = run_folder(spark, "stream_listing_ingest", root)
+    folder = run_folder(spark, "stream_listing_ingest", root, table_version(spark, root, "listing_pages"))
     stream = read_stream(spark, root, "listing_pages", max_files_per_trigger)
     log = log_batches(stream, folder, "append", handle=_write_batch(folder))
     rows = spark.read.parquet(log)

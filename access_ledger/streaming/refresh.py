@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from access_ledger.operators.reshape import document_member_sets
 from access_ledger.plans.outputs import run_folder
-from access_ledger.streaming.runner import log_batches, read_stream
+from access_ledger.streaming.runner import log_batches, read_stream, table_version
 
 GRANT_KEY = ("scope", "warehouse_id", "database_id", "role_id")
 
@@ -31,7 +31,7 @@ def membership_stream(role_docs_stream: DataFrame) -> DataFrame:
 
 def stream_membership_refresh(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Each role's current admin and plain member sets, maintained from streamed role documents."""
-    folder = run_folder(spark, "stream_membership_refresh", root)
+    folder = run_folder(spark, "stream_membership_refresh", root, table_version(spark, root, "role_docs"))
     log = log_batches(membership_stream(read_stream(spark, root, "role_docs", max_files_per_trigger)), folder, "update")
     rows = spark.read.parquet(log)
     latest = rows.groupBy("role_id").agg(F.max_by("doc", "batch_id").alias("doc")).select("role_id", "doc.*")
@@ -39,16 +39,17 @@ def stream_membership_refresh(spark: SparkSession, root: str, max_files_per_trig
 
 
 def grant_stream(grant_listing_stream: DataFrame) -> DataFrame:
-    """Distinct ``(key, fetched_at, privilege, with_grant)`` rows seen so far, with the greatest role name.
+    """The latest fetch in which each key had each ``(privilege, with_grant)``, with its greatest role name.
 
-    A streaming aggregation kept in the state store, all in generated JVM code.  Rows of
-    one fetch may arrive in several micro-batches; they meet in the same state row.
+    A streaming aggregation kept in the state store: one row per label of a key, however
+    often the key is fetched again.
     """
     rows = grant_listing_stream.select(
         "scope", "warehouse_id", "database_id", F.col("role.id").alias("role_id"), F.col("role.name").alias("role_name"),
         "privilege", F.col("withGrant").alias("with_grant"), "fetched_at",
     )
-    return rows.groupBy(*GRANT_KEY, "fetched_at", "privilege", "with_grant").agg(F.max("role_name").alias("role_name"))
+    last = F.max(F.struct("fetched_at", "role_name"))
+    return rows.groupBy(*GRANT_KEY, "privilege", "with_grant").agg(last.alias("last")).select(*GRANT_KEY, "privilege", "with_grant", "last.*")
 
 
 def stream_grant_refresh(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -57,7 +58,7 @@ def stream_grant_refresh(spark: SparkSession, root: str, max_files_per_trigger:
     The result keeps, per key, only the rows of its newest fetch, so a late, older fetch
     never changes it, and ``max`` of the role name is the same whatever the batching.
     """
-    folder = run_folder(spark, "stream_grant_refresh", root)
+    folder = run_folder(spark, "stream_grant_refresh", root, table_version(spark, root, "grant_listing"))
     log = log_batches(grant_stream(read_stream(spark, root, "grant_listing", max_files_per_trigger)), folder, "update")
     rows = spark.read.parquet(log)
     w = Window.partitionBy(*GRANT_KEY)

@@ -32,12 +32,23 @@ def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(root)
 
 
+def table_version(spark: SparkSession, root: str, name: str) -> str:
+    """What changes when a one-file export is replaced under the same name; empty for a folder, whose new files are streamed."""
+    status = _status(spark, table_path(root, name))
+    return "" if status is None or status.isDirectory() else f"{status.getLen()}-{status.getModificationTime()}"
+
+
 def _is_directory(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a folder, asked of the file system that holds it (local or object store)."""
+    status = _status(spark, path)
+    return status is not None and bool(status.isDirectory())
+
+
+def _status(spark: SparkSession, path: str):
+    """The file's or folder's status in the file system that holds it (local or object store), or None."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory())
+    return fs.getFileStatus(hadoop_path) if fs.exists(hadoop_path) else None
 
 
 def log_batches(stream: DataFrame, folder: str, output_mode: str = "update",

@@ -1,5 +1,6 @@
 """Whole-catalog jobs checked against their parts, brute force and laws, on the smallest tables."""
 
+import glob
 import json
 import os
 from collections import Counter, deque
@@ -102,21 +103,14 @@ def test_effective_access_matches_brute_force(spark, root):
 
 
 def test_rendering_over_real_requests(spark, root):
-    # The account, role prefix and endpoint are made up for the test.
-    spark.conf.set("spark.accessledger.trustedAccount", "111122223333")
-    spark.conf.set("spark.accessledger.signerRolePrefix", "signer-")
-    spark.conf.set("spark.accessledger.catalogUriTemplate", "https://{region}.catalog.test/ws")
-    try:
-        policies = JOBS["render_access_policies"](spark, root).collect()
-        configs = JOBS["render_compute_configs"](spark, root).collect()
-    finally:
-        for key in ("trustedAccount", "signerRolePrefix", "catalogUriTemplate"):
-            spark.conf.unset(f"spark.accessledger.{key}")
+    policies = JOBS["render_access_policies"](spark, root).collect()
+    configs = JOBS["render_compute_configs"](spark, root).collect()
+    account = Catalog(spark, root).render_settings.filter("setting = 'trusted_account'").first()["value"]
     buckets = Catalog(spark, root).catalog_requests.filter("action = 'render' AND kind = 'access_policy' AND name IS NOT NULL")
     assert len(policies) == buckets.select("name").distinct().count()
     for p in policies:
         assert json.loads(p["read_write_policy"])["Statement"][0]["Resource"] == f"arn:aws:s3:::{p['id']}"
-        assert json.loads(p["trust_policy"])["Statement"][0]["Principal"]["AWS"] == "arn:aws:iam::111122223333:root"
+        assert json.loads(p["trust_policy"])["Statement"][0]["Principal"]["AWS"] == f"arn:aws:iam::{account}:root"
     for c in configs:
         assert (c["config"] is None) == (c["status"] != "ok")
         if c["config"]:
@@ -125,27 +119,25 @@ def test_rendering_over_real_requests(spark, root):
     assert rows_of(JOBS["render_access_policies"](spark, root).select("id")) == rows_of(buckets.select(F.col("name").alias("id")).distinct())
 
 
-def test_member_payloads_can_be_bounded(spark, root):
-    import glob
-    import math
-
-    spark.conf.set("spark.accessledger.memberBatchSize", "3")
-    try:
-        changes = JOBS["reconcile_role_memberships"](spark, root)
-    finally:
-        spark.conf.unset("spark.accessledger.memberBatchSize")
-    folder = sorted(glob.glob(os.path.join(spark.conf.get("spark.accessledger.outputDir"), "jobs", "reconcile_role_memberships", "*", "versions", "*")))[-1]
-    payloads = spark.read.json(os.path.join(folder, "payloads")).collect()
-    expected = Counter()
-    for r in changes.filter("phase = 1").select("role_name", "member_id").distinct().collect():
-        expected[(r["role_name"], 1)] += 1
-    for r in changes.filter("phase = 2").select("role_name", "member_id", "with_admin").distinct().collect():
-        expected[(r["role_name"], 2)] += 1
-    got = Counter()
-    parts = Counter()
-    for p in payloads:
-        got[(p["role_name"], p["phase"])] += p["count"]
-        parts[(p["role_name"], p["phase"])] += 1
-        assert len(json.loads(p["payload"])) == p["count"]
-    assert got == expected
-    assert all(parts[k] <= math.ceil(n / 3) for k, n in expected.items())
+def test_bounded_payloads_hold_every_entry_once(spark, root):
+    bounded = JOBS["member_batches_bounded"](spark, root).collect()
+    whole = {(r["role_name"], r["phase"]): json.loads(r["payload"]) for r in JOBS["member_batches"](spark, root).collect()}
+    parts = {}
+    for r in bounded:
+        parts.setdefault((r["role_name"], r["phase"]), {})[r["batch"]] = entries = json.loads(r["payload"])
+        assert 0 < len(entries) == r["count"] <= 10
+    assert parts.keys() == whole.keys()
+    for key, batches in parts.items():
+        entries = [json.dumps(x) for _, b in sorted(batches.items()) for x in b]
+        assert sorted(entries) == sorted(json.dumps(x) for x in whole[key])
+        assert sorted(batches) == list(range(1, len(batches) + 1))
+        assert len(batches) <= (1 if len(entries) <= 10 else 2 * -(-len(entries) // 10))
+
+
+def test_grant_state_is_written_and_addressed(spark, root):
+    folder = os.path.join(spark.conf.get("spark.accessledger.outputDir"), "jobs")
+    for job in ("apply_grant_changes", "apply_membership_changes"):
+        returned = JOBS[job](spark, root)
+        written = spark.read.parquet(sorted(glob.glob(f"{folder}/{job}/*/versions/*/next_state"))[-1])
+        assert rows_of(written.select(*returned.columns)) == rows_of(returned)
+        assert written.filter("address IS NULL").count() == 0

@@ -73,7 +73,6 @@ def test_access_policies_escape_values(spark):
     assert trust["Version"] == "2008-10-17"
     assert cond["StringEquals"]["sts:ExternalId"] == "org-1"
     assert cond["ArnLike"]["aws:PrincipalArn"] == "arn:aws:iam::123456789012:role/signer-*"
-    assert render.render_access_policies(requests, "org-1", None, None).collect()[0]["trust_policy"] is None
 
 
 def test_compute_configs(spark):

@@ -74,7 +74,7 @@ def test_bounded_member_batches_cover_every_change_once(spark):
         [("big", f"m{i:04d}", i % 3 == 0, None, "add", 2) for i in range(250)],
         "role_name string, member_id string, with_admin boolean, email string, action string, phase int",
     )
-    out = batches.member_batches(changes, batch_size=40).collect()
+    out = batches.member_batches_bounded(changes, 40).collect()
     assert sum(r["count"] for r in out) == 250
     assert len(out) == 7
 
