@@ -2,8 +2,8 @@
 
 The corpus is its own reference.  Short anchors chosen by content index it in blocks: equal
 passages have equal anchors, so only passages whose anchor occurs twice are looked at.  Each
-document is then parsed greedily into factors, the longest stretches copied from one place
-of the reference, the first where they occur.  Factors of at least ``window`` words become
+document is then parsed greedily into factors, the longest stretches copied from one
+document of the reference, the one with the smallest id that has them.  Factors of at least ``window`` words become
 duplicate spans.  Stretches that run across the border of two factors are looked up as well.
 """
 
@@ -23,7 +23,7 @@ from access_ledger.llm.words import Words, over_texts, runs, signed, slices, spl
 ANCHOR = 8
 #: Bits that mark anchors that occur twice, and pieces they are sent in.  False marks cost time, not truth.
 MARKS, _PIECES = 1 << 27, 256
-_PLACE = 0xFFFFFF
+_NO_ID = -(2**63)
 _RESULT = "doc_id long, n_words long, n_removed long, kept_sha256 string, factors array<struct<start:long,words:long,reference:long>>"
 
 
@@ -89,15 +89,15 @@ def _anchors(window: int):
 
 
 def _candidates(shared, window: int):
-    """The windows whose anchor occurs twice: their hash, row and place."""
+    """The windows whose anchor occurs twice: their hash, place, row and document."""
 
     def each(batch: pa.RecordBatch) -> pa.RecordBatch:
         words = split_words(batch.column("text"))
         anchors, first, _ = _windows(words, window)
         at = np.flatnonzero(_marked(shared.value, anchors))
         row = np.searchsorted(first, at, "right") - 1
-        columns = [signed(runs(words, window)[0][at]), batch.column("row_id").to_numpy()[row], (at - first[row]).astype(np.int32)]
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["window", "row_id", "place"])
+        places = pa.array(signed(runs(words, window)[0][at])), pa.array((at - first[row]).astype(np.int32))
+        return pa.RecordBatch.from_arrays([*places, *(batch.column(c).take(pa.array(row)) for c in ("row_id", "doc_id"))], ["window", "place", "row_id", "doc_id"])
 
     return each
 
@@ -114,13 +114,13 @@ def _texts(shared, window: int, repeated: bool):
 
 
 def factors(places: np.ndarray, references: np.ndarray, window: int) -> list[dict]:
-    """Greedy factors: each goes on while the next window is copied from the next place of the reference."""
+    """Greedy factors: each goes on while the next window is found in the same document of the reference."""
     if not len(places):
         return []
-    breaks = np.flatnonzero((np.diff(places) != 1) | (np.diff(references) != 1)) + 1
+    breaks = np.flatnonzero((np.diff(places) != 1) | (np.diff(references) != 0)) + 1
     starts, ends = np.concatenate([[0], breaks]), np.concatenate([breaks, [len(places)]])
     return [
-        {"start": int(places[a]), "words": int(b - a) + window - 1, "reference": int(references[a])} for a, b in zip(starts, ends, strict=True)
+        {"start": int(places[a]), "words": int(b - a) + window - 1, "reference": None if references[a] == _NO_ID else int(references[a])} for a, b in zip(starts, ends, strict=True)
     ]
 
 
@@ -175,17 +175,17 @@ def without_repeats(docs: DataFrame, window: int) -> DataFrame:
     A word is removed if any ``window`` consecutive words around it occur, in the same order,
     at another place of the corpus, the same text included.  Returns ``doc_id``, ``n_words``,
     ``n_removed``, ``kept_sha256`` (of the words left, joined by spaces) and ``factors``: the
-    first word, the number of words and the reference place of each copied stretch.  Null
+    first word, the number of words and the reference document of each copied stretch.  Null
     texts have no words; repeated rows are copies of each other.
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_id"))
     anchors = docs.mapInArrow(over_texts(_anchors(window)), "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
     shared = spark.sparkContext.broadcast(mark(anchors.filter("n > 1").select("anchor")))
-    windows = docs.mapInArrow(over_texts(_candidates(shared, window)), "window long, row_id long, place int")
-    place = F.col("row_id").bitwiseAND(F.lit(~_PLACE)).bitwiseOR(F.col("place").bitwiseAND(F.lit(_PLACE)).cast("long"))
-    repeated = windows.groupBy("window").agg(F.count("*").alias("n"), F.min(place).alias("reference")).filter("n > 1")
-    copied = windows.join(repeated, "window").select("row_id", "place", "reference")
+    windows = docs.mapInArrow(over_texts(_candidates(shared, window)), "window long, place int, row_id long, doc_id long")
+    reference = F.coalesce(F.min("doc_id"), F.lit(_NO_ID)).alias("reference")
+    repeated = windows.groupBy("window").agg(F.count("*").alias("n"), reference).filter("n > 1")
+    copied = windows.drop("doc_id").join(repeated, "window").select("row_id", "place", "reference")
     texts = docs.mapInArrow(over_texts(_texts(shared, window, True)), docs.schema)
     texts = texts.select("row_id", F.lit(-1).alias("place"), F.lit(0).cast("long").alias("reference"), "doc_id", "text")
     rows = texts.unionByName(copied, allowMissingColumns=True)
