@@ -59,10 +59,11 @@ def mark(hashes: DataFrame) -> np.ndarray:
     """A fixed number of bits, set where one of ``hashes`` (one long column) points."""
 
     def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marks = np.zeros(MARKS, bool)
+        marks = np.zeros(MARKS // 8, np.uint8)
         for batch in batches:
-            marks[batch.column(0).to_numpy().view(np.uint64) % np.uint64(MARKS)] = True
-        pieces = np.packbits(marks, bitorder="little").reshape(_PIECES, -1)
+            at = batch.column(0).to_numpy().view(np.uint64) % np.uint64(MARKS)
+            np.bitwise_or.at(marks, at >> np.uint64(3), (np.uint64(1) << (at & np.uint64(7))).astype(np.uint8))
+        pieces = marks.reshape(_PIECES, -1)
         used = np.flatnonzero(pieces.any(1))
         yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array([pieces[i].tobytes() for i in used], pa.binary())], ["piece", "bits"])
 
