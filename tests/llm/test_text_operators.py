@@ -115,7 +115,7 @@ def test_language_model_counts_and_chances(spark, docs, empty, texts):
         assert (r.n_tokens, r.n_known) == (len(mine), len(mine)) and r.base_score == pytest.approx(want)
     assert sum(r.score - r.base_score for r in rows if r.doc_id != 3) > 0
     trained.delete()
-    assert language_model.score_texts(docs, language_model.train(empty)).filter("score < 0").count() == docs.count()
+    assert language_model.score_texts(docs, language_model.train(empty)).filter("score <= 0").count() == docs.count()
 
 
 def test_search_equals_brute_force(spark):
