@@ -9,7 +9,7 @@ Embeddings and softmax are trained together in numpy on labelled rows.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,7 +25,7 @@ PASSAGE = 8
 #: Embedding rows for hashed n-grams, their width, and the n-gram lengths in bytes.
 ROWS, WIDTH, GRAMS = 1 << 18, 8, (3, 4, 5)
 #: Labelled rows used for training, at most; the choice is random but the same in every run.
-TRAIN_ROWS = 8_000
+TRAIN_ROWS = 6_000
 #: Steps of gradient descent, how far each moves the vectors, and the greatest slope it follows.
 STEPS, RATE, CLIP = 60, 3_000.0, 2e-4
 THRESHOLD = 0.7
@@ -33,17 +33,28 @@ THRESHOLD = 0.7
 
 @dataclass
 class Vocabulary:
-    """Distinct words of some texts: their n-gram rows, and each running word's number among them."""
+    """Distinct words of some texts and each running word's number among them.
 
-    grams: np.ndarray
-    first: np.ndarray
+    ``grams`` has, for each length of n-gram, the embedding rows of all words in turn, and
+    where each word's begin; the words themselves come first.
+    """
+
+    grams: list[tuple[np.ndarray, np.ndarray]]
+    counts: np.ndarray
     index: np.ndarray
 
     def average(self, values: np.ndarray) -> np.ndarray:
         """The mean of ``values`` over the n-grams of each distinct word."""
-        if not len(self.grams):
-            return np.zeros(0)
-        return np.add.reduceat(values[self.grams], self.first[:-1]) / np.diff(self.first)
+        total = np.zeros(len(self.counts))
+        for rows, first in self.grams:
+            sums = np.concatenate([[0.0], np.cumsum(values[rows])])
+            total += sums[first[1:]] - sums[first[:-1]]
+        return total / self.counts
+
+    def spread(self, by_word: np.ndarray) -> np.ndarray:
+        """What each embedding row gets if every word deals its value out evenly to its n-grams."""
+        each = by_word / self.counts
+        return sum(np.bincount(rows, np.repeat(each, np.diff(first)), ROWS) for rows, first in self.grams)
 
 
 def subwords(words: Words) -> Vocabulary:
@@ -55,23 +66,20 @@ def subwords(words: Words) -> Vocabulary:
     text[first[1:] - 1] = ord(">")
     inner = np.ones(len(text), bool)
     inner[first[:-1]] = inner[first[1:] - 1] = False
-    place = np.arange(len(text)) - np.repeat(first[:-1], lengths) - 1 + np.repeat(words.starts[at], lengths)
-    text[inner] = words.data[place[inner]]
-    text = np.where((text >= 65) & (text <= 90), text + 32, text).astype(np.uint64)
-    owner = np.repeat(np.arange(len(at)), lengths)
-    found, owners = [words.hashes[at] >> np.uint64(1)], [np.arange(len(at))]
+    shift = np.repeat(words.starts[at] - first[:-1] - 1, lengths)[inner]
+    text[inner] = words.data[np.flatnonzero(inner) + shift]
+    text[(text >= 65) & (text <= 90)] += 32
+    rows_of = lambda hashes: (hashes % np.uint64(ROWS)).astype(np.int32)
+    grams = [(rows_of(words.hashes[at] >> np.uint64(1)), np.arange(len(at) + 1))]
     for n in GRAMS:
-        if len(text) >= n:
-            total = np.full(len(text) - n + 1, n, np.uint64)
-            for k in range(n):
-                total = total * np.uint64(257) + text[k : len(text) - n + 1 + k]
-            whole = owner[: len(total)] == owner[n - 1 :]
-            found.append(mix(total[whole]))
-            owners.append(owner[: len(total)][whole])
-    owner = np.concatenate(owners)
-    order = np.argsort(owner, kind="stable")
-    grams = (np.concatenate(found)[order] % np.uint64(ROWS)).astype(np.int64)
-    return Vocabulary(grams, np.searchsorted(owner[order], np.arange(len(at) + 1)), index)
+        total = np.full(max(len(text) - n + 1, 0), n, np.uint64)
+        for k in range(n if len(total) else 0):
+            total *= np.uint64(257)
+            total += text[k : len(total) + k]
+        begins = np.concatenate([[0], np.cumsum(np.maximum(lengths - n + 1, 0))])
+        inside = np.arange(begins[-1]) + np.repeat(first[:-1] - begins[:-1], np.diff(begins))
+        grams.append((rows_of(mix(total[inside])), begins))
+    return Vocabulary(grams, sum(np.diff(begins) for _, begins in grams), index)
 
 
 def passages(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -119,7 +127,7 @@ def train(texts: pa.Array, toxic: np.ndarray) -> Model:
     words = split_words(texts, lower=True)
     vocabulary = subwords(words)
     starts, first = passages(words)
-    lengths, text_of = np.diff(vocabulary.first), np.repeat(np.arange(len(first) - 1), np.diff(first))
+    text_of = np.repeat(np.arange(len(first) - 1), np.diff(first))
     random = np.random.default_rng(0)
     vectors, classes = random.normal(0, 0.01, (ROWS, WIDTH)), random.normal(0, (2 * WIDTH) ** -0.5, (WIDTH, 2))
     moved_vectors, moved_classes = np.zeros_like(vectors), np.zeros_like(classes)
@@ -134,9 +142,8 @@ def train(texts: pa.Array, toxic: np.ndarray) -> Model:
         counts = np.minimum(starts[chosen] + PASSAGE, words.first[1:]) - starts[chosen]
         inside = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
         reached = vocabulary.index[inside + np.repeat(starts[chosen], counts)]
-        by_word = np.bincount(reached, np.repeat(error / PASSAGE, counts), len(lengths)) / lengths
-        by_gram = np.bincount(vocabulary.grams, np.repeat(by_word, lengths), ROWS) / len(toxic)
-        by_gram = np.clip(by_gram, -CLIP, CLIP)  # passages of one repeated word would move its n-grams too far
+        by_word = np.bincount(reached, np.repeat(error / PASSAGE, counts), len(vocabulary.counts))
+        by_gram = np.clip(vocabulary.spread(by_word / len(toxic)), -CLIP, CLIP)  # passages of one repeated word would move its n-grams too far
         slope = by_gram @ vectors
         moved_vectors = 0.9 * moved_vectors + np.outer(by_gram, difference)
         moved_classes = 0.9 * moved_classes + np.stack([-slope, slope], 1)
@@ -154,10 +161,17 @@ def train_on_labels(docs: DataFrame, labels: DataFrame) -> Model:
     """
     known = labels.filter("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAIN_ROWS)
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", F.col("toxic").cast("double"))
-    table = rows.toArrow()
-    texts = pa.array(table["text"].combine_chunks() if table.num_rows else [], pa.string())
-    return train(texts, table["toxic"].to_numpy())
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", F.col("toxic").cast("double"))
+    # The sample is small enough for one task, and an executor has more memory to spare than Spark's driver.
+    fitted = rows.repartition(1).sortWithinPartitions("doc_id", "text").mapInArrow(_fit, "weights binary, bias double").first()
+    return Model(np.frombuffer(fitted.weights), fitted.bias) if fitted else train(pa.array([], pa.string()), np.zeros(0))
+
+
+def _fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if held := [batch for batch in batches if batch.num_rows]:
+        table = pa.Table.from_batches(held)
+        model = train(table["text"].combine_chunks(), table["toxic"].to_numpy())
+        yield pa.RecordBatch.from_pydict({"weights": [model.weights.tobytes()], "bias": [model.bias]})
 
 
 def score_texts(docs: DataFrame, model: Model) -> DataFrame:
