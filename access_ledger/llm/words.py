@@ -19,7 +19,7 @@ import pyarrow as pa
 _SPAN = 1 << 17
 _BASE = 0x9E3779B97F4A7C15
 #: Bytes of text handled together by one call of an operator's function.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 
 
 @cache
