@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from access_ledger.llm.words import Words, mix, over_texts, split_words
+from access_ledger.llm.words import Words, mix, over_texts, release_memory, split_words
 
 #: Words in a passage; passages overlap by half.
 PASSAGE = 8
@@ -171,6 +171,8 @@ def _fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if held := [batch for batch in batches if batch.num_rows]:
         table = pa.Table.from_batches(held)
         model = train(table["text"].combine_chunks(), table["toxic"].to_numpy())
+        del held, table
+        release_memory()
         yield pa.RecordBatch.from_pydict({"weights": [model.weights.tobytes()], "bias": [model.bias]})
 
 

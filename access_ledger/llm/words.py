@@ -8,6 +8,7 @@ hashes; two different words share one with a chance of about 2**-64.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -168,6 +169,13 @@ def slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.Record
             at = to
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system; Python workers live on after a task, side by side with others."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # only some C libraries have it
+        trim(0)
+
+
 def over_texts(make: Callable[[pa.RecordBatch], pa.RecordBatch | None], column: str = "text"):
     """A ``mapInArrow`` function that calls ``make`` on pieces of bounded size."""
 
@@ -176,6 +184,7 @@ def over_texts(make: Callable[[pa.RecordBatch], pa.RecordBatch | None], column:
             made = make(piece)
             if made is not None and made.num_rows:
                 yield made
+        release_memory()
 
     return each
 
