@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from access_ledger.llm.order import random_key, range_of, totals_before
-from access_ledger.llm.words import slices, split_words
+from access_ledger.llm.words import release_memory, releasing, slices, split_words
 
 #: Sources up to this number are sent to every task as one small table; more are joined by a shuffle.
 BROADCAST_SOURCES = 10_000
@@ -31,7 +31,9 @@ def word_count(texts: pa.Array) -> pa.Array:
     """Words of each text: runs of anything but ASCII white space.  Null texts have none."""
     batch = pa.RecordBatch.from_arrays([texts], ["text"])
     parts = [split_words(x.column(0), hashed=False).counts() for x in slices([batch], "text")]
-    return pa.array([n for part in parts for n in part.tolist()], pa.int64())
+    counts = np.concatenate([np.zeros(0, np.int64), *parts])
+    release_memory()
+    return pa.array(counts, pa.int64())
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, epochs: float) -> DataFrame:
@@ -111,7 +113,7 @@ def mix_documents(docs: DataFrame, weights: Sequence[float], share: float, epoch
     row = docs.select("source", word_count("text").alias("size"), random_key("doc_id", "text").alias("key"), F.struct("*").alias("row"))
     planned = _with_plan(row, plan).filter("copies > 0 OR extra > 0").filter("size > 0")
     flat = planned.select("row.*", F.struct("copies", "extra", "size").alias("_take"))
-    return flat.mapInArrow(_copies, docs.schema)
+    return flat.mapInArrow(releasing(_copies), docs.schema)
 
 
 def _copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

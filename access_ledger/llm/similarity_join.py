@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from access_ledger.llm.components import connected
-from access_ledger.llm.words import mix, over_texts, shingle_sets, signed, split_words
+from access_ledger.llm.words import mix, over_texts, releasing, shingle_sets, signed, split_words
 
 #: Counters of the sketch that tells rare shingles from common ones, and blocks it is sent in.
 COUNTERS, _PIECES = 1 << 22, 64
@@ -55,7 +55,7 @@ def count_sketch(rows: DataFrame, hashes: Callable[[pa.RecordBatch], np.ndarray]
             yield pa.RecordBatch.from_arrays([pa.array(totals, pa.int32()), values], ["piece", "counts"])
 
     shape = "piece int, counts binary"
-    pieces = rows.mapInArrow(count, shape).repartition("piece").mapInArrow(add, shape).collect()
+    pieces = rows.mapInArrow(releasing(count), shape).repartition("piece").mapInArrow(releasing(add), shape).collect()
     out = np.zeros((_PIECES, COUNTERS // _PIECES), np.uint32)
     for piece, counts in pieces:
         out[piece] = np.frombuffer(counts, np.uint32)
@@ -225,7 +225,7 @@ def similar_documents(docs: DataFrame, size: int, percent: int) -> DataFrame:
     flags = count_sketch(sides.select("group"), lambda b: b.column("group").to_numpy().view(np.uint64)) > 0
     opened = docs.mapInArrow(_opened_sets(shared, spark.sparkContext.broadcast(flags), size), "group long, set_id long, shingles binary")
     compared = opened.join(sides, "group").repartition("a", "b").sortWithinPartitions("a", "b")
-    roots = connected(compared.mapInArrow(_compare(percent), "a long, b long"))
+    roots = connected(compared.mapInArrow(releasing(_compare(percent)), "a long, b long"))
     joined = sets.join(roots, F.col("set_id") == F.col("node"), "left").withColumn("root", F.coalesce("root", "set_id"))
     least = joined.filter("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("least"))
     component = F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("doc_id"))

@@ -28,6 +28,8 @@ ROWS, WIDTH, GRAMS = 1 << 18, 8, (3, 4, 5)
 TRAIN_ROWS = 6_000
 #: Steps of gradient descent, how far each moves the vectors, and the greatest slope it follows.
 STEPS, RATE, CLIP = 60, 3_000.0, 2e-4
+#: N-grams hashed at once, which bounds the working arrays.
+_HASHED = 1 << 17
 THRESHOLD = 0.7
 
 
@@ -47,7 +49,7 @@ class Vocabulary:
         """The mean of ``values`` over the n-grams of each distinct word."""
         total = np.zeros(len(self.counts))
         for rows, first in self.grams:
-            sums = np.concatenate([[0.0], np.cumsum(values[rows])])
+            sums = _running_sums(values[rows])
             total += sums[first[1:]] - sums[first[:-1]]
         return total / self.counts
 
@@ -57,28 +59,53 @@ class Vocabulary:
         return sum(np.bincount(rows, np.repeat(each, np.diff(first)), ROWS) for rows, first in self.grams)
 
 
+def _running_sums(values: np.ndarray) -> np.ndarray:
+    """Sums of the first 0, 1, 2 ... values."""
+    sums = np.zeros(len(values) + 1)
+    np.cumsum(values, out=sums[1:])
+    return sums
+
+
+def _distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct hash occurs, by ascending hash, and the number of every hash among them."""
+    order = np.argsort(hashes)
+    new = np.ones(len(hashes), bool)
+    new[1:] = np.diff(hashes[order]) != 0
+    index = np.empty(len(hashes), np.int32)
+    index[order] = np.cumsum(new, dtype=np.int32) - 1
+    return order[new], index
+
+
+def _rows_of(hashes: np.ndarray) -> np.ndarray:
+    return (hashes % np.uint64(ROWS)).astype(np.int32)
+
+
 def subwords(words: Words) -> Vocabulary:
     """Hashed n-grams of ``<word>``, with A-Z folded, for every distinct word."""
-    _, at, index = np.unique(words.hashes, return_index=True, return_inverse=True)
+    at, index = _distinct(words.hashes)
     lengths = words.ends[at] - words.starts[at] + 2
     first = np.concatenate([[0], np.cumsum(lengths)])
     text = np.full(first[-1], ord("<"), np.uint8)
     text[first[1:] - 1] = ord(">")
     inner = np.ones(len(text), bool)
     inner[first[:-1]] = inner[first[1:] - 1] = False
-    shift = np.repeat(words.starts[at] - first[:-1] - 1, lengths)[inner]
-    text[inner] = words.data[np.flatnonzero(inner) + shift]
+    places = np.repeat((words.starts[at] - first[:-1] - 1).astype(np.int32), lengths)
+    places += np.arange(len(text), dtype=np.int32)
+    text[inner] = words.data[places[inner]]
+    del places, inner
     text[(text >= 65) & (text <= 90)] += 32
-    rows_of = lambda hashes: (hashes % np.uint64(ROWS)).astype(np.int32)
-    grams = [(rows_of(words.hashes[at] >> np.uint64(1)), np.arange(len(at) + 1))]
+    left = np.repeat(first[1:].astype(np.int32), lengths) - np.arange(len(text), dtype=np.int32)  # bytes to the word's end
+    grams = [(_rows_of(words.hashes[at] >> np.uint64(1)), np.arange(len(at) + 1))]
     for n in GRAMS:
         total = np.full(max(len(text) - n + 1, 0), n, np.uint64)
         for k in range(n if len(total) else 0):
             total *= np.uint64(257)
             total += text[k : len(total) + k]
         begins = np.concatenate([[0], np.cumsum(np.maximum(lengths - n + 1, 0))])
-        inside = np.arange(begins[-1]) + np.repeat(first[:-1] - begins[:-1], np.diff(begins))
-        grams.append((rows_of(mix(total[inside])), begins))
+        rows = np.empty(len(total), np.int32)
+        for k in range(0, len(total), _HASHED):
+            rows[k : k + _HASHED] = _rows_of(mix(total[k : k + _HASHED]))
+        grams.append((rows[left[: len(total)] >= n], begins))
     return Vocabulary(grams, sum(np.diff(begins) for _, begins in grams), index)
 
 
@@ -102,15 +129,18 @@ class Model:
         """The chance, from 0 to 1, that each text is toxic."""
         words = split_words(texts, lower=True)
         vocabulary = subwords(words)
-        logits, first = _passage_logits(words, vocabulary, vocabulary.average(self.weights))
+        starts, first = passages(words)
+        logits = _passage_logits(starts, _passage_ends(words, starts, first), vocabulary, self.weights)
         return 1 / (1 + np.exp(-(np.maximum.reduceat(logits, first[:-1]) + self.bias)))
 
 
-def _passage_logits(words: Words, vocabulary: Vocabulary, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    starts, first = passages(words)
-    sums = np.concatenate([[0.0], np.cumsum(values[vocabulary.index])])
-    ends = np.minimum(starts + PASSAGE, np.repeat(words.first[1:], np.diff(first)))
-    return (sums[ends] - sums[starts]) / PASSAGE, first
+def _passage_ends(words: Words, starts: np.ndarray, first: np.ndarray) -> np.ndarray:
+    return np.minimum(starts + PASSAGE, np.repeat(words.first[1:], np.diff(first)))
+
+
+def _passage_logits(starts: np.ndarray, ends: np.ndarray, vocabulary: Vocabulary, weights: np.ndarray) -> np.ndarray:
+    sums = _running_sums(vocabulary.average(weights)[vocabulary.index])
+    return (sums[ends] - sums[starts]) / PASSAGE
 
 
 def train(texts: pa.Array, toxic: np.ndarray) -> Model:
@@ -127,25 +157,28 @@ def train(texts: pa.Array, toxic: np.ndarray) -> Model:
     words = split_words(texts, lower=True)
     vocabulary = subwords(words)
     starts, first = passages(words)
+    ends = _passage_ends(words, starts, first)
+    del words
     text_of = np.repeat(np.arange(len(first) - 1), np.diff(first))
     random = np.random.default_rng(0)
     vectors, classes = random.normal(0, 0.01, (ROWS, WIDTH)), random.normal(0, (2 * WIDTH) ** -0.5, (WIDTH, 2))
     moved_vectors, moved_classes = np.zeros_like(vectors), np.zeros_like(classes)
     for _ in range(STEPS):
         difference = classes[:, 1] - classes[:, 0]
-        logits, _ = _passage_logits(words, vocabulary, vocabulary.average(vectors @ difference))
+        logits = _passage_logits(starts, ends, vocabulary, vectors @ difference)
         worst = np.maximum.reduceat(logits, first[:-1])
         at_worst = np.flatnonzero(logits == worst[text_of])
         chosen = at_worst[np.unique(text_of[at_worst], return_index=True)[1]]
         error = toxic - 1 / (1 + np.exp(-(worst + bias)))
         # Each text's error goes to the words of its worst passage, and from them to their n-grams.
-        counts = np.minimum(starts[chosen] + PASSAGE, words.first[1:]) - starts[chosen]
+        counts = ends[chosen] - starts[chosen]
         inside = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
         reached = vocabulary.index[inside + np.repeat(starts[chosen], counts)]
         by_word = np.bincount(reached, np.repeat(error / PASSAGE, counts), len(vocabulary.counts))
         by_gram = np.clip(vocabulary.spread(by_word / len(toxic)), -CLIP, CLIP)  # passages of one repeated word would move its n-grams too far
         slope = by_gram @ vectors
-        moved_vectors = 0.9 * moved_vectors + np.outer(by_gram, difference)
+        moved_vectors *= 0.9
+        moved_vectors += np.outer(by_gram, difference)
         moved_classes = 0.9 * moved_classes + np.stack([-slope, slope], 1)
         vectors += RATE * moved_vectors
         classes += moved_classes
@@ -170,8 +203,10 @@ def train_on_labels(docs: DataFrame, labels: DataFrame) -> Model:
 def _fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if held := [batch for batch in batches if batch.num_rows]:
         table = pa.Table.from_batches(held)
-        model = train(table["text"].combine_chunks(), table["toxic"].to_numpy())
+        texts, toxic = table["text"].combine_chunks(), table["toxic"].to_numpy()
         del held, table
+        model = train(texts, toxic)
+        del texts
         release_memory()
         yield pa.RecordBatch.from_pydict({"weights": [model.weights.tobytes()], "bias": [model.bias]})
 

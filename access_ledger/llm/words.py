@@ -176,6 +176,16 @@ def release_memory() -> None:
         trim(0)
 
 
+def releasing(each: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
+    """A ``mapInArrow`` function that does what ``each`` does and then returns its task's freed memory."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from each(batches)
+        release_memory()
+
+    return run
+
+
 def over_texts(make: Callable[[pa.RecordBatch], pa.RecordBatch | None], column: str = "text"):
     """A ``mapInArrow`` function that calls ``make`` on pieces of bounded size."""
 
@@ -184,9 +194,8 @@ def over_texts(make: Callable[[pa.RecordBatch], pa.RecordBatch | None], column:
             made = make(piece)
             if made is not None and made.num_rows:
                 yield made
-        release_memory()
 
-    return each
+    return releasing(each)
 
 
 def signed(x: np.ndarray) -> np.ndarray:
