@@ -30,6 +30,7 @@ JOBS = {
     "plan_grant_changes": grants.plan_grant_changes,
     "apply_grant_changes": grants.apply_grant_changes,
     "shared_grant_keys": grants.shared_grant_keys,
+    "next_grant_sets": grants.next_grant_sets,
     "reconcile_database_grants": grants.reconcile_database_grants,
     "reconcile_warehouse_grants": grants.reconcile_warehouse_grants,
     "import_database_grants": grants.import_database_grants,
@@ -48,6 +49,7 @@ JOBS = {
     "apply_membership_changes": memberships.apply_membership_changes,
     "teardown_deleted_memberships": memberships.teardown_deleted_memberships,
     "refresh_memberships": memberships.refresh_memberships,
+    "next_membership_sets": memberships.next_membership_sets,
     "reconcile_role_memberships": memberships.reconcile_role_memberships,
     "flatten_role_children": roles.flatten_role_children,
     "role_hierarchy_closure": roles.role_hierarchy_closure,

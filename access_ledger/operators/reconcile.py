@@ -202,7 +202,7 @@ def teardown_deleted_memberships(membership_sets: DataFrame, org_members: DataFr
     )
 
 
-def _pick_one(df: DataFrame, keys, cols) -> DataFrame:
+def pick_one(df: DataFrame, keys, cols) -> DataFrame:
     """One row per ``keys``; conflicting rows resolve to the greatest, deterministically."""
     return df.groupBy(*keys).agg(F.max(F.struct(*cols)).alias("__r")).select(*keys, *[F.col(f"__r.{c}").alias(c) for c in cols])
 
@@ -237,7 +237,7 @@ def plan_grant_changes(grant_sets: DataFrame, membership_sets: DataFrame) -> Dat
         "role_name", "admin_members", "members",
     )
     attrs = ["warehouse_id", "database_id", "role_id", "privileges", "privileges_with_grant", "role_name", "admin_members", "members"]
-    one = _pick_one(g.unionByName(m), ["kind", "snapshot", "address"], attrs)
+    one = pick_one(g.unionByName(m), ["kind", "snapshot", "address"], attrs)
     s = one.filter(F.col("snapshot") == "state").drop("snapshot")
     d = one.filter(F.col("snapshot") == "desired").drop("snapshot")
     s = s.select("kind", "address", F.lit(True).alias("__in_s"), *[F.col(a).alias(f"s_{a}") for a in attrs])
@@ -280,7 +280,7 @@ def parsed_resources(resource_snapshots: DataFrame, snapshots=("state", "desired
     rows = resource_snapshots.filter(F.col("snapshot").isin(*snapshots)).distinct()
     parsed = parse_attributes(rows).withColumn("invalid", F.col("reason").isin("not_json", "not_object"))
     cols = ["invalid", "schema_version", "attributes", *ALL_ATTRIBUTES]
-    return _pick_one(parsed, ["kind", "snapshot", "address"], cols)
+    return pick_one(parsed, ["kind", "snapshot", "address"], cols)
 
 
 def plan_resource_changes(resource_snapshots: DataFrame) -> DataFrame:
@@ -396,7 +396,7 @@ def grant_sides(grant_sets: DataFrame, grant_listing: DataFrame, scope: str, key
     current = current_grants(grant_listing, scope=scope, keys=state_keys).select(*key, "privilege", "with_grant")
     current_rows = state_keys.join(current, key)
     declared_rows, invalid = _desired_grant_rows(gs, key, allowed)
-    desired_keys = _pick_one(gs.filter(F.col("snapshot") == "desired"), ["address"], key)
+    desired_keys = pick_one(gs.filter(F.col("snapshot") == "desired"), ["address"], key)
     return current_rows, declared_rows, invalid, desired_keys
 
 

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from access_ledger.functions.columns import join_ids
-from access_ledger.operators import batches, reconcile, refresh, resolve, validate
+from access_ledger.operators import reconcile, refresh, resolve, validate
 from access_ledger.plans import grants as grant_jobs
 from access_ledger.plans import memberships as member_jobs
+from access_ledger.plans import roles as role_jobs
 from access_ledger.plans.outputs import read_table, version_folder, write_table
 from access_ledger.sources.tables import Catalog
 
@@ -90,7 +91,11 @@ def drift_report(cat: Catalog, parsed: DataFrame | None = None) -> DataFrame:
 
 
 def detect_resource_drift(spark: SparkSession, root: str) -> DataFrame:
-    """Every recorded resource refreshed against the listings, labelled unchanged, drifted, dropped or error."""
+    """Every recorded resource refreshed against the listings, labelled unchanged, drifted, dropped or error.
+
+    A record that can't be refreshed, because its attributes don't parse or it still names
+    its role and database instead of their ids, is an error without values.
+    """
     folder = version_folder(spark, "detect_resource_drift", root)
     cat = Catalog(spark, root)
     parsed = refresh.parse_resources(cat.resource_snapshots).persist(StorageLevel.MEMORY_AND_DISK)
@@ -98,7 +103,14 @@ def detect_resource_drift(spark: SparkSession, root: str) -> DataFrame:
         path = write_table(drift_report(cat, parsed), folder, "drift", partition_by=["kind"])
     finally:
         parsed.unpersist()
-    return read_table(spark, path).select("kind", "address", "status", "refreshed")
+    report = read_table(spark, path).select("kind", "address", "status", "refreshed")
+    recorded = cat.resource_snapshots.filter("snapshot = 'state'").select("kind", "address").unionByName(
+        cat.grant_sets.filter("snapshot = 'state'").select(F.lit("grants").alias("kind"), "address")
+    ).distinct()
+    unread = recorded.join(report, ["kind", "address"], "left_anti").select(
+        "kind", "address", F.lit("error").alias("status"), F.lit(None).cast("string").alias("refreshed")
+    )
+    return report.unionByName(read_table(spark, write_table(unread, folder, "unread")))
 
 
 CHANGE_COLUMNS = ("area", "key", "item", "flag", "action", "phase")
@@ -107,32 +119,19 @@ CHANGE_COLUMNS = ("area", "key", "item", "flag", "action", "phase")
 def reconcile_whole_catalog(spark: SparkSession, root: str) -> DataFrame:
     """One scheduled run for the organization: resource plan, then grants, memberships and edges.
 
-    Writes, under one run folder: the resource plan and next resource snapshot, the
-    database and warehouse grant changes with payloads and next state, the membership
-    changes with payloads and next state, the edge changes, and every finding of the
-    audit.  Returns all changes in one shape: ``area, key, item, flag, action, phase``.
+    Writes, under one run folder: the resource plan and next resource snapshot, everything
+    that the grant, membership and edge reconciles write on their own (changes, payloads,
+    violations, next states), and every finding of the audit.  Returns all changes in one
+    shape: ``area, key, item, flag, action, phase``.
     """
     cat = Catalog(spark, root)
     folder = version_folder(spark, "reconcile_whole_catalog", root)
     plan = read_table(spark, write_table(reconcile.plan_resource_changes(cat.resource_snapshots), folder, "resource_plan"))
     write_table(reconcile.apply_resource_changes(cat.resource_snapshots), folder, "resource_next_state")
-
-    (cur, decl, bad, keys), _ = grant_jobs.database_grant_sides(cat, upgrade=True)
-    db = read_table(spark, write_table(reconcile.grant_changes(cur, decl, bad, reconcile.DATABASE_GRANT_KEY), folder, "database_grant_changes"))
-    write_table(batches.grant_batches(db), folder, "database_grant_payloads", partition_by=["phase"], fmt="json")
-    write_table(reconcile.next_grant_state(cur, decl, bad, keys, reconcile.DATABASE_GRANT_KEY), folder, "database_grant_next_state")
-
-    wkey = list(reconcile.WAREHOUSE_GRANT_KEY)
-    wcur, wdecl, wbad, wkeys = reconcile.grant_sides(cat.grant_sets, cat.grant_listing, "warehouse", wkey)
-    wh = read_table(spark, write_table(reconcile.grant_changes(wcur, wdecl, wbad, wkey), folder, "warehouse_grant_changes"))
-    write_table(reconcile.next_grant_state(wcur, wdecl, wbad, wkeys, wkey), folder, "warehouse_grant_next_state")
-
-    members = read_table(spark, write_table(
-        reconcile.reconcile_membership_changes(cat.membership_sets, cat.org_members, cat.role_docs), folder, "membership_changes"
-    ))
-    write_table(batches.member_batches(members), folder, "membership_payloads", partition_by=["phase"], fmt="json")
-    edges, _ = reconcile.edge_reconcile(cat.resource_snapshots, cat.role_docs)
-    edges = read_table(spark, write_table(edges, folder, "edge_changes"))
+    db = grant_jobs.reconcile_database_grants(spark, root, f"{folder}/database_grants")
+    wh = grant_jobs.reconcile_warehouse_grants(spark, root, f"{folder}/warehouse_grants")
+    members = member_jobs.reconcile_role_memberships(spark, root, f"{folder}/memberships")
+    edges = role_jobs.reconcile_role_edges(spark, root, f"{folder}/role_edges")
     write_table(audit_findings(cat), folder, "violations", partition_by=["check"])
 
     phase_of = {"create": 2, "update": 2, "replace": 2, "delete": 1}

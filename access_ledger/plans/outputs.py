@@ -20,7 +20,7 @@ from access_ledger.session import job_folder
 
 # Version of the output layout (tables, columns, stream checkpoints).  A change of layout
 # gets a new folder, so a stream never resumes from a checkpoint it cannot read.
-LAYOUT_VERSION = 4
+LAYOUT_VERSION = 5
 
 
 def run_folder(spark: SparkSession, job: str, root: str, version: str = "") -> str:

@@ -55,17 +55,18 @@ def _get(path: str, dtype: str = "string", var: str = "e") -> Column:
     return F.expr(f"try_variant_get({var}, '{path}', '{dtype}')")
 
 
-def typed_rows(classified: DataFrame, endpoint: str) -> DataFrame:
-    """Typed rows of one endpoint's parsed pages, keyed by ``page_id`` and ``position``."""
+def typed_rows(classified: DataFrame, endpoint: str, carried: tuple[str, ...] = ()) -> DataFrame:
+    """Typed rows of one endpoint's parsed pages, keyed by ``page_id`` and ``position``, with the pages' columns ``carried``."""
+    kept = ["page_id", "position", *carried]
     pages = classified.filter((F.col("endpoint") == endpoint) & (F.col("outcome") == "parsed"))
     el = _elements(pages)
     if endpoint == "members":
-        return el.select("page_id", "position", _get("$.id").alias("id"), _get("$.email").alias("email"))
+        return el.select(*kept, _get("$.id").alias("id"), _get("$.email").alias("email"))
     if endpoint == "warehouses":
-        return el.select("page_id", "position", _get("$.id").alias("id"), _get("$.name").alias("name"), _get("$.region").alias("region"))
+        return el.select(*kept, _get("$.id").alias("id"), _get("$.name").alias("name"), _get("$.region").alias("region"))
     if endpoint == "grants":
         return el.select(
-            "page_id", "position",
+            *kept,
             F.regexp_extract("request_path", GRANTS_PATH, 1).alias("warehouse_id"),
             F.regexp_extract("request_path", GRANTS_PATH, 2).alias("database_name"),
             _get("$.role.id").alias("role_id"), _get("$.role.name").alias("role_name"),
@@ -84,12 +85,12 @@ def typed_rows(classified: DataFrame, endpoint: str) -> DataFrame:
             "'withAdmin', try_variant_get(m, '$.withAdmin', 'boolean')))"
         )
         return el.select(
-            "page_id", "position", _get("$.id").alias("id"), _get("$.name").alias("name"),
+            *kept, _get("$.id").alias("id"), _get("$.name").alias("name"),
             children.alias("children"), members.alias("members"),
         )
     if endpoint == "databases":
         return el.select(
-            "page_id", "position",
+            *kept,
             F.when(F.regexp_extract("request_path", DATABASE_PATH, 1) != "", F.regexp_extract("request_path", DATABASE_PATH, 1)).alias("warehouse_id"),
             _get("$.namespace", "array<string>").alias("namespace"),
             _get("$.properties", "map<string,string>").alias("properties"),

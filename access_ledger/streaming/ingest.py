@@ -23,16 +23,14 @@ def _write_batch(folder: str):
     """Classify one micro-batch of raw pages and write its outcomes, typed rows and quarantine."""
 
     def write(batch: DataFrame, batch_id: int, log: str) -> None:
-        classified = pages.classify_pages(batch).persist()
+        classified = pages.classify_pages(pages.latest_pages(batch)).withColumn("version", F.xxhash64(*pages.PAGE_COLUMNS)).persist()
         try:
             outcomes = classified.select(
-                "page_id", "endpoint", "outcome", "items", "fetched_at", F.length("body").alias("body_length"), "body"
+                "page_id", "endpoint", "outcome", "items", "fetched_at", F.length("body").alias("body_length"), "body", "version"
             )
             outcomes.write.mode("append").parquet(os.path.join(log, f"batch_id={batch_id}"))
-            versions = classified.select("page_id", "fetched_at", F.length("body").alias("body_length")).distinct()
             for endpoint in pages.ENDPOINT_SHAPES:
-                typed = pages.typed_rows(classified, endpoint)
-                typed.join(versions, "page_id").write.mode("append").parquet(
+                pages.typed_rows(classified, endpoint, ("version",)).write.mode("append").parquet(
                     os.path.join(folder, "typed", endpoint, f"batch_id={batch_id}")
                 )
             pages.quarantined_pages(classified).write.mode("append").parquet(
@@ -49,8 +47,22 @@ def stream_listing_ingest(spark: SparkSession, root: str, max_files_per_trigger:
     folder = run_folder(spark, "stream_listing_ingest", root, table_version(spark, root, "listing_pages"))
     stream = read_stream(spark, root, "listing_pages", max_files_per_trigger)
     log = log_batches(stream, folder, "append", handle=_write_batch(folder))
-    rows = spark.read.parquet(log)
+    return _latest(spark, log).select("page_id", "endpoint", "outcome", F.col("items").cast("bigint").alias("items"))
+
+
+def _latest(spark: SparkSession, log: str) -> DataFrame:
+    """The outcome of each page's latest version."""
     order = F.struct("fetched_at", "body_length", "body")
-    return rows.groupBy("page_id").agg(F.max_by(F.struct("endpoint", "outcome", "items"), order).alias("p")).select(
-        "page_id", "p.endpoint", "p.outcome", F.col("p.items").cast("bigint").alias("items")
-    )
+    picked = F.max_by(F.struct("endpoint", "outcome", "items", "version"), order).alias("p")
+    return spark.read.parquet(log).groupBy("page_id").agg(picked).select("page_id", "p.*")
+
+
+def ingested_rows(spark: SparkSession, root: str, endpoint: str) -> DataFrame:
+    """Typed rows of one endpoint that the stream has ingested so far: each page's latest version, each position once.
+
+    Rows that a replayed batch appended again don't count twice.
+    """
+    folder = run_folder(spark, "stream_listing_ingest", root, table_version(spark, root, "listing_pages"))
+    rows = spark.read.parquet(os.path.join(folder, "typed", endpoint)).drop("batch_id")
+    latest = _latest(spark, os.path.join(folder, "log")).select("page_id", "version")
+    return rows.join(latest, ["page_id", "version"], "left_semi").drop("version").dropDuplicates(["page_id", "position"])

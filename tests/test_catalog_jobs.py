@@ -33,7 +33,11 @@ def test_audit_is_the_union_of_every_validator(spark, root):
 
 def test_drift_report_covers_every_recorded_resource(spark, root):
     cat = Catalog(spark, root)
-    drift = Counter(r["kind"] for r in JOBS["detect_resource_drift"](spark, root).collect())
+    report = JOBS["detect_resource_drift"](spark, root)
+    drift = Counter(r["kind"] for r in report.filter("refreshed IS NOT NULL").collect())
+    for recorded in (cat.resource_snapshots, cat.grant_sets, cat.membership_sets):
+        assert recorded.filter("snapshot = 'state'").join(report, "address", "left_anti").isEmpty()
+    assert report.count() == report.select("kind", "address").distinct().count()
     assert drift["warehouse"] == refresh.refresh_warehouses(cat.resource_snapshots, cat.warehouse_listing).count()
     assert drift["membership"] == refresh.refresh_memberships(cat.membership_sets, cat.role_docs).count()
     assert drift["grants"] == refresh.refresh_grant_sets(cat.grant_sets, cat.grant_listing).count()
@@ -46,6 +50,11 @@ def test_whole_catalog_run_gathers_each_area(spark, root):
     assert by_area["membership"] == JOBS["reconcile_role_memberships"](spark, root).count()
     assert by_area["role_edges"] == JOBS["reconcile_role_edges"](spark, root).count()
     assert set(changes.columns) == set(catalog.CHANGE_COLUMNS)
+    run = sorted(glob.glob(f"{spark.conf.get('spark.accessledger.outputDir')}/jobs/reconcile_whole_catalog/*/versions/*"))[-1]
+    for area in ("database_grants", "warehouse_grants", "memberships", "role_edges"):
+        assert {"changes", "next_state"} <= set(os.listdir(f"{run}/{area}"))
+    blocked = spark.read.parquet(f"{run}/memberships/violations")
+    assert blocked.filter("code = 'no_role_document' OR code = 'unknown_email'").count()
 
 
 def test_applying_the_plan_leaves_nothing_to_do(spark, root):

@@ -41,3 +41,7 @@ def test_listing_ingest_stream_equals_batch_and_reruns_are_idempotent(spark, dat
     first = rows_of(ingest.stream_listing_ingest(spark, root, max_files_per_trigger=1))
     again = rows_of(ingest.stream_listing_ingest(spark, root, max_files_per_trigger=1))
     assert first == want and again == want
+    classified = pages.classify_pages(pages.latest_pages(src))
+    for endpoint in pages.ENDPOINT_SHAPES:
+        typed = ingest.ingested_rows(spark, root, endpoint)
+        assert rows_of(typed.select("page_id", "position")) == rows_of(pages.typed_rows(classified, endpoint).select("page_id", "position"))
