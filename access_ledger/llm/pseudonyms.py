@@ -39,8 +39,11 @@ _FOUND = re.compile(
     r"|(?P<secret>(?i:(?<=token = \")|(?<=secret = \")|(?<=password = \")|(?<=api_key = \"))[A-Za-z0-9]{16,}(?=\"))"
 )
 
-#: Neighbouring words with a digit or an @, the only places where the slower pattern above is tried.
-_PLACES = re.compile(r"(?<!\S)[^\s@0-9]*+[@0-9]\S*(?:\s[^\s@0-9]*+[@0-9]\S*)*")
+#: The only places where the slower pattern above is tried: neighbouring words with a digit or an @, the
+#: capital words after them, which account numbers may have as groups, and what may be a quoted secret.
+_PLACES = re.compile(r"(?<!\S)(?:[^\s@\d]*+[@\d]|\"[A-Za-z]{16})\S*(?:\s(?:[^\s@\d]*+[@\d]|[A-Z]++(?!\w))\S*)*")
+#: What every text with such data has, for a first look at whole columns.
+_MAYBE = r'@|\p{Nd}\P{Nd}{0,2}\p{Nd}\P{Nd}{0,2}\p{Nd}\P{Nd}{0,2}\p{Nd}|[A-Z]{2}\p{Nd}{2} ?[A-Z]|= "'
 
 
 def permute(value: int, size: int, key: bytes, kind: str) -> int:
@@ -121,13 +124,23 @@ def _card(text: str, key: bytes) -> str | None:
     return _refill(text, new + _check_digit(new))
 
 
-def _iban(text: str, key: bytes) -> str | None:
+def _remainder(country: str, account: str) -> int:
+    return int("".join(str(int(c, 36)) for c in account + country)) % 97
+
+
+def _iban_end(text: str) -> int:
+    """Where the account number that ``text`` begins with ends, as capital words or numbers may follow; 0 if there is none."""
+    for end in [len(text), *(i for i in range(len(text) - 1, 0, -1) if text[i] == " ")]:
+        plain = text[:end].replace(" ", "")
+        if len(plain) >= 12 and _remainder(plain[:4], plain[4:]) == 1:
+            return end
+    return 0
+
+
+def _iban(text: str, key: bytes) -> str:
     plain = text.replace(" ", "")
-    remainder = lambda country, account: int("".join(str(int(c, 36)) for c in account + country)) % 97
-    if remainder(plain[:4], plain[4:]) != 1:
-        return None
     account = _in_place(plain[4:], key, "iban")
-    return _refill(text, f"{plain[:2]}{98 - remainder(plain[:2] + '00', account):02d}{account}")
+    return _refill(text, f"{plain[:2]}{98 - _remainder(plain[:2] + '00', account):02d}{account}")
 
 
 _REPLACE: dict[str, Callable[[str, bytes], str | None]] = {
@@ -147,11 +160,18 @@ def pseudonymise(text: str, key: bytes) -> tuple[str, int]:
     """The text with every validated value replaced, and how many there were."""
     parts, at, count = [], 0, 0
     for place in _PLACES.finditer(text):
-        for found in _FOUND.finditer(text, place.start(), place.end()):
-            new = _REPLACE[found.lastgroup](found[0], key)
+        start = place.start()
+        while found := _FOUND.search(text, start, place.end()):
+            begin, start = found.span()
+            if found.lastgroup == "iban" and not (size := _iban_end(found[0])):
+                start = begin + 4  # other data may follow what only looked like a country and its check digits
+                continue
+            if found.lastgroup == "iban":
+                start = begin + size
+            new = _REPLACE[found.lastgroup](text[begin:start], key)
             if new is not None:
-                parts += text[at : found.start()], new
-                at, count = found.end(), count + 1
+                parts += text[at:begin], new
+                at, count = start, count + 1
     return "".join([*parts, text[at:]]), count
 
 
@@ -166,7 +186,7 @@ def pseudonymise_texts(docs: DataFrame, key: str) -> DataFrame:
 
     def each(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts = batch.column(at)
-        maybe = pc.fill_null(pc.match_substring_regex(texts, r'@|\d\D{0,2}\d\D{0,2}\d\D{0,2}\d|= "'), False)
+        maybe = pc.fill_null(pc.match_substring_regex(texts, _MAYBE), False)
         new, counts = texts.to_pylist(), [0] * len(texts)
         for i in pc.indices_nonzero(maybe).to_pylist():
             new[i], counts[i] = pseudonymise(new[i], secret)

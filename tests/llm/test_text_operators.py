@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 from base64 import b32encode
 from collections import Counter
 
@@ -174,6 +175,24 @@ def test_pseudonyms_keep_format_and_links(docs, empty):
     assert pseudonyms.pseudonymise_texts(empty, "k").count() == 0
 
 
+def test_no_format_is_passed_over(spark, monkeypatch):
+    # All made up for the test, or the examples that the formats' standards print.
+    values = [
+        "GB82 WEST 1234 5698 7654 32", "NL91 ABNA 0417 1643 00", "IE29 AIBK 9311 5212 3456 78", "GB82WEST12345698765432", "BE68 5390 0754 7034",
+        "a.b@example.org", "10.0.0.1", "1980-02-29", "29/02/1980", "(212) 555-0100", "+49 30 123456", "078-05-1120", "4111 1111 1111 1111",
+    ]
+    texts = [f"{before}{x}{after}" for x in values for before in ("", "see ID12 ", "(") for after in ("", " IS OURS", ", then 7", ") and so on")]
+    texts += [f'my {name} = "{x}" here' for name in ("token", "API_KEY") for x in ("abcdefghijklmnopQRST", "abcdefgh12345678")]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.n_replaced) for r in pseudonyms.pseudonymise_texts(rows, "k").collect()}
+    monkeypatch.setattr(pseudonyms, "_PLACES", re.compile("(?s).+"))  # the whole text
+    key = hashlib.blake2b(b"k").digest()
+    for i, text in enumerate(texts):
+        assert got[i] == pseudonyms.pseudonymise(text, key) and got[i][1] == 1 and got[i][0] != text, text
+    both = "BE68 5390 0754 7034 4111 1111 1111 1111"
+    assert pseudonyms.pseudonymise(both, key)[1] == 2
+
+
 def test_sketches_estimate_likeness():
     words = [str(i) for i in range(3000)]
     a, b, whole, none = fingerprints.sketches(pa.array([" ".join(words[:2000]), " ".join(words[1000:]), " ".join(words), None]))
