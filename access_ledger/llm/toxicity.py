@@ -25,7 +25,7 @@ PASSAGE = 8
 #: Embedding rows for hashed n-grams, their width, and the n-gram lengths in bytes.
 ROWS, WIDTH, GRAMS = 1 << 18, 8, (3, 4, 5)
 #: Labelled rows used for training, at most; the choice is random but the same in every run.
-TRAIN_ROWS = 6_000
+TRAIN_ROWS = 8_000
 #: Steps of gradient descent, how far each moves the vectors, and the greatest slope it follows.
 STEPS, RATE, CLIP = 60, 3_000.0, 2e-4
 #: N-grams hashed at once, which bounds the working arrays.

@@ -221,6 +221,12 @@ def test_classifier_finds_held_out_and_misspelled_insults():
     assert toxicity.train(pa.array([], pa.string()), np.zeros(0)).score(pa.array(["x"]))[0] == pytest.approx(0.5)
 
 
+def test_classifier_learns_from_eight_thousand_labels(spark):
+    rows = spark.range(9_000).select(F.col("id").alias("doc_id"), F.lit("river").alias("text"), F.lit(0).alias("toxic"))
+    model = toxicity.train_on_labels(rows.drop("toxic"), rows.drop("text"))
+    assert model.bias == pytest.approx(np.log(0.5 / 8_000.5))  # labels of one class leave only their number
+
+
 def test_mix_meets_each_budget(docs, empty):
     rows = mixing.taken_words(docs, (3, 1, 2), 1.5, 2.0).collect()
     by_id = {r.doc_id: r.source for r in docs.collect()}
