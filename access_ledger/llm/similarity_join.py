@@ -12,6 +12,7 @@ enough shingles in common for a linked pair to be among them.  No link is missed
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -25,43 +26,52 @@ from access_ledger.llm.words import mix, over_texts, releasing, shingle_sets, si
 COUNTERS, _PIECES = 1 << 22, 64
 #: Shingles in a group, about.
 GROUP_SHINGLES = 1 << 18
-#: Shingle columns compared at once.
-_COLUMNS = 2048
+#: Shingle columns compared at once, and sets of either side, which bounds the working arrays whatever the size of a group.
+_COLUMNS, _SETS = 2048, 1024
 
 
 def count_sketch(rows: DataFrame, hashes: Callable[[pa.RecordBatch], np.ndarray], text: str | None = None) -> np.ndarray:
     """How often hashes occur, by their last bits; a fixed number of counters whatever the input.
 
-    A task counts up to 255 of each, so large counts are only known to be large.
+    Most counts of a task fit in a byte, so it sends the last byte of each, and the rest only of those that have more.
     """
+    width = COUNTERS // _PIECES
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, np.uint8)
+        total = np.zeros(COUNTERS, np.uint32)
         for batch in over_texts(lambda b: b, text)(batches) if text else batches:
             at, n = np.unique(hashes(batch) % np.uint64(COUNTERS), return_counts=True)
-            total[at] = np.minimum(total[at] + n, 255)
+            total[at] += n.astype(np.uint32)
         if total.any():
-            pieces = [x.tobytes() for x in total.reshape(_PIECES, -1)]
+            pieces = [x.astype(np.uint8).tobytes() + _above_a_byte(x).tobytes() for x in total.reshape(_PIECES, -1)]
             yield pa.RecordBatch.from_arrays([pa.array(range(_PIECES), pa.int32()), pa.array(pieces, pa.binary())], ["piece", "counts"])
 
     def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
             for piece, counts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                found = np.frombuffer(counts, np.uint8)
-                totals[piece] = totals.get(piece, np.zeros(len(found), np.uint32)) + found
+                total = totals.setdefault(piece, np.zeros(width, np.uint64))
+                total += np.frombuffer(counts, np.uint8, width)
+                at, more = np.frombuffer(counts, np.uint32, offset=width).reshape(2, -1)
+                total[at] += more
         if totals:
-            values = pa.array([x.astype(np.uint32).tobytes() for x in totals.values()], pa.binary())
+            values = pa.array([np.minimum(x, 2**32 - 1).astype(np.uint32).tobytes() for x in totals.values()], pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(totals, pa.int32()), values], ["piece", "counts"])
 
     shape = "piece int, counts binary"
     pieces = rows.mapInArrow(releasing(count), shape).repartition("piece").mapInArrow(releasing(add), shape).collect()
-    out = np.zeros((_PIECES, COUNTERS // _PIECES), np.uint32)
+    out = np.zeros((_PIECES, width), np.uint32)
     for piece, counts in pieces:
         out[piece] = np.frombuffer(counts, np.uint32)
     return out.ravel()
 
 
+def _above_a_byte(counts: np.ndarray) -> np.ndarray:
+    """Where counts exceed a byte, and what they have besides their last byte."""
+    at = np.flatnonzero(counts > 255)
+    return np.stack([at.astype(np.uint32), counts[at] & np.uint32(0xFFFFFF00)])
+
+
 class Sets:
     """The shingle sets of a batch of texts, with an id that equal sets share and the group of each."""
 
@@ -175,20 +185,24 @@ def _compare(percent: int):
         left, right = ([k for k, (group, _) in held.items() if group == side] for side in (a, b))
         if not left or not right:
             return pa.RecordBatch.from_pydict({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
-        linked = links_between([held[k][1] for k in left], [held[k][1] for k in right], percent)
         # A tree is enough to join what is linked: each set to the first it is linked with, and those to each other.
         pairs, roots = [], {}
-        for i, j in np.argwhere(linked):
-            x, y = _root(roots, left[i]), _root(roots, right[j])
-            if x != y:
-                roots[max(x, y)] = min(x, y)
-                pairs.append((left[i], right[j]))
+        for some, others in product(_parts(left), _parts(right)):
+            for i, j in np.argwhere(links_between([held[k][1] for k in some], [held[k][1] for k in others], percent)):
+                x, y = _root(roots, some[i]), _root(roots, others[j])
+                if x != y:
+                    roots[max(x, y)] = min(x, y)
+                    pairs.append((some[i], others[j]))
         x, y = zip(*pairs, strict=True) if pairs else ([], [])
         return pa.RecordBatch.from_pydict({"a": pa.array(x, pa.int64()), "b": pa.array(y, pa.int64())})
 
     return each
 
 
+def _parts(names: list[int]) -> list[list[int]]:
+    return [names[i : i + _SETS] for i in range(0, len(names), _SETS)]
+
+
 def _root(roots: dict[int, int], node: int) -> int:
     while node in roots:
         roots[node] = roots.get(roots[node], roots[node])

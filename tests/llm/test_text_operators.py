@@ -80,6 +80,18 @@ def test_components_equal_brute_force(docs, empty, texts):
     assert similarity_join.similar_documents(empty, 4, 85).count() == 0
 
 
+def test_a_large_group_in_one_task_is_counted_and_compared_in_parts(spark, monkeypatch):
+    rows = spark.range(0, 70_000, 1, 1).select(F.when(F.col("id") < 69_000, 7).otherwise(F.col("id")).alias("hash"))
+    counts = similarity_join.count_sketch(rows.union(rows), lambda b: b.column("hash").to_numpy().astype(np.uint64))
+    assert counts[7] == 138_000 and counts[69_500] == 2 and counts.sum() == 140_000
+    sets = [np.array([*range(20), 100 + i], np.uint64).tobytes() for i in range(1500)]
+    group = pa.RecordBatch.from_pydict({"a": [1] * 1500, "b": [1] * 1500, "group": [1] * 1500, "set_id": range(1500), "shingles": sets})
+    sizes, compare = [], similarity_join.links_between
+    monkeypatch.setattr(similarity_join, "links_between", lambda a, b, percent: sizes.append(len(a) * len(b)) or compare(a, b, percent))
+    links = sum(b.num_rows for b in similarity_join._compare(80)([group]))
+    assert links == 1499 and sum(sizes) == 1500**2 and max(sizes) <= 1 << 20
+
+
 def test_repeats_equal_brute_force(docs, empty, texts):
     every = [*texts, texts[3]]
     words = [(x or "").encode().split() for x in every]
