@@ -1,11 +1,11 @@
-"""A word bigram model with interpolated modified Kneser-Ney smoothing.
+"""A word n-gram model with interpolated modified Kneser-Ney smoothing, of trigrams unless told otherwise.
 
-Tasks count words and word pairs; the counts meet by hash range and are written as sorted
+Tasks count words and n-grams; the counts meet by hash range and are written as sorted
 hash arrays to the shared folder.  Workers map those files into memory and look up whole
 batches of texts, so a model may be larger than any worker's memory.
 
-Pairs are kept under 64-bit keys made of 32 bits for each of their words, which makes a few
-rare words share their pair counts.  Counts of single words are exact.
+N-grams are kept under 64-bit keys made of 32 bits for each of their words, which makes a few
+rare words share their n-gram counts.  Counts of single words are exact.
 """
 
 from __future__ import annotations
@@ -28,13 +28,23 @@ _HALF = np.uint64(32)
 #: Tokens counted before a task passes on what it has.
 _TOKENS = 4_000_000
 
-#: Stored tables: type of the keys, then of each value.
-_TABLES = {
-    "word": (np.uint64, np.int64),  # count
-    "pair": (np.uint64, np.float32),  # count
-    "context": (np.uint32, *[np.float32] * 4),  # pairs begun, and different ones seen once, twice, more often
-    "after": (np.uint32, np.float32),  # different words before this one
-}
+#: Words in the longest n-grams.
+ORDER = 3
+
+
+def _form(kind: str) -> tuple:
+    """Type of a stored table's keys, then of each value.
+
+    ``word`` has counts and ``after`` the number of different words before a word.  ``gram3``
+    and the like have counts of the longest n-grams, and of shorter ones the number of
+    different words before them.  ``context3`` has, for the words before the last, the sum of
+    these and how many are one, two or more.
+    """
+    if kind == "word":
+        return np.uint64, np.int64
+    return (np.uint32 if kind in ("after", "context2") else np.uint64), *[np.float32] * (4 if kind.startswith("context") else 1)
+
+
 _BLOCKS = "kind string, shard int, size long, data binary, path string, total long, seen array<long>"
 
 
@@ -50,17 +60,17 @@ def _unpack(data: bytes, size: int) -> list[np.ndarray]:
     return [np.cumsum(keys, dtype=np.uint64), *values]
 
 
-def _summed(keys: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
-    """Each key once, ascending, with the sums of its values."""
+def _summed(keys: np.ndarray, *values: np.ndarray, same: tuple[np.ndarray, ...] = ()) -> list[np.ndarray]:
+    """Each key once, ascending, with the sums of its values, then what is the ``same`` wherever the key is."""
     order = np.argsort(keys, kind="stable")
     keys = keys[order]
     first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, int)
-    return [keys[first], *(np.add.reduceat(v[order], first) if len(first) else v for v in values)]
+    return [keys[first], *(np.add.reduceat(v[order], first) if len(first) else v for v in values), *(v[order[first]] for v in same)]
 
 
 def _blocks(kind: str, shards: int, keys: np.ndarray, *values: np.ndarray) -> pa.RecordBatch:
     """Counts cut by the leading bits of their keys."""
-    shift = np.uint64(8 * np.dtype(_TABLES[kind][0]).itemsize - shards.bit_length() + 1)
+    shift = np.uint64(8 * np.dtype(_form(kind)[0]).itemsize - shards.bit_length() + 1)
     edges = np.searchsorted(keys >> shift, np.arange(shards + 1, dtype=np.uint64))
     rows = [
         {"kind": kind, "shard": i, "size": int(b - a), "data": _pack(keys[a:b], *(v[a:b] for v in values))}
@@ -80,15 +90,38 @@ def tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes, words.first[1:], _END), np.insert(words.hashes, words.first[:-1], _BEGIN)
 
 
-def _pairs(before: np.ndarray, token: np.ndarray) -> np.ndarray:
-    return mix((before >> _HALF) << _HALF | token >> _HALF)
+def histories(words: Words, order: int) -> list[np.ndarray]:
+    """Of every token, ends of texts included, the ``order - 1`` tokens before it and itself, 32 bits of each."""
+    token, _ = tokens(words)
+    place = np.arange(len(token)) - np.repeat(words.first[:-1] + np.arange(len(words)), words.counts() + 1)
+    return [np.where(place < back, _BEGIN, np.roll(token, back)) >> _HALF for back in reversed(range(order))]
+
 
+def _key(gram: list[np.ndarray]) -> np.ndarray:
+    """The key of n-grams given word by word; that of a single word is the word."""
+    if len(gram) == 1:
+        return gram[0]
+    key = mix(gram[-2] << _HALF | gram[-1])
+    for word in reversed(gram[:-2]):
+        key = mix(key + mix(word))
+    return key
 
-def _count(shards: int) -> Callable:
+
+def _gram(key: np.ndarray, first: list[np.ndarray]) -> list[np.ndarray]:
+    """The words of n-grams, from their keys and all words but the last two."""
+    for word in first:
+        key = unmix(key) - mix(word)
+    pair = unmix(key)
+    return [*first, pair >> _HALF, pair & np.uint64(2**32 - 1)]
+
+
+def _count(shards: int, order: int) -> Callable:
     def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in slices(batches, "text"):
-            held.append(tokens(split_words(batch.column("text"))))
+            words = split_words(batch.column("text"))
+            gram = histories(words, order)
+            held.append((tokens(words)[0], _key(gram), *(w.astype(np.uint32) for w in gram[:-2])))
             size += len(held[-1][0])
             if size >= _TOKENS:
                 yield from counted(held)
@@ -97,15 +130,16 @@ def _count(shards: int) -> Callable:
             yield from counted(held)
 
     def counted(held: list) -> Iterator[pa.RecordBatch]:
-        token, before = (np.concatenate(x) for x in zip(*held, strict=True))
+        token, key, *first = (np.concatenate(x) for x in zip(*held, strict=True))
         yield _blocks("word", shards, *np.unique(token, return_counts=True))
-        yield _blocks("pair", shards, *np.unique(_pairs(before, token), return_counts=True))
+        keys, at, counts = np.unique(key, return_index=True, return_counts=True)
+        yield _blocks(f"gram{order}", shards, keys, counts, *(w[at] for w in first))
 
     return each
 
 
 def _merge(folder: str, shards: int) -> Callable:
-    """Add up and store the blocks of each table and shard; pass on what pairs say about their words."""
+    """Add up and store the blocks of each table and shard; pass on what n-grams say about shorter ones."""
 
     def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, at = [], None
@@ -124,18 +158,22 @@ def _merge(folder: str, shards: int) -> Callable:
             yield from stored(*at, held)
 
     def stored(kind: str, shard: int, held: list) -> Iterator[pa.RecordBatch]:
-        keys, *values = _summed(*(np.concatenate(x) for x in zip(*held, strict=True)))
+        keys, *values = (np.concatenate(x) for x in zip(*held, strict=True))
+        n = len(_form(kind)) - 1
+        keys, *values = _summed(keys, *values[:n], same=tuple(values[n:]))
+        values, first = values[:n], values[n:]
         with new_file(folder, f".{kind}") as (out, path):
-            for column, form in zip((keys, *values), _TABLES[kind], strict=True):
+            for column, form in zip((keys, *values), _form(kind), strict=True):
                 out.write(column.astype(form).tobytes())
         seen = [int((values[0] == n).sum()) for n in (1, 2, 3, 4)]
         row = {"kind": kind, "shard": shard, "size": len(keys), "path": path, "total": int(values[0].sum()), "seen": seen}
         yield pa.RecordBatch.from_pylist([row], _arrow_schema())
-        if kind == "pair":
-            words, count = unmix(keys), values[0]
+        if kind.startswith("gram"):
+            gram, count, order = _gram(keys, first), values[0], int(kind[4:])
             often = [(count == 1), (count == 2), (count > 2)]
-            yield _blocks("context", shards, *_summed(words >> _HALF, count, *(x.astype(np.uint64) for x in often)))
-            yield _blocks("after", shards, *_summed(words & np.uint64(2**32 - 1), np.ones(len(words), np.uint64)))
+            yield _blocks(f"context{order}", shards, *_summed(_key(gram[:-1]), count, *(x.astype(np.uint64) for x in often)))
+            shorter = f"gram{order - 1}" if order > 2 else "after"
+            yield _blocks(shorter, shards, *_summed(_key(gram[1:]), np.ones(len(keys), np.uint64), same=tuple(gram[1:-2])))
 
     return each
 
@@ -158,7 +196,7 @@ class Model:
     n_tokens: int
     n_words: int
     n_pairs: int
-    pair_discounts: np.ndarray
+    discounts: dict[int, np.ndarray]  # by the length of n-grams, from 2
     word_discounts: np.ndarray
     unseen: float
     _open: dict = field(default_factory=dict, repr=False)
@@ -173,7 +211,7 @@ class Model:
         if (kind, shard) not in self._open:
             path, size = self.files[kind][shard]
             data, at, columns = mapped_array(path, np.uint8), 0, []
-            for form in _TABLES[kind]:
+            for form in _form(kind):
                 columns.append(data[at : at + size * np.dtype(form).itemsize].view(form))
                 at += size * np.dtype(form).itemsize
             self._open[kind, shard] = columns
@@ -181,7 +219,7 @@ class Model:
 
     def look_up(self, kind: str, keys: np.ndarray) -> np.ndarray:
         """The values of ascending ``keys``, a row for each value column; 0 where a key is unknown."""
-        form = _TABLES[kind]
+        form = _form(kind)
         out = np.zeros((len(form) - 1, len(keys)))
         shift = np.uint64(8 * np.dtype(form[0]).itemsize - self.shards.bit_length() + 1)
         edges = np.searchsorted(keys >> shift, np.arange(self.shards + 1, dtype=np.uint64))
@@ -198,20 +236,12 @@ class Model:
     def score(self, texts: pa.Array) -> dict[str, np.ndarray]:
         """Per text: tokens, known tokens, and the log10 probabilities by word counts and by the model."""
         words = split_words(texts)
-        token, before = tokens(words)
+        token, _ = tokens(words)
         first = words.first[:-1] + np.arange(len(words))
         distinct, index = np.unique(token, return_inverse=True)
         count = self.look_up("word", distinct)[0]
         base = np.log10((count + 0.5) / (self.n_tokens + 0.5 * (self.n_words + 1)))
-        short, of = np.unique(distinct >> _HALF, return_inverse=True)
-        lower = self._lower(self.look_up("after", short)[0])[of][index]
-        contexts, context = np.unique(before >> _HALF, return_inverse=True)
-        begun, *seen = self.look_up("context", contexts)
-        left = np.where(begun > 0, self.pair_discounts[1:] @ np.array(seen) / np.maximum(begun, 1), 1.0)
-        pairs, pair = np.unique(_pairs(before, token), return_inverse=True)
-        together = self.look_up("pair", pairs)[0]
-        together -= self.pair_discounts[np.minimum(together, 3).astype(int)]
-        chance = together[pair] / np.maximum(begun, 1)[context] + left[context] * lower
+        chance = self.chances(histories(words, max(self.discounts)))
         return {
             "n_tokens": words.counts() + 1,
             "n_known": np.add.reduceat((count > 0)[index], first, dtype=np.int64),
@@ -219,19 +249,36 @@ class Model:
             "score": np.add.reduceat(np.log10(chance), first),
         }
 
+    def chances(self, gram: list[np.ndarray]) -> np.ndarray:
+        """The chance of each last word after the others; ``gram`` is as :func:`histories` gives it."""
+        short, of = np.unique(gram[-1], return_inverse=True)
+        chance = self._lower(self.look_up("after", short)[0])[of]
+        for order, discounts in sorted(self.discounts.items()):
+            contexts, context = np.unique(_key(gram[-order:-1]), return_inverse=True)
+            begun, *seen = self.look_up(f"context{order}", contexts)
+            left = np.where(begun > 0, discounts[1:] @ np.array(seen) / np.maximum(begun, 1), 1.0)
+            keys, at = np.unique(_key(gram[-order:]), return_inverse=True)
+            together = self.look_up(f"gram{order}", keys)[0]
+            together -= discounts[np.minimum(together, 3).astype(int)]
+            chance = together[at] / np.maximum(begun, 1)[context] + left[context] * chance
+        return chance
+
     def _lower(self, before: np.ndarray) -> np.ndarray:
         """Chance of a word by the number of different words it follows; some is left for unseen words."""
         discounted = before - self.word_discounts[np.minimum(before, 3).astype(int)]
         return discounted / max(self.n_pairs, 1) + self.unseen / (self.n_words + 1)
 
 
-def train(docs: DataFrame) -> Model:
-    """Count all texts of ``docs`` (column ``text``); null texts are empty, and each text ends with an end token."""
+def train(docs: DataFrame, order: int = ORDER) -> Model:
+    """Count all texts of ``docs`` (column ``text``); null texts are empty, and each text ends with an end token.
+
+    ``order`` is the number of words in the longest n-grams, two at least.
+    """
     folder = new_folder(docs.sparkSession, "language-model")
     shards = 1 << max(6, (docs.rdd.getNumPartitions() - 1).bit_length())
     merge = _merge(folder, shards)
-    blocks = docs.select("text").mapInArrow(_count(shards), _BLOCKS)
-    for _ in range(2):  # words and pairs, then what follows from the pairs
+    blocks = docs.select("text").mapInArrow(_count(shards, order), _BLOCKS)
+    for _ in range(order):  # words and the longest n-grams, then what follows from them for shorter ones
         blocks = blocks.repartition("kind", "shard").sortWithinPartitions("kind", "shard").mapInArrow(merge, _BLOCKS)
     stored = blocks.drop("data").collect()  # a row for each file
     files: dict = {}
@@ -249,7 +296,7 @@ def train(docs: DataFrame) -> Model:
         n_tokens=total("word"),
         n_words=sum(x.size for x in stored if x.kind == "word"),
         n_pairs=n_pairs,
-        pair_discounts=_discounts(seen("pair")),
+        discounts={n: _discounts(seen(f"gram{n}")) for n in range(2, order + 1)},
         word_discounts=discounts,
         unseen=taken / n_pairs if n_pairs else 1.0,
     )

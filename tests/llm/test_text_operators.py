@@ -131,6 +131,22 @@ def test_language_model_counts_and_chances(spark, docs, empty, texts):
     assert language_model.score_texts(docs, language_model.train(empty)).filter("score <= 0").count() == docs.count()
 
 
+def test_language_model_uses_more_than_one_word_before(spark):
+    small = spark.createDataFrame([("a b c",), ("x b d",), ("a b c a b",), ("x b d d",)], "text string")
+    for order in (2, 3, 4):
+        model = language_model.train(small, order)
+        # After each context, the chances of all words, the end and one unseen word add up to one.
+        every = language_model.histories(split_words(pa.array(["a b c d x zz"])), 1)[0]
+        for text in ("a b", "x b d", "b", "zz a", "d zz"):
+            before = [h[-1:] for h in language_model.histories(split_words(pa.array([text])), order)][:-1]
+            assert model.chances([*(np.repeat(w, len(every)) for w in before), every]).sum() == pytest.approx(1)
+        model.delete()
+    model = language_model.train(small)
+    chances = model.chances(language_model.histories(split_words(pa.array(["a b c", "x b c"])), 3))
+    assert chances[2] > chances[6]  # c, which follows "a b" but not "x b"
+    model.delete()
+
+
 def test_search_equals_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = np.floor(rng.normal(0, 100, (300, 6))).astype(int)
