@@ -140,19 +140,20 @@ def shared_grant_keys(spark: SparkSession, root: str) -> DataFrame:
     return reconcile.shared_grant_keys(Catalog(spark, root).grant_sets)
 
 
-def reconcile_database_grants(spark: SparkSession, root: str) -> DataFrame:
+def reconcile_database_grants(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Bring every managed database grant key from its current grants to its declared sets.
 
     Upgrades version-0 records, validates declared labels, refreshes the managed keys from
     the export (unmanaged keys are never touched) and diffs.  Writes the changes, the
-    violations, one payload per key and phase, and the next recorded state as one
-    complete snapshot; returns the changes.
+    violations, one payload per key and phase, and the next recorded state in the columns
+    of ``grant_sets``; returns the changes.
+    All tables go under ``folder``, a new version by default.
     """
     cat = Catalog(spark, root)
-    (current, declared, invalid, desired_keys), failures = database_grant_sides(cat, upgrade=True)
+    (current, declared, invalid, _), failures = database_grant_sides(cat, upgrade=True)
     current, declared = current.persist(StorageLevel.MEMORY_AND_DISK), declared.persist(StorageLevel.MEMORY_AND_DISK)
     key = reconcile.DATABASE_GRANT_KEY
-    folder = version_folder(spark, "reconcile_database_grants", root)
+    folder = folder or version_folder(spark, "reconcile_database_grants", root)
     try:
         changes = read_table(spark, write_table(reconcile.grant_changes(current, declared, invalid, key), folder, "changes"))
         bad = validate.validate_privileges(cat.grant_sets).select(
@@ -160,29 +161,32 @@ def reconcile_database_grants(spark: SparkSession, root: str) -> DataFrame:
         )
         write_table(bad.unionByName(failures), folder, "violations")
         write_table(batches.grant_batches(changes), folder, "payloads", partition_by=["phase"], fmt="json")
-        write_table(reconcile.next_grant_state(current, declared, invalid, desired_keys, key), folder, "next_state")
+        recorded = cat.grant_sets.filter(F.col("scope") == "database")
+        write_table(next_state.next_grant_sets(recorded, cat.grant_listing, cat.role_docs, cat.namespace_listing), folder, "next_state")
     finally:
         current.unpersist()
         declared.unpersist()
     return changes
 
 
-def reconcile_warehouse_grants(spark: SparkSession, root: str) -> DataFrame:
+def reconcile_warehouse_grants(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Bring every managed warehouse grant key from its current grants to its declared sets.
 
-    Writes the changes, one payload per key and phase, and the next recorded state;
-    returns the changes.
+    Writes the changes, one payload per key and phase, and the next recorded state in the
+    columns of ``grant_sets``; returns the changes.
+    All tables go under ``folder``, a new version by default.
     """
     cat = Catalog(spark, root)
     key = list(reconcile.WAREHOUSE_GRANT_KEY)
-    current, declared, invalid, desired_keys = reconcile.grant_sides(cat.grant_sets, cat.grant_listing, "warehouse", key)
+    current, declared, invalid, _ = reconcile.grant_sides(cat.grant_sets, cat.grant_listing, "warehouse", key)
     current, declared = current.persist(StorageLevel.MEMORY_AND_DISK), declared.persist(StorageLevel.MEMORY_AND_DISK)
-    folder = version_folder(spark, "reconcile_warehouse_grants", root)
+    folder = folder or version_folder(spark, "reconcile_warehouse_grants", root)
     try:
         changes = read_table(spark, write_table(reconcile.grant_changes(current, declared, invalid, key), folder, "changes"))
         payloads = batches.grant_batches(changes.withColumn("database_id", F.lit(None).cast("string")))
         write_table(payloads.drop("database_id"), folder, "payloads", partition_by=["phase"], fmt="json")
-        write_table(reconcile.next_grant_state(current, declared, invalid, desired_keys, key), folder, "next_state")
+        recorded = cat.grant_sets.filter(F.col("scope") == "warehouse")
+        write_table(next_state.next_grant_sets(recorded, cat.grant_listing, cat.role_docs, cat.namespace_listing), folder, "next_state")
     finally:
         current.unpersist()
         declared.unpersist()

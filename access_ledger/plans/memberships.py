@@ -119,18 +119,19 @@ def refresh_memberships(spark: SparkSession, root: str) -> DataFrame:
     return refresh.refresh_memberships(cat.membership_sets, cat.role_docs)
 
 
-def reconcile_role_memberships(spark: SparkSession, root: str) -> DataFrame:
+def reconcile_role_memberships(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Bring each managed role's current membership to its declared admin and plain sets.
 
     The current side is each role's latest document; emails resolve through the
     directory.  Writes the changes, the violations (overlaps, unknown emails, null
     admin sets, missing documents), one payload per role and phase, and the next
-    recorded membership; returns the changes.
+    recorded state in the columns of ``membership_sets``; returns the changes.
+    All tables go under ``folder``, a new version by default.
     """
     cat = Catalog(spark, root)
     resolved, presence, blocked = reconcile.membership_reconcile_rows(cat.membership_sets, cat.org_members, cat.role_docs)
     changes = reconcile.member_changes(resolved, presence, blocked.select("role_name").distinct())
-    folder = version_folder(spark, "reconcile_role_memberships", root)
+    folder = folder or version_folder(spark, "reconcile_role_memberships", root)
     changes = read_table(spark, write_table(changes, folder, "changes"))
     unknown = resolved.filter(F.col("member_id").isNull()).select(
         F.lit("membership").alias("kind"), "role_name",
@@ -147,12 +148,7 @@ def reconcile_role_memberships(spark: SparkSession, root: str) -> DataFrame:
     )
     write_table(unknown.unionByName(others).unionByName(overlap).distinct(), folder, "violations")
     write_table(batches.member_batches(changes), folder, "payloads", partition_by=["phase"], fmt="json")
-    current = resolved.filter((F.col("__side") == SIDE_STATE) & F.col("member_id").isNotNull()).select(
-        "role_name", "member_id", "with_admin", "email"
-    )
-    nxt = reconcile.apply_member_changes(current, changes)
-    untouched = presence.filter(F.col("presence") == SIDE_STATE).select("role_name")
-    write_table(nxt.join(role_addresses(cat.membership_sets), "role_name", "left").join(untouched, "role_name", "left_anti"), folder, "next_state")
+    write_table(next_state.next_membership_sets(cat.membership_sets, blocked), folder, "next_state")
     return changes
 
 

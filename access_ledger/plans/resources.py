@@ -63,12 +63,20 @@ def upgrade_databases(spark: SparkSession, root: str) -> DataFrame:
     return resolve.upgrade_databases(cat.resource_snapshots, cat.namespace_listing)
 
 
+def _with_others(upgraded: DataFrame, table: DataFrame, *key: str) -> DataFrame:
+    """``upgraded`` and the recorded rows of ``table`` except the version-0 rows that they replace."""
+    recorded, old = table.filter("snapshot = 'state'"), F.col("schema_version").eqNullSafe(0)
+    stuck = recorded.filter(old).join(upgraded.select(*key, "address"), [*key, "address"], "left_anti")
+    return recorded.filter(~old).unionByName(stuck).unionByName(upgraded).select(*table.columns)
+
+
 def upgrade_recorded_state(spark: SparkSession, root: str) -> DataFrame:
     """Version-0 recorded databases and database grants upgraded to version 1.
 
-    Writes the upgraded state snapshot, shaped like the recorded tables (grant resources
-    with ids and the composite grant id; database records with their id), and the rows
-    that could not be resolved as violations.  Returns one status row per address.
+    Writes the whole state snapshot, shaped like the recorded tables: upgraded rows (grant
+    resources with ids and the composite grant id; database records with their id) and all
+    others as they were.  Rows that could not be resolved are also written as violations.
+    Returns one status row per address.
     """
     cat = Catalog(spark, root)
     result = resolve.upgrade_recorded_state(cat.grant_sets, cat.resource_snapshots, cat.role_docs, cat.namespace_listing)
@@ -82,14 +90,14 @@ def upgrade_recorded_state(spark: SparkSession, root: str) -> DataFrame:
         F.col("__role").alias("role_id"), F.lit(None).cast("string").alias("role_name"), "warehouse_id",
         F.col("__db").alias("database_id"), F.lit(None).cast("string").alias("database_name"), "privileges", "privileges_with_grant",
     )
-    write_table(grants, folder, "grant_sets")
+    write_table(_with_others(grants, cat.grant_sets), folder, "grant_sets")
     databases = refresh.resource_rows(cat.resource_snapshots, "database", attrs=["warehouse_id", "name", "location"]).filter(
         F.col("schema_version") == 0
     ).join(upgraded.filter(F.col("kind") == "database").select("address", F.col("database_id").alias("id")), "address").select(
         F.lit("state").alias("snapshot"), F.lit("database").alias("kind"), "address", F.lit(1).alias("schema_version"),
         F.to_json(F.struct("id", "warehouse_id", "name", "location")).alias("attributes"),
     )
-    write_table(databases, folder, "resource_snapshots")
+    write_table(_with_others(databases, cat.resource_snapshots, "kind"), folder, "resource_snapshots")
     write_table(result.filter(F.col("status") != "upgraded"), folder, "violations")
     return result
 

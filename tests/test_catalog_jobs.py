@@ -50,6 +50,26 @@ def test_whole_catalog_run_gathers_each_area(spark, root):
     assert by_area["membership"] == JOBS["reconcile_role_memberships"](spark, root).count()
     assert by_area["role_edges"] == JOBS["reconcile_role_edges"](spark, root).count()
     assert set(changes.columns) == set(catalog.CHANGE_COLUMNS)
+    run = sorted(glob.glob(f"{spark.conf.get('spark.accessledger.outputDir')}/jobs/reconcile_whole_catalog/*/versions/*"))[-1]
+    for area in ("database_grants", "warehouse_grants", "memberships", "role_edges"):
+        assert {"changes", "next_state"} <= set(os.listdir(f"{run}/{area}"))
+    blocked = spark.read.parquet(f"{run}/memberships/violations")
+    assert blocked.filter("code = 'no_role_document' OR code = 'unknown_email'").count()
+    # A declared resource stays recorded even if its sets are empty.
+    cat, written = Catalog(spark, root), lambda area: spark.read.parquet(f"{run}/{area}/next_state")
+    grants = written("database_grants").unionByName(written("warehouse_grants"))
+    assert JOBS["next_grant_sets"](spark, root).exceptAll(grants).isEmpty() and grants.columns == cat.grant_sets.columns
+    assert JOBS["next_membership_sets"](spark, root).exceptAll(written("memberships")).isEmpty()
+
+
+def test_upgrade_writes_every_recorded_resource(spark, root):
+    cat = Catalog(spark, root)
+    JOBS["upgrade_recorded_state"](spark, root)
+    run = sorted(glob.glob(f"{spark.conf.get('spark.accessledger.outputDir')}/jobs/upgrade_recorded_state/*/versions/*"))[-1]
+    for name in ("grant_sets", "resource_snapshots"):
+        written, recorded = spark.read.parquet(f"{run}/{name}"), getattr(cat, name).filter("snapshot = 'state'")
+        assert written.columns == recorded.columns and recorded.join(written, "address", "left_anti").isEmpty()
+        assert written.filter("schema_version = 1").join(recorded.filter("schema_version = 0"), "address", "left_semi").count() or name != "grant_sets"
 
 
 def test_applying_the_plan_leaves_nothing_to_do(spark, root):
