@@ -1,10 +1,10 @@
-"""Find and remove passages that occur anywhere else, by relative Lempel-Ziv parsing.
+"""Find and remove passages that occur anywhere else, by hashes of their windows of words.
 
 The corpus is its own reference.  Short anchors chosen by content index it in blocks: equal
-passages have equal anchors, so only passages whose anchor occurs twice are looked at.  Each
-document is then parsed greedily into factors, the longest stretches copied from one
-document of the reference, the one with the smallest id that has them.  Factors of at least ``window`` words become
-duplicate spans.  Stretches that run across the border of two factors are looked up as well.
+passages have equal anchors, so only windows of words whose anchor occurs twice are looked
+at, and their hashes grouped.  Windows that occur twice are removed.  A factor is a run of
+them that refer to the same document, the one with the smallest id that has each window; it
+need not be the longest copy, and that document may not have the run as a whole.
 """
 
 from __future__ import annotations
@@ -115,7 +115,7 @@ def _texts(shared, window: int, repeated: bool):
 
 
 def factors(places: np.ndarray, references: np.ndarray, window: int) -> list[dict]:
-    """Greedy factors: each goes on while the next window is found in the same document of the reference."""
+    """Runs of repeated windows: each goes on while the next window refers to the same document."""
     if not len(places):
         return []
     breaks = np.flatnonzero((np.diff(places) != 1) | (np.diff(references) != 0)) + 1
