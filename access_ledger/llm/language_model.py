@@ -119,7 +119,7 @@ def _count(shards: int, order: int) -> Callable:
     def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in slices(batches, "text"):
-            words = split_words(batch.column("text"))
+            words = split_words(batch.column("text"), lower=True)
             gram = histories(words, order)
             held.append((tokens(words)[0], _key(gram), *(w.astype(np.uint32) for w in gram[:-2])))
             size += len(held[-1][0])
@@ -235,7 +235,7 @@ class Model:
 
     def score(self, texts: pa.Array) -> dict[str, np.ndarray]:
         """Per text: tokens, known tokens, and the log10 probabilities by word counts and by the model."""
-        words = split_words(texts)
+        words = split_words(texts, lower=True)
         token, _ = tokens(words)
         first = words.first[:-1] + np.arange(len(words))
         distinct, index = np.unique(token, return_inverse=True)

@@ -211,14 +211,13 @@ def _fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({"weights": [model.weights.tobytes()], "bias": [model.bias]})
 
 
-def score_texts(docs: DataFrame, model: Model) -> DataFrame:
-    """``docs``, whose text is in ``text``, with ``score`` from 0 to 1 added.
+def score_texts(docs: DataFrame, model: Model, name: str = "score") -> DataFrame:
+    """``docs``, whose text is in ``text``, with a score from 0 to 1 added under a ``name`` that they don't have yet.
 
-    Null and empty texts get the score of a text without words.  ``docs`` may not have a
-    column ``score`` of its own.
+    Null and empty texts get the score of a text without words.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return docs.mapInArrow(over_texts(_scorer(shared)), StructType([*docs.schema, StructField("score", DoubleType())]))
+    return docs.mapInArrow(over_texts(_scorer(shared)), StructType([*docs.schema, StructField(name, DoubleType())]))
 
 
 def _scorer(shared) -> Callable[[pa.RecordBatch], pa.RecordBatch]:

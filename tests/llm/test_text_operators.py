@@ -118,12 +118,12 @@ def test_language_model_counts_and_chances(spark, docs, empty, texts):
     lower = model._lower(model.look_up("after", np.sort(tokens >> np.uint64(32)))[0])
     assert lower.sum() == pytest.approx(1)
     trained = language_model.train(docs)
-    counts = Counter(w for x in [*texts, texts[3]] for w in [*(x or "").encode().split(), None])
+    counts = Counter(w for x in [*texts, texts[3]] for w in [*(x or "").encode().lower().split(), None])
     rows = language_model.score_texts(docs, trained).collect()
     total = sum(counts.values())
     assert trained.n_tokens == total and trained.n_words == len(counts)
     for r in rows:
-        mine = [*(r.text or "").encode().split(), None]
+        mine = [*(r.text or "").encode().lower().split(), None]
         want = sum(np.log10((counts[w] + 0.5) / (total + 0.5 * (len(counts) + 1))) for w in mine)
         assert (r.n_tokens, r.n_known) == (len(mine), len(mine)) and r.base_score == pytest.approx(want)
     assert sum(r.score - r.base_score for r in rows if r.doc_id != 3) > 0
@@ -249,6 +249,11 @@ def test_classifier_finds_held_out_and_misspelled_insults():
     assert toxicity.train(pa.array([], pa.string()), np.zeros(0)).score(pa.array(["x"]))[0] == pytest.approx(0.5)
 
 
+def test_a_score_can_stand_beside_a_column_of_that_name(docs):
+    scored = toxicity.score_texts(docs, toxicity.train(pa.array([], pa.string()), np.zeros(0)), "toxic_score")
+    assert scored.columns == [*docs.columns, "toxic_score"] and {r.score for r in scored.collect()} == {0.5}
+
+
 def test_classifier_learns_from_eight_thousand_labels(spark):
     rows = spark.range(9_000).select(F.col("id").alias("doc_id"), F.lit("river").alias("text"), F.lit(0).alias("toxic"))
     model = toxicity.train_on_labels(rows.drop("toxic"), rows.drop("text"))
