@@ -9,18 +9,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from access_ledger.llm.mixing import EPOCHS, SHARE, WEIGHTS, mix_documents, word_count
+from access_ledger.llm.mixing import EPOCHS, SHARE, WEIGHTS, mix_documents
 from access_ledger.llm.packing import BATCH_WORDS, BUCKETS, pack
 from access_ledger.llm.pseudonyms import pseudonym_key, pseudonymise_texts
 from access_ledger.llm.shared_files import new_folder
 from access_ledger.llm.similarity_join import one_of_each
 from access_ledger.llm.toxicity import THRESHOLD, score_texts, train_on_labels
 
+#: A word: a run of anything but ASCII white space.
+WORD = r"[^\x20\x09-\x0D]+"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that a classifier trained on ``labels`` does not take for toxic."""
     model = train_on_labels(docs, spark.read.parquet(f"{root}/labels.parquet"))
-    return score_texts(docs, model).filter(F.col("score") < THRESHOLD).drop("score")
+    return score_texts(docs, model, "_toxic").filter(F.col("_toxic") < THRESHOLD).drop("_toxic")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -42,7 +45,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def pack_batches(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents with the length bucket and the batch in which they are trained on."""
-    return pack(docs, word_count("text"), BUCKETS, BATCH_WORDS)
+    return pack(docs, F.regexp_count("text", F.lit(WORD)), BUCKETS, BATCH_WORDS)
 
 
 STAGES = [
