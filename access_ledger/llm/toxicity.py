@@ -217,11 +217,11 @@ def score_texts(docs: DataFrame, model: Model, name: str = "score") -> DataFrame
     Null and empty texts get the score of a text without words.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return docs.mapInArrow(over_texts(_scorer(shared)), StructType([*docs.schema, StructField(name, DoubleType())]))
+    return docs.mapInArrow(over_texts(_scorer(shared, name)), StructType([*docs.schema, StructField(name, DoubleType())]))
 
 
-def _scorer(shared) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
-    return lambda batch: batch.append_column("score", pa.array(shared.value.score(batch.column("text"))))
+def _scorer(shared, name: str) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
+    return lambda batch: batch.append_column(name, pa.array(shared.value.score(batch.column("text"))))
 
 
 def held_out():
