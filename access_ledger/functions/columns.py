@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SIDE_STATE = 1
@@ -74,14 +74,11 @@ def flagged_emails(admins="admin_members", plain="members") -> Column:
     return F.filter(F.concat(a, b), lambda s: s["email"].isNotNull())
 
 
-def any_of(conds) -> Column:
-    conds = list(conds)
-    return reduce(lambda x, y: x | y, conds) if conds else F.lit(False)
-
-
-def null_safe_on(left, right, cols) -> Column:
-    """Join condition matching ``cols`` with nulls equal to nulls (still an equi-join)."""
-    return reduce(lambda x, y: x & y, [left[c].eqNullSafe(right[c]) for c in cols])
+def join_matching_nulls(left: DataFrame, right: DataFrame, keys, how: str = "inner") -> DataFrame:
+    """``left`` joined with ``right`` where ``keys`` are equal, nulls included; still an equi-join."""
+    renamed = right.withColumnsRenamed({k: f"__{k}" for k in keys})
+    same = reduce(lambda x, y: x & y, [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys])
+    return left.join(renamed, same, how).drop(*[f"__{k}" for k in keys])
 
 
 def action_of(side: Column, remove: str, add: str) -> tuple[Column, Column]:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from access_ledger.plans import catalog, grants, listings, lookups, memberships, resources, roles
+from access_ledger.plans import catalog, grants, history, listings, lookups, memberships, resources, roles
 from access_ledger.streaming import ingest, refresh
 
 JOBS = {
@@ -86,6 +86,9 @@ JOBS = {
     # listing responses
     "ingest_listing_pages": listings.ingest_listing_pages,
     "expand_listing_grants": listings.expand_listing_grants,
+    # the past
+    "grant_history": history.grant_history,
+    "lookups_as_of": history.lookups_as_of,
     # streams
     "stream_membership_refresh": refresh.stream_membership_refresh,
     "stream_grant_refresh": refresh.stream_grant_refresh,

@@ -67,6 +67,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ("request_id", L), ("action", S), ("kind", S), ("id", S), ("name", S),
         ("warehouse_id", S), ("import_id", S), ("requested_at", TS),
     ),
+    "refactor_snapshots": _fields(
+        ("snapshot", S), ("kind", S), ("address", S), ("schema_version", I), ("attributes", S),
+    ),
+    "declared_role_edges": _fields(("edge_id", L), ("parent_role_name", S), ("child_role_name", S)),
     "render_settings": _fields(("setting", S), ("value", S)),
     "listing_pages": _fields(
         ("page_id", L), ("endpoint", S), ("request_path", S), ("status", I),
