@@ -96,6 +96,7 @@ JOBS = {
     # whole catalog
     "audit_catalog_access": catalog.audit_catalog_access,
     "detect_resource_drift": catalog.detect_resource_drift,
+    "plan_catalog_imports": catalog.plan_catalog_imports,
     "reconcile_whole_catalog": catalog.reconcile_whole_catalog,
 }
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from access_ledger.functions.columns import join_ids
-from access_ledger.operators import reconcile, refresh, resolve, validate
+from access_ledger.operators import adoption, reconcile, refresh, resolve, validate
 from access_ledger.plans import grants as grant_jobs
 from access_ledger.plans import memberships as member_jobs
 from access_ledger.plans import roles as role_jobs
@@ -153,3 +153,13 @@ def reconcile_whole_catalog(spark: SparkSession, root: str) -> DataFrame:
         edges.select(F.lit("role_edges").alias("area"), F.col("parent_role_name").alias("key"), F.col("child_role_name").alias("item"),
                      b.alias("flag"), "action", "phase"),
     ]).select(*CHANGE_COLUMNS)
+
+
+def plan_catalog_imports(spark: SparkSession, root: str) -> DataFrame:
+    """Everything the service holds that no recorded resource manages, with the id to import it by."""
+    cat = Catalog(spark, root)
+    held = adoption.held_objects(
+        cat.warehouse_listing, cat.storage_profiles, cat.namespace_listing, cat.role_docs, cat.grant_listing, cat.resource_snapshots
+    )
+    managed = adoption.managed_identities(cat.resource_snapshots, cat.membership_sets, cat.grant_sets, cat.role_docs, cat.namespace_listing)
+    return adoption.plan_catalog_imports(held, managed)
