@@ -71,6 +71,7 @@ JOBS = {
     "refresh_role_mappings": resources.refresh_role_mappings,
     "upgrade_databases": resources.upgrade_databases,
     "upgrade_recorded_state": resources.upgrade_recorded_state,
+    "moved_resources": resources.moved_resources,
     "quarantine_resource_rows": resources.quarantine_resource_rows,
     "duplicate_addresses": resources.duplicate_addresses,
     "validate_required": resources.validate_required,
@@ -78,6 +79,7 @@ JOBS = {
     "lookup_warehouses": lookups.lookup_warehouses,
     "lookup_storage_profiles": lookups.lookup_storage_profiles,
     "lookup_databases": lookups.lookup_databases,
+    "suggest_names": lookups.suggest_names,
     "warehouse_name_conflicts": lookups.warehouse_name_conflicts,
     "dangling_references": lookups.dangling_references,
     "resolve_import_requests": lookups.resolve_import_requests,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from access_ledger.operators import render, resolve, validate
+from access_ledger.operators import render, resolve, suggest, validate
 from access_ledger.plans.outputs import read_table, version_folder, write_table
 from access_ledger.sources.tables import Catalog
 
@@ -68,3 +68,9 @@ def render_compute_configs(spark: SparkSession, root: str) -> DataFrame:
     """Cluster configuration per compute-config request; ``render_settings`` has the catalog's address."""
     cat = Catalog(spark, root)
     return render.render_compute_configs(cat.catalog_requests, cat.warehouse_listing, *render_parameters(cat.render_settings, "uri_template"))
+
+
+def suggest_names(spark: SparkSession, root: str) -> DataFrame:
+    """The known email or role name that was probably meant for each one that does not resolve."""
+    cat = Catalog(spark, root)
+    return suggest.suggest_names(cat.membership_sets, cat.org_members, cat.catalog_requests, cat.role_docs)

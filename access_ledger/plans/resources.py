@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from access_ledger.operators import reconcile, refresh, resolve, validate
+from access_ledger.operators import reconcile, refresh, renames, resolve, validate
 from access_ledger.plans.outputs import read_table, version_folder, write_table
 from access_ledger.sources.tables import Catalog
 
@@ -117,3 +117,15 @@ def validate_required(spark: SparkSession, root: str) -> DataFrame:
     """Declared resources missing a required attribute."""
     cat = Catalog(spark, root)
     return validate.validate_required(cat.resource_snapshots, cat.grant_sets, cat.membership_sets)
+
+
+def moved_resources(spark: SparkSession, root: str) -> DataFrame:
+    """Resources that only got a new address; also writes the recorded state with the new addresses.
+
+    Without the renaming, the next plan would tear these resources down and create them again.
+    """
+    snapshots = Catalog(spark, root).refactor_snapshots
+    folder = version_folder(spark, "moved_resources", root)
+    moves = read_table(spark, write_table(renames.moved_resources(snapshots), folder, "moves"))
+    write_table(renames.rename_recorded(snapshots, moves), folder, "resource_snapshots")
+    return moves
