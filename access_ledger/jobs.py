@@ -60,6 +60,8 @@ JOBS = {
     "reconcile_role_edges": roles.reconcile_role_edges,
     "guard_role_deletes": roles.guard_role_deletes,
     "lookup_roles": roles.lookup_roles,
+    "role_components": roles.role_components,
+    "redundant_role_edges": roles.redundant_role_edges,
     "refresh_roles": roles.refresh_roles,
     # other resources
     "plan_resource_changes": resources.plan_resource_changes,

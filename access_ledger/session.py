@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 OUTPUT_CONF = "spark.accessledger.outputDir"
@@ -59,6 +59,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the checkpoint folder and read back, for jobs that go round by round.
+
+    Like a checkpoint this ends the lineage.  Its size is then known too, where the estimate for
+    a checkpoint is carried on and multiplied by the joins of every round.
+    """
+    path = os.path.join(ensure_checkpoint_dir(df.sparkSession), f"table-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def job_folder(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     """A folder for one job's outputs under the shared root.
 
