@@ -93,6 +93,7 @@ JOBS = {
     # the past
     "grant_history": history.grant_history,
     "lookups_as_of": history.lookups_as_of,
+    "refresh_changed_keys": history.refresh_changed_keys,
     # streams
     "stream_membership_refresh": refresh.stream_membership_refresh,
     "stream_grant_refresh": refresh.stream_grant_refresh,

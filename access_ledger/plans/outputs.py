@@ -57,3 +57,10 @@ def read_table(spark: SparkSession, path: str, fmt: str = "parquet", schema=None
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(path)
+
+
+def complete_table(spark: SparkSession, folder: str) -> str | None:
+    """A table that some run has written to the end under ``folder``, or None; unfinished ones are passed over."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(folder, "*", "_SUCCESS"))
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    return min((f.getPath().getParent().toString() for f in found), default=None)
