@@ -60,6 +60,7 @@ JOBS = {
     "reconcile_role_edges": roles.reconcile_role_edges,
     "guard_role_deletes": roles.guard_role_deletes,
     "lookup_roles": roles.lookup_roles,
+    "machine_identity_access": roles.machine_identity_access,
     "role_components": roles.role_components,
     "redundant_role_edges": roles.redundant_role_edges,
     "refresh_roles": roles.refresh_roles,
@@ -73,6 +74,7 @@ JOBS = {
     "refresh_role_mappings": resources.refresh_role_mappings,
     "upgrade_databases": resources.upgrade_databases,
     "upgrade_recorded_state": resources.upgrade_recorded_state,
+    "reconcile_storage_profiles": resources.reconcile_storage_profiles,
     "moved_resources": resources.moved_resources,
     "quarantine_resource_rows": resources.quarantine_resource_rows,
     "duplicate_addresses": resources.duplicate_addresses,

@@ -44,7 +44,8 @@ def _storage_policy(bucket, bucket_actions, object_actions) -> F.Column:
     ))
 
 
-def _trust_policy(organization_id: str, trusted_account: str, signer_role_prefix: str) -> F.Column:
+def trust_policy(organization_id: str, trusted_account: str, signer_role_prefix: str) -> F.Column:
+    """The document that lets the service's signer roles assume a storage role."""
     principal = F.struct(F.lit(f"arn:aws:iam::{trusted_account}:root").alias("AWS"))
     condition = F.struct(
         F.struct(F.lit(organization_id).alias("sts:ExternalId")).alias("StringEquals"),
@@ -69,7 +70,7 @@ def render_access_policies(
         "id",
         _storage_policy(F.col("id"), READ_WRITE_BUCKET_ACTIONS, READ_WRITE_OBJECT_ACTIONS).alias("read_write_policy"),
         _storage_policy(F.col("id"), READ_ONLY_BUCKET_ACTIONS, READ_ONLY_OBJECT_ACTIONS).alias("read_only_policy"),
-        _trust_policy(organization_id, trusted_account, signer_role_prefix).alias("trust_policy"),
+        trust_policy(organization_id, trusted_account, signer_role_prefix).alias("trust_policy"),
     )
 
 

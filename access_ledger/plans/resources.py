@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from access_ledger.operators import reconcile, refresh, renames, resolve, validate
+from access_ledger.operators import profiles, reconcile, refresh, renames, resolve, validate
+from access_ledger.plans.lookups import render_parameters
 from access_ledger.plans.outputs import read_table, version_folder, write_table
 from access_ledger.sources.tables import Catalog
 
@@ -129,3 +130,19 @@ def moved_resources(spark: SparkSession, root: str) -> DataFrame:
     moves = read_table(spark, write_table(renames.moved_resources(snapshots), folder, "moves"))
     write_table(renames.rename_recorded(snapshots, moves), folder, "resource_snapshots")
     return moves
+
+
+def reconcile_storage_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh the recorded storage profiles, plan their changes and render each bucket's trust policy.
+
+    Writes the refreshed state as one complete version, and as violations the rows that
+    don't parse and the recorded profiles that the service doesn't list.
+    """
+    cat = Catalog(spark, root)
+    parameters = render_parameters(cat.render_settings, "organization_id", "trusted_account", "signer_role_prefix")
+    folder = version_folder(spark, "reconcile_storage_profiles", root)
+    refreshed = read_table(spark, write_table(refresh.refresh_storage_profiles(cat.resource_snapshots, cat.storage_profiles), folder, "refreshed"))
+    plan = read_table(spark, write_table(profiles.plan_storage_profiles(cat.resource_snapshots, refreshed, *parameters), folder, "plan"))
+    write_table(profiles.refreshed_profile_state(cat.resource_snapshots, refreshed), folder, "next_state")
+    write_table(plan.filter("action IN ('invalid', 'error')").select("address", F.col("action").alias("code"), "id"), folder, "violations")
+    return plan
