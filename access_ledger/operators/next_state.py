@@ -18,13 +18,18 @@ _SETS = ["privileges", "privileges_with_grant"]
 _GRANT_COLUMNS = ["scope", "warehouse_id", "role_name", "database_name", *_SETS, "role_id", "database_id", "grant_id"]
 
 
-def next_grant_sets(grant_sets: DataFrame, grant_listing: DataFrame, role_docs: DataFrame, namespace_listing: DataFrame) -> DataFrame:
+def next_grant_sets(
+    grant_sets: DataFrame, grant_listing: DataFrame, role_docs: DataFrame, namespace_listing: DataFrame, current: DataFrame | None = None
+) -> DataFrame:
     """The recorded grant resources after a reconcile, one row per address in the columns of ``grant_sets``.
 
     A valid declared resource is recorded as declared.  One whose declared database labels
     are not allowed keeps its recorded key with the current grants there.  A resource no
     longer declared is gone, but a version-0 record whose names don't resolve stays as it is.
     Sets are sorted and distinct; an empty one is null.
+
+    ``current`` has the current grants of recorded resources (``address``, ``privilege``,
+    ``with_grant``) where a job has them already; otherwise they are read from the export.
     """
     bad = (F.col("scope") == "database") & (has_bad_privilege(_SETS[0], DATABASE_PRIVILEGES) | has_bad_privilege(_SETS[1], DATABASE_PRIVILEGES))
     desired = grant_sets.filter("snapshot = 'desired'").groupBy("address").agg(
@@ -39,8 +44,13 @@ def next_grant_sets(grant_sets: DataFrame, grant_listing: DataFrame, role_docs:
     known = recorded.filter("schema_version = 1").unionByName(
         old.drop("role_id", "database_id").join(upgraded.select("address", "role_id", "database_id"), "address").withColumn("schema_version", F.lit(1))
     ).join(desired.filter("invalid"), "address", "left_semi")
-    current = refresh_grant_sets(known.withColumn("snapshot", F.lit("state")), grant_listing).select("address", *_SETS)
-    rows = declared.unionByName(known.drop(*_SETS).join(current, "address")).unionByName(stuck)
+    if current is None:
+        sets = refresh_grant_sets(known.withColumn("snapshot", F.lit("state")), grant_listing).select("address", *_SETS)
+    else:
+        sets = current.groupBy("address").agg(
+            *(F.collect_set(F.when(F.col("with_grant") == option, F.col("privilege"))).alias(c) for c, option in zip(_SETS, (False, True), strict=True))
+        )
+    rows = declared.unionByName(known.drop(*_SETS).join(sets, "address", "left")).unionByName(stuck)
 
     upright = F.col("schema_version") == 1
     grant_id = F.when(F.col("scope") == "warehouse", join_ids("warehouse_id", "role_id")).otherwise(join_ids("warehouse_id", "database_id", "role_id"))

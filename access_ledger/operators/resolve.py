@@ -250,7 +250,10 @@ def resolve_import_requests(catalog_requests: DataFrame, role_docs: DataFrame, s
 
 
 def import_database_grants(catalog_requests: DataFrame, role_docs: DataFrame, grant_listing: DataFrame) -> DataFrame:
-    """Adopt existing database grants: parse the id, resolve the role, read the key's current sets."""
+    """Adopt existing database grants: parse the id, resolve the role, read the key's current sets.
+
+    Only the requested keys' rows of the export are read into the latest-fetch step.
+    """
     req = requests_of(catalog_requests, "import", "database_grants").select(
         "request_id", F.expr("split(import_id, '/', 3)").alias("parts")
     )
@@ -263,7 +266,8 @@ def import_database_grants(catalog_requests: DataFrame, role_docs: DataFrame, gr
     )
     roles = _role_ids_by_name(role_docs)
     j = req.join(roles, req["__role_name"] == roles["__name"], "left")
-    sets = collapse_grants(current_grants(grant_listing.filter(F.col("scope") == "database"))).select(
+    asked = j.select("warehouse_id", "database_id", F.col("__role").alias("role_id")).dropna()
+    sets = collapse_grants(current_grants(grant_listing, scope="database", keys=asked)).select(
         "warehouse_id", "database_id", F.col("role_id").alias("__role"), "privileges", "privileges_with_grant"
     )
     j = j.join(sets, ["warehouse_id", "database_id", "__role"], "left")

@@ -151,7 +151,7 @@ def reconcile_database_grants(spark: SparkSession, root: str, folder: str | None
     """
     cat = Catalog(spark, root)
     (current, declared, invalid, _), failures = database_grant_sides(cat, upgrade=True)
-    current, declared = current.persist(StorageLevel.MEMORY_AND_DISK), declared.persist(StorageLevel.MEMORY_AND_DISK)
+    current = current.persist(StorageLevel.MEMORY_AND_DISK)  # for the changes and for the next state
     key = reconcile.DATABASE_GRANT_KEY
     folder = folder or version_folder(spark, "reconcile_database_grants", root)
     try:
@@ -162,10 +162,9 @@ def reconcile_database_grants(spark: SparkSession, root: str, folder: str | None
         write_table(bad.unionByName(failures), folder, "violations")
         write_table(batches.grant_batches(changes), folder, "payloads", partition_by=["phase"], fmt="json")
         recorded = cat.grant_sets.filter(F.col("scope") == "database")
-        write_table(next_state.next_grant_sets(recorded, cat.grant_listing, cat.role_docs, cat.namespace_listing), folder, "next_state")
+        write_table(next_state.next_grant_sets(recorded, cat.grant_listing, cat.role_docs, cat.namespace_listing, current), folder, "next_state")
     finally:
         current.unpersist()
-        declared.unpersist()
     return changes
 
 
@@ -179,25 +178,25 @@ def reconcile_warehouse_grants(spark: SparkSession, root: str, folder: str | Non
     cat = Catalog(spark, root)
     key = list(reconcile.WAREHOUSE_GRANT_KEY)
     current, declared, invalid, _ = reconcile.grant_sides(cat.grant_sets, cat.grant_listing, "warehouse", key)
-    current, declared = current.persist(StorageLevel.MEMORY_AND_DISK), declared.persist(StorageLevel.MEMORY_AND_DISK)
+    current = current.persist(StorageLevel.MEMORY_AND_DISK)  # for the changes and for the next state
     folder = folder or version_folder(spark, "reconcile_warehouse_grants", root)
     try:
         changes = read_table(spark, write_table(reconcile.grant_changes(current, declared, invalid, key), folder, "changes"))
         payloads = batches.grant_batches(changes.withColumn("database_id", F.lit(None).cast("string")))
         write_table(payloads.drop("database_id"), folder, "payloads", partition_by=["phase"], fmt="json")
         recorded = cat.grant_sets.filter(F.col("scope") == "warehouse")
-        write_table(next_state.next_grant_sets(recorded, cat.grant_listing, cat.role_docs, cat.namespace_listing), folder, "next_state")
+        write_table(next_state.next_grant_sets(recorded, cat.grant_listing, cat.role_docs, cat.namespace_listing, current), folder, "next_state")
     finally:
         current.unpersist()
-        declared.unpersist()
     return changes
 
 
 def import_database_grants(spark: SparkSession, root: str) -> DataFrame:
     """Adopt existing database grants named by import requests into the recorded state.
 
-    Writes the adopted rows (as recorded grant resources) and the malformed or unresolved
-    requests as violations; returns one row per request.
+    Writes the whole recorded state with the adopted grant resources, each under its grant
+    id as address, in the columns of ``grant_sets``, and the malformed or unresolved requests
+    as violations; returns one row per request.
     """
     cat = Catalog(spark, root)
     result = resolve.import_database_grants(cat.catalog_requests, cat.role_docs, cat.grant_listing)
@@ -205,10 +204,11 @@ def import_database_grants(spark: SparkSession, root: str) -> DataFrame:
     result = read_table(spark, write_table(result, folder, "requests"))
     adopted = result.filter(F.col("status") == "ok").select(
         F.lit("state").alias("snapshot"), F.col("grant_id").alias("address"), F.lit("database").alias("scope"),
-        F.lit(1).alias("schema_version"), "grant_id", "role_id", "warehouse_id", "database_id",
-        "privileges", "privileges_with_grant",
-    )
-    write_table(adopted, folder, "adopted_state")
+        F.lit(1).alias("schema_version"), "grant_id", "role_id", F.lit(None).cast("string").alias("role_name"), "warehouse_id", "database_id",
+        F.lit(None).cast("string").alias("database_name"), "privileges", "privileges_with_grant",
+    ).dropDuplicates(["address"])
+    others = cat.grant_sets.filter("snapshot = 'state'").join(adopted, "address", "left_anti").select(*adopted.columns)
+    write_table(others.union(adopted), folder, "grant_sets")
     write_table(
         result.filter(F.col("status") != "ok").select(
             F.lit("database_grants").alias("kind"), F.col("request_id").cast("string").alias("address"),

@@ -6,6 +6,7 @@ import pytest
 
 from access_ledger.jobs import JOBS
 from access_ledger.operators import next_state, reconcile
+from access_ledger.plans import outputs
 from access_ledger.sources.tables import Catalog
 from tests.frames import grant_set, listed_grant, table
 
@@ -30,6 +31,9 @@ def test_grant_resources_are_recorded_whole(spark):
     listing = table(spark, "grant_listing", [listed_grant("w", "d3", "r", "LIST_TABLES", True)])
     nxt = next_state.next_grant_sets(sets, listing, table(spark, "role_docs", []), table(spark, "namespace_listing", []))
     assert nxt.columns == sets.columns
+    known = spark.createDataFrame([("bad", "LIST_TABLES", True), ("changed", "OTHER", False)], "address string, privilege string, with_grant boolean")
+    given = next_state.next_grant_sets(sets, listing.limit(0), table(spark, "role_docs", []), table(spark, "namespace_listing", []), known)
+    assert sorted(map(repr, given.collect())) == sorted(map(repr, nxt.collect()))
     got = {r["address"]: (r["schema_version"], r["grant_id"], r["role_name"], r["privileges"], r["privileges_with_grant"]) for r in nxt.collect()}
     assert got == {
         "changed": (1, "w/d/r", None, ["CREATE_TABLE", "LIST_TABLES"], None),
@@ -72,3 +76,12 @@ def test_edges_below_an_unread_parent_stay_recorded(spark):
     rows = table(spark, "resource_snapshots", [edge("state", "a", "ghost"), edge("state", "b", "known"), edge("desired", "d", "new"), edge("state", "d", "ghost")])
     unread = spark.createDataFrame([("ghost", "c")], "parent_role_name string, child_role_name string")
     assert sorted(map(tuple, next_state.next_role_edges(rows, unread).collect())) == [("a", "ghost", "c"), ("d", "new", "c")]
+
+
+def test_adopted_grants_join_the_recorded_state(spark, root):
+    adopted = {r.grant_id for r in JOBS["import_database_grants"](spark, root).filter("status = 'ok'").collect()}
+    folder = os.path.join(outputs.run_folder(spark, "import_database_grants", root), "versions")
+    after = spark.read.parquet(os.path.join(folder, max(os.listdir(folder)), "grant_sets"))
+    recorded = Catalog(spark, root).grant_sets.filter("snapshot = 'state'")
+    assert adopted and after.columns == recorded.columns
+    assert {r.address for r in after.select("address").collect()} == adopted | {r.address for r in recorded.select("address").collect()}

@@ -50,7 +50,7 @@ def test_refreshed_profiles_stay_as_they_are(spark, data_dir):
 
 
 def test_identities_hold_the_current_grants_of_their_own_role(spark):
-    account = lambda address, **a: row("observed", address, kind="service_account", **a)
+    account = lambda address, text=None, **a: row("observed", address, text, kind="service_account", **a)
     mapping = lambda address, **a: row("observed", address, kind="role_mapping", **a)
     rows = [
         account("a", id="acc", role_id="r"), account("a", id="acc", role_id="r"), account("b", id=None, role_id="r"), account("c", id="none", role_id="R"), account("d", '{"id": "x"'),
