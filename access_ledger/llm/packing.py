@@ -64,7 +64,8 @@ def pack(docs: DataFrame, length: Column, buckets: int, batch_words: int) -> Dat
     bins = sorted((x["longest"], x["n"]) for x in found.collect())
     ends = best_buckets(*np.array(bins, float).reshape(-1, 2).T, buckets) if bins else [0]
     lengths = F.array(*map(F.lit, ends))
-    bucket = F.size(F.filter(lengths, lambda end: end < F.col("length")))
+    # Named once for each end, a costly length is worked out once a row; inside a lambda it would be for each end.
+    bucket = sum(((F.col("length") > end).cast("int") for end in ends), F.lit(0))
     padded = F.element_at(lengths, F.col("bucket") + 1).cast("long")
     placed = rows.withColumn("bucket", bucket).withColumn("key", random_key("row.doc_id", "row.text"))
     placed = placed.withColumn("range", range_of(F.col("key")))
