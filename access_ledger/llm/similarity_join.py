@@ -7,12 +7,18 @@ enough shingles in common for a linked pair to be among them.  No link is missed
 * Of two linked sets, each lacks few of the other's shingles.  So it is enough to enter the
   first shingles of each set, in an order common to all, and a few more: that many must be shared.
 * The order puts rare shingles first.  Passages that many documents share hardly enter.
+
+Near copies of one text fill many groups, each of which has most shingles of the others.  So
+opened groups are not compared as wholes at once.  First each group is compared within, and
+one set of it visits the other group.  That mostly joins all copies.  Then only sets that are
+not yet joined with most of the other group visit it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import product
+from itertools import batched, groupby, product
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +34,8 @@ COUNTERS, _PIECES = 1 << 22, 64
 GROUP_SHINGLES = 1 << 18
 #: Shingle columns compared at once, and sets of either side, which bounds the working arrays whatever the size of a group.
 _COLUMNS, _SETS = 2048, 1024
+#: Sets that visit a group in one task, about; for more, the group is sent to several tasks.
+VISITORS = 1 << 13
 
 
 def count_sketch(rows: DataFrame, hashes: Callable[[pa.RecordBatch], np.ndarray], text: str | None = None) -> np.ndarray:
@@ -167,32 +175,33 @@ def links_between(left: list[np.ndarray], right: list[np.ndarray], percent: int)
 
 
 def _compare(percent: int):
-    """Compare the sets of two groups; ``a`` and ``b`` of the result link every set to one it is joined with."""
+    """Compare each group's sets with its visitors, and where ``within`` is set also with each other.
+
+    Rows are sorted by ``home`` and ``part``, a group's own sets before its visitors.  ``a``
+    and ``b`` of the result link every set to one it is joined with.
+    """
 
     def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, at = {}, None
-        for batch in batches:
-            for a, b, group, name, shingles in zip(*(batch.column(c).to_pylist() for c in ("a", "b", "group", "set_id", "shingles")), strict=True):
-                if (a, b) != at:
-                    if held:
-                        yield joined(*at, held)
-                    held, at = {}, (a, b)
-                held[name] = group, np.frombuffer(shingles, np.uint64)
-        if held:
-            yield joined(*at, held)
-
-    def joined(a: int, b: int, held: dict) -> pa.RecordBatch:
-        left, right = ([k for k, (group, _) in held.items() if group == side] for side in (a, b))
-        if not left or not right:
-            return pa.RecordBatch.from_pydict({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+        columns = ("home", "part", "guest", "within", "set_id", "shingles")
+        rows = (row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in columns), strict=True))
+        for _, met in groupby(rows, itemgetter(0, 1)):
+            own, roots = {}, {}
+            for (guest, within), some in groupby(met, itemgetter(2, 3)):
+                for block in batched(some, _SETS) if guest else [some]:
+                    sets = {name: np.frombuffer(shingles, np.uint64) for *_, name, shingles in block}
+                    own = own if guest else sets
+                    if guest or within:
+                        yield joined(own, sets, roots)
+
+    def joined(own: dict, others: dict, roots: dict[int, int]) -> pa.RecordBatch:
         # A tree is enough to join what is linked: each set to the first it is linked with, and those to each other.
-        pairs, roots = [], {}
-        for some, others in product(_parts(left), _parts(right)):
-            for i, j in np.argwhere(links_between([held[k][1] for k in some], [held[k][1] for k in others], percent)):
-                x, y = _root(roots, some[i]), _root(roots, others[j])
+        pairs = []
+        for some, more in product(_parts([*own]), _parts([*others])):
+            for i, j in np.argwhere(links_between([own[k] for k in some], [others[k] for k in more], percent)):
+                x, y = _root(roots, some[i]), _root(roots, more[j])
                 if x != y:
                     roots[max(x, y)] = min(x, y)
-                    pairs.append((some[i], others[j]))
+                    pairs.append((some[i], more[j]))
         x, y = zip(*pairs, strict=True) if pairs else ([], [])
         return pa.RecordBatch.from_pydict({"a": pa.array(x, pa.int64()), "b": pa.array(y, pa.int64())})
 
@@ -210,53 +219,103 @@ def _root(roots: dict[int, int], node: int) -> int:
     return node
 
 
-def similar_documents(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs`` (``doc_id``, ``text``).
+def _visit(opened: DataFrame, visits: DataFrame, percent: int, within: bool) -> DataFrame:
+    """Links (``a``, ``b``) of the sets in ``visits`` (``set_id``, ``home``) with those of the group they visit.
 
-    Texts are linked if their sets of ``size``-word shingles, A-Z folded, have at least
-    ``percent`` of their union in common.  ``component_id`` is the smallest id that links
-    reach.  A text with fewer words is one shingle; a null or empty text has none and is
-    linked with nothing.  Repeated ids stay separate rows; null ids are never the smallest.
+    ``within`` also compares every group of ``opened`` with itself.
+    """
+    load = visits.groupBy("home").agg(F.floor(F.count("*") / VISITORS).cast("int").alias("last"))
+    guests = visits.join(load, "home").join(opened.select("set_id", "shingles"), "set_id")
+    part = F.pmod(F.xxhash64("set_id"), F.col("last") + 1).cast("int")
+    guests = guests.select("home", part.alias("part"), F.lit(True).alias("guest"), F.lit(False).alias("within"), "set_id", "shingles")
+    own = opened.withColumnRenamed("group", "home").join(load, "home", "left" if within else "inner")
+    own = own.withColumn("part", F.explode(F.sequence(F.lit(0), F.coalesce("last", F.lit(0)))))
+    own = own.select("home", "part", F.lit(False).alias("guest"), (F.lit(within) & (F.col("part") == 0)).alias("within"), "set_id", "shingles")
+    rows = own.union(guests).repartition("home", "part").sortWithinPartitions("home", "part", "guest")
+    return rows.mapInArrow(releasing(_compare(percent)), "a long, b long")
+
+
+def _join_groups(opened: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """``node`` and ``root`` of all joined sets in ``opened`` (``set_id``, ``group``, ``shingles``).
+
+    ``pairs`` has the groups ``a`` and ``b`` between which there may be links.
     """
-    docs, spark = docs.select("doc_id", "text"), docs.sparkSession
+    groups = opened.groupBy("group").agg(F.struct(F.count("*").alias("n"), F.col("group"), F.min("set_id").alias("set_id")).alias("it"))
+    sides = [groups.select(F.col("group").alias(c), F.col("it").alias(f"{c}_it")) for c in ("a", "b")]
+    both = pairs.join(sides[0], "a").join(sides[1], "b").select(F.least("a_it", "b_it").alias("small"), F.greatest("a_it", "b_it").alias("large"))
+    both = both.select("small", F.col("large.group").alias("home")).checkpoint()
+    joined = connected(_visit(opened, both.select("small.set_id", "home"), percent, within=True))
+
+    # A set need not visit a group if it is joined with the group's largest component: whatever
+    # else is there visits the set's own group.  A small group of one set has made its visit.
+    members = opened.select("set_id", "group").join(joined.withColumnRenamed("node", "set_id"), "set_id", "left")
+    members = members.withColumn("root", F.coalesce("root", "set_id")).checkpoint()
+    parts = members.groupBy("group", "root").agg(F.count("*").alias("n"))
+    most = parts.groupBy(F.col("group").alias("home")).agg(F.max(F.struct("n", "root")).root.alias("most"))
+    left = both.filter("small.n > 1").select(F.col("small.group").alias("group"), "home").join(most, "home")
+    there = left.join(parts, "group")
+    back = there.filter("root = most").select(F.col("home").alias("group"), F.col("group").alias("home"), "most").join(parts, "group")
+    visits = there.union(back.select(there.columns)).filter("root != most").select("group", "root", "home")
+    visits = members.join(visits, ["group", "root"]).select("set_id", "home")
+    return connected(joined.toDF("a", "b").union(_visit(opened, visits, percent, within=False)))
+
+
+def _rooted(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """``doc_id``, ``text_hash``, ``n_shingles`` and ``root`` of every row; joined texts have the same root."""
+    docs, spark = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")), docs.sparkSession
     counts = count_sketch(docs, lambda b: Sets(b.column("text"), size).shingles, "text")
     shared = spark.sparkContext.broadcast(counts)
 
     def describe(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = Sets(batch.column("text"), size, shared.value)
-        columns = [batch.column("doc_id"), pa.array(sets.sizes), pa.array(signed(sets.ids)), pa.array(signed(sets.groups))]
-        return pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_id", "group"])
+        columns = [batch.column("doc_id"), batch.column("text_hash"), *map(pa.array, (sets.sizes, signed(sets.ids), signed(sets.groups)))]
+        return pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "n_shingles", "set_id", "group"])
 
-    sets = docs.mapInArrow(over_texts(describe), "doc_id long, n_shingles long, set_id long, group long").checkpoint()
+    sets = docs.mapInArrow(over_texts(describe), "doc_id long, text_hash long, n_shingles long, set_id long, group long").checkpoint()
     matrix = docs.mapInArrow(over_texts(_entries(shared, size, percent)), "shingle long, group long, least int")
     matrix = matrix.repartition("shingle").groupBy("shingle", "group").agg(F.min("least").alias("least"))
     other = matrix.select("shingle", F.col("group").alias("b"), F.col("least").alias("other"))
     met = matrix.withColumnRenamed("group", "a").join(other, "shingle").filter("a < b")
     met = met.groupBy("a", "b").agg(F.count("*").alias("n"), F.min(F.least("least", "other")).alias("least"))
-    alone = sets.filter("n_shingles > 0").groupBy("group").agg(F.min("set_id").alias("x"), F.max("set_id").alias("y")).filter("x != y")
-    pairs = met.filter("n >= least").select("a", "b").union(alone.select("group", "group")).checkpoint()
-    sides = pairs.select(F.explode(F.array_distinct(F.array("a", "b"))).alias("group"), "a", "b")
-    flags = count_sketch(sides.select("group"), lambda b: b.column("group").to_numpy().view(np.uint64)) > 0
+    pairs = met.filter("n >= least").select("a", "b").checkpoint()
+    several = sets.filter("n_shingles > 0").groupBy("group").agg(F.min("set_id").alias("x"), F.max("set_id").alias("y")).filter("x != y")
+    wanted = several.select("group").union(pairs.select(F.explode(F.array("a", "b"))))
+    flags = count_sketch(wanted, lambda b: b.column("group").to_numpy().view(np.uint64)) > 0
     opened = docs.mapInArrow(_opened_sets(shared, spark.sparkContext.broadcast(flags), size), "group long, set_id long, shingles binary")
-    compared = opened.join(sides, "group").repartition("a", "b").sortWithinPartitions("a", "b")
-    roots = connected(compared.mapInArrow(releasing(_compare(percent)), "a long, b long"))
-    joined = sets.join(roots, F.col("set_id") == F.col("node"), "left").withColumn("root", F.coalesce("root", "set_id"))
+    roots = _join_groups(opened.dropDuplicates(["set_id"]).checkpoint(), pairs, percent)
+    joined = sets.join(roots, F.col("set_id") == F.col("node"), "left")
+    return joined.select("doc_id", "text_hash", "n_shingles", F.coalesce("root", "set_id").alias("root"))
+
+
+def similar_documents(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs`` (``doc_id``, ``text``).
+
+    Texts are linked if their sets of ``size``-word shingles, A-Z folded, have at least
+    ``percent`` of their union in common.  ``component_id`` is the smallest id that links
+    reach.  A text with fewer words is one shingle; a null or empty text has none and is
+    linked with nothing.  Repeated ids stay separate rows; null ids are never the smallest.
+    """
+    joined = _rooted(docs, size, percent)
     least = joined.filter("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("least"))
     component = F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("doc_id"))
     return joined.join(least, "root", "left").select("doc_id", "n_shingles", component.alias("component_id"))
 
 
 def one_of_each(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """``docs`` without near copies: of each component, the document with the smallest id stays.
+    """``docs`` without near copies: of each component, one row with the smallest id stays.
 
-    ``doc_id`` must tell documents apart.  Rows that repeat an id and its text count once,
-    and documents without an id all stay.
+    Rows without an id go before others, and of several texts with the smallest id one stays.
+    Other texts with the id of a removed row stay.  Of texts without words only those that
+    repeat an id and its text go.
     """
-    found = similar_documents(docs, size, percent)
-    left = docs.join(found.filter("doc_id != component_id").select("doc_id").distinct(), "doc_id", "left_anti")
-    rows = left.select(F.struct(*docs.columns).alias("row"), F.xxhash64("text").alias("text_hash"), "doc_id")
-    first = F.row_number().over(Window.partitionBy("doc_id", "text_hash").orderBy(F.lit(0)))
-    return rows.withColumn("n", first).filter("n = 1 OR doc_id IS NULL").select("row.*")
+    found = _rooted(docs, size, percent).filter("n_shingles > 0").select("root", F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "text_hash").alias("it"))
+    first = found.groupBy("root").agg(F.min("it").alias("first"))
+    gone = found.distinct().join(first, "root").filter("it != first").select(F.col("it.doc_id").alias("id"), F.col("it.text_hash").alias("hash"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64("text").alias("text_hash"), "doc_id")
+    left = rows.join(gone, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")), "left_anti")
+    nth = F.row_number().over(Window.partitionBy("doc_id", "text_hash").orderBy(F.lit(0)))
+    wordless = ~F.coalesce("row.text", F.lit("")).rlike(r"[^\x20\x09-\x0D]")
+    return left.withColumn("nth", nth).filter((F.col("nth") == 1) | F.isnull("doc_id") & wordless).select("row.*")
 
 
 def link_documents(spark: SparkSession, root: str) -> DataFrame:

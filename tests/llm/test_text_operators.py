@@ -85,13 +85,56 @@ def test_a_large_group_in_one_task_is_counted_and_compared_in_parts(spark, monke
     counts = similarity_join.count_sketch(rows.union(rows), lambda b: b.column("hash").to_numpy().astype(np.uint64))
     assert counts[7] == 138_000 and counts[69_500] == 2 and counts.sum() == 140_000
     sets = [np.array([*range(20), 100 + i], np.uint64).tobytes() for i in range(1500)]
-    group = pa.RecordBatch.from_pydict({"a": [1] * 1500, "b": [1] * 1500, "group": [1] * 1500, "set_id": range(1500), "shingles": sets})
+    same = {"home": [1] * 1500, "part": [0] * 1500, "guest": [False] * 1500, "within": [True] * 1500}
+    group = pa.RecordBatch.from_pydict(same | {"set_id": range(1500), "shingles": sets})
     sizes, compare = [], similarity_join.links_between
     monkeypatch.setattr(similarity_join, "links_between", lambda a, b, percent: sizes.append(len(a) * len(b)) or compare(a, b, percent))
     links = sum(b.num_rows for b in similarity_join._compare(80)([group]))
     assert links == 1499 and sum(sizes) == 1500**2 and max(sizes) <= 1 << 20
 
 
+def test_thousands_of_near_copies_visit_few_groups(spark, monkeypatch):
+    """Copies with a changed word or two, in many groups, among texts that have only half of their words."""
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(120)]
+    texts = []
+    for i in range(3000):
+        words = list(base)
+        for _ in range(rng.randint(1, 2)):
+            words[rng.randrange(120)] = f"x{rng.randrange(10**6)}"
+        if i % 100 == 0:
+            words[60:] = [f"y{i}.{k}" for k in range(60)]
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(6)
+    visits, visit = [], similarity_join._visit
+    monkeypatch.setattr(similarity_join, "GROUP_SHINGLES", 1 << 13)
+    monkeypatch.setattr(similarity_join, "VISITORS", 16)
+    monkeypatch.setattr(similarity_join, "_visit", lambda o, v, p, within: visits.append(v.count()) or visit(o, v, p, within))
+    got = {r.doc_id: r.component_id for r in similarity_join.similar_documents(docs, 4, 85).collect()}
+    sets = [{tuple(w[k : k + 4]) for k in range(117)} for w in map(str.split, texts)]
+    column = {shingle: i for i, shingle in enumerate(set().union(*sets))}
+    has = np.zeros((len(sets), len(column)), np.float32)
+    for i, shingles in enumerate(sets):
+        has[i, [column[x] for x in shingles]] = 1
+    common, sizes = has @ has.T, has.sum(1)
+    linked = 100 * common >= 85 * (sizes[:, None] + sizes - common)
+    root, before = np.arange(len(sets)), None
+    while before is None or (root != before).any():  # lowest labels spread along links until none changes
+        before, root = root, np.where(linked, root, len(sets)).min(1)
+    assert got == dict(enumerate(root.tolist())) and 1 < len({*got.values()}) < 100
+    assert visits[1] < 3000
+
+
+def test_near_copies_go_by_row(spark):
+    """An id with two texts keeps the one that has no copy, and rows without an id are copies like others."""
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, text), (2, f"{text} more"), (2, "quite another text that stands alone"), (None, text), (None, "no id here at all"),
+            (None, "no id here at all"), (None, None), (None, None), (3, ""), (3, "")]
+    kept = similarity_join.one_of_each(spark.createDataFrame(rows, "doc_id long, text string"), 5, 80).collect()
+    want = [(1, text), (2, "quite another text that stands alone"), (None, "no id here at all"), (None, None), (None, None), (3, "")]
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, want))
+
+
 def test_repeats_equal_brute_force(docs, empty, texts):
     every = [*texts, texts[3]]
     words = [(x or "").encode().split() for x in every]
