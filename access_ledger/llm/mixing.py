@@ -62,7 +62,7 @@ def mixing_plan(docs: DataFrame, weights: Sequence[float], share: float, epochs:
 
     Columns ``of`` (the source), ``source_size``, ``target``, ``copies`` (whole epochs),
     ``cut_key`` (documents with a lower key are taken once more) and ``cut_words`` (leading
-    words taken of the document with that key).  The plan is written to the checkpoint
+    words taken of the document with that key, or of each row that repeats it).  The plan is written to the checkpoint
     folder, so every later use sees the same cuts.
     """
     rows = docs.select("source", word_count("text").alias("size"), random_key("doc_id", "text").alias("key"))
@@ -76,9 +76,11 @@ def mixing_plan(docs: DataFrame, weights: Sequence[float], share: float, epochs:
     cut = targets.join(ranges, F.col("source").eqNullSafe(F.col("of")))
     cut = cut.filter("left > before AND left <= before + total").select("of", "range", F.expr("left - before AS needed"))
     near = rows.join(cut, F.col("source").eqNullSafe(F.col("of")) & (range_of(F.col("key")) == F.col("range")))
+    # Repeated rows have one key; they share what is taken of them.
+    near = near.groupBy("of", "needed", "key").agg(F.sum("size").alias("size"), F.count("*").alias("n_rows"))
     running = Window.partitionBy("of").orderBy("key").rowsBetween(Window.unboundedPreceding, 0)
     last = near.withColumn("upto", F.sum("size").over(running)).filter("upto >= needed AND upto - size < needed")
-    last = last.select(F.col("of").alias("source"), F.col("key").alias("cut_key"), F.expr("needed - upto + size AS cut_words"))
+    last = last.select(F.col("of").alias("source"), F.col("key").alias("cut_key"), F.expr("(needed - upto + size) DIV n_rows AS cut_words"))
     plan = targets.join(last, F.col("source").eqNullSafe(F.col("of")), "left")
     return plan.select("of", "source_size", "target", "copies", "cut_key", "cut_words").checkpoint()
 
@@ -112,13 +114,14 @@ def mix_documents(docs: DataFrame, weights: Sequence[float], share: float, epoch
     plan = mixing_plan(docs, weights, share, epochs)
     row = docs.select("source", word_count("text").alias("size"), random_key("doc_id", "text").alias("key"), F.struct("*").alias("row"))
     planned = _with_plan(row, plan).filter("copies > 0 OR extra > 0").filter("size > 0")
-    flat = planned.select("row.*", F.struct("copies", "extra", "size").alias("_take"))
+    take = "_take" + "_" * max(map(len, docs.columns))  # longer than any name that could clash
+    flat = planned.select("row.*", F.struct("copies", "extra", "size").alias(take))
     return flat.mapInArrow(releasing(_copies), docs.schema)
 
 
 def _copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
-        take = batch.column("_take")
+        take = batch.column(batch.num_columns - 1)
         copies, extra, size = (take.field(i).to_numpy(zero_copy_only=False) for i in range(3))
         docs, text = batch.select(batch.schema.names[:-1]), batch.schema.get_field_index("text")
         whole = copies + (extra == size)
