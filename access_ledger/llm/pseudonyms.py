@@ -11,7 +11,10 @@ from __future__ import annotations
 import datetime as dt
 import re
 from collections.abc import Callable
+from functools import cache
 from hashlib import blake2b
+from string import ascii_lowercase, digits
+from unicodedata import category
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -36,14 +39,18 @@ _FOUND = re.compile(
     r"|(?P<social>(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-]))"
     r"|(?P<iban>(?<!\w)[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w))"
     r"|(?P<card>(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-]))"
-    r"|(?P<secret>(?i:(?<=token = \")|(?<=secret = \")|(?<=password = \")|(?<=api_key = \"))[A-Za-z0-9]{16,}(?=\"))"
 )
 
-#: The only places where the slower pattern above is tried: neighbouring words with a digit or an @, the
-#: capital words after them, which account numbers may have as groups, and what may be a quoted secret.
-_PLACES = re.compile(r"(?<!\S)(?:[^\s@\d]*+[@\d]|\"[A-Za-z]{16})\S*(?:\s(?:[^\s@\d]*+[@\d]|[A-Z]++(?!\w))\S*)*")
+#: What a secret is called, with the sign between the name and its value.
+_NAMED = r"(?i:token|secret|password|api[_-]?key)[\"']? ?[:=] ?"
+#: A named secret of 16 characters or more; without quotes it needs a digit, as it could be a word.
+_SECRET = re.compile(rf"({_NAMED})([\"'][A-Za-z0-9_-]{{16,}}(?=[\"'])|(?=[A-Za-z_-]*[0-9])[A-Za-z0-9_-]{{16,}})")
+
+#: The only places where the slower pattern above is tried: neighbouring words with a digit or an @, and
+#: the capital words after them, which account numbers may have as groups.
+_PLACES = re.compile(r"(?<!\S)[^\s@\d]*+[@\d]\S*(?:\s(?:[^\s@\d]*+[@\d]|[A-Z]++(?!\w))\S*)*")
 #: What every text with such data has, for a first look at whole columns.
-_MAYBE = r'@|\p{Nd}\P{Nd}{0,2}\p{Nd}\P{Nd}{0,2}\p{Nd}\P{Nd}{0,2}\p{Nd}|[A-Z]{2}\p{Nd}{2} ?[A-Z]|= "'
+_MAYBE = r"@|\p{Nd}\P{Nd}{0,2}\p{Nd}\P{Nd}{0,2}\p{Nd}\P{Nd}{0,2}\p{Nd}|[A-Z]{2}\p{Nd}{2} ?[A-Z]|" + _NAMED
 
 
 def permute(value: int, size: int, key: bytes, kind: str) -> int:
@@ -65,22 +72,30 @@ def permute(value: int, size: int, key: bytes, kind: str) -> int:
 
 
 def _in_place(text: str, key: bytes, kind: str) -> str:
-    """Permute ASCII digits among digits and letters among letters; case and all else stay."""
-    sizes = [10 if c.isdigit() else 26 if c.isalpha() else 1 for c in (c if c.isascii() else "-" for c in text)]
+    """Permute digits among digits and letters among letters of their script; case and all else stay."""
+    plain = [c.lower() if c.isascii() else c for c in text]
+    choices = [_alphabet(ord(c) >> 8, category(c), c.isascii()) if c.isalnum() else c for c in plain]
     value, size = 0, 1
-    for c, n in zip(text.lower(), sizes, strict=True):
-        value, size = value * n + (0 if n == 1 else ord(c) - (48 if n == 10 else 97)), size * n
+    for c, choice in zip(plain, choices, strict=True):
+        value, size = value * len(choice) + choice.index(c), size * len(choice)
     # The format is part of the permutation, so that values of another format give no hints.
     value, out = permute(value, size, key, kind) if size > 1 else 0, []
-    for c, n in zip(reversed(text), reversed(sizes), strict=True):
-        value, digit = divmod(value, n)
-        new = c if n == 1 else chr(digit + (48 if n == 10 else 97))
-        out.append(new.upper() if c.isupper() and n == 26 else new)
+    for c, choice in zip(reversed(text), reversed(choices), strict=True):
+        value, nth = divmod(value, len(choice))
+        out.append(choice[nth].upper() if c.isascii() and c.isupper() else choice[nth])
     return "".join(reversed(out))
 
 
-def _check_digit(digits: str) -> str:
-    total = sum(sum(divmod(int(c) * (2 - i % 2), 10)) for i, c in enumerate(reversed(digits)))
+@cache
+def _alphabet(page: int, kind: str, ascii_only: bool) -> str:
+    """What may stand in for a character: ASCII digits or letters, else those of its kind among the 256 around it."""
+    if ascii_only:
+        return digits if kind == "Nd" else ascii_lowercase
+    return "".join(c for c in map(chr, range(page << 8, page + 1 << 8)) if c.isalnum() and not c.isascii() and category(c) == kind)
+
+
+def _check_digit(number: str) -> str:
+    total = sum(sum(divmod(int(c) * (2 - i % 2), 10)) for i, c in enumerate(reversed(number)))
     return str(-total % 10)
 
 
@@ -117,10 +132,10 @@ def _phone(text: str, key: bytes) -> str:
 
 
 def _card(text: str, key: bytes) -> str | None:
-    digits = re.sub(r"\D", "", text)
-    if _check_digit(digits[:-1]) != digits[-1] or len(set(digits)) == 1:
+    number = re.sub(r"\D", "", text)
+    if _check_digit(number[:-1]) != number[-1] or len(set(number)) == 1:
         return None
-    new = _in_place(digits[:-1], key, "card")
+    new = _in_place(number[:-1], key, "card")
     return _refill(text, new + _check_digit(new))
 
 
@@ -152,13 +167,13 @@ _REPLACE: dict[str, Callable[[str, bytes], str | None]] = {
     "social": lambda text, key: _in_place(text, key, "social"),
     "iban": _iban,
     "card": _card,
-    "secret": lambda text, key: _in_place(text, key, "secret"),
 }
 
 
 def pseudonymise(text: str, key: bytes) -> tuple[str, int]:
     """The text with every validated value replaced, and how many there were."""
-    parts, at, count = [], 0, 0
+    text, count = _SECRET.subn(lambda found: found[1] + _in_place(found[2], key, "secret"), text)
+    parts, at = [], 0
     for place in _PLACES.finditer(text):
         start = place.start()
         while found := _FOUND.search(text, start, place.end()):
@@ -175,13 +190,13 @@ def pseudonymise(text: str, key: bytes) -> tuple[str, int]:
     return "".join([*parts, text[at:]]), count
 
 
-def pseudonymise_texts(docs: DataFrame, key: str) -> DataFrame:
-    """``docs`` with personal data in ``text`` replaced and the number of replaced values in ``n_replaced``.
+def pseudonymise_texts(docs: DataFrame, key: str, number: str = "n_replaced") -> DataFrame:
+    """``docs`` with personal data in ``text`` replaced and the number of replaced values in the column ``number``.
 
-    Null and empty texts stay as they are; all other columns pass through unchanged, a
-    column ``n_replaced`` excepted.
+    Null and empty texts stay as they are; all other columns pass through unchanged, one
+    with the name ``number`` excepted.
     """
-    docs = docs.drop("n_replaced")
+    docs = docs.drop(number)
     secret, at = blake2b(key.encode()).digest(), docs.columns.index("text")
 
     def each(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -191,9 +206,9 @@ def pseudonymise_texts(docs: DataFrame, key: str) -> DataFrame:
         for i in pc.indices_nonzero(maybe).to_pylist():
             new[i], counts[i] = pseudonymise(new[i], secret)
         batch = batch.set_column(at, batch.schema.field(at), pa.array(new, texts.type))
-        return batch.append_column("n_replaced", pa.array(counts, pa.int32()))
+        return batch.append_column(number, pa.array(counts, pa.int32()))
 
-    return docs.mapInArrow(over_texts(each), docs.select("*", F.lit(0).alias("n_replaced")).schema)
+    return docs.mapInArrow(over_texts(each), docs.select("*", F.lit(0).alias(number)).schema)
 
 
 def pseudonym_key(spark: SparkSession) -> str:

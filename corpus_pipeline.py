@@ -33,7 +33,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents with pseudonyms in place of personal data."""
-    replaced = pseudonymise_texts(docs, pseudonym_key(spark)).drop("n_replaced")
+    replaced = pseudonymise_texts(docs, pseudonym_key(spark), "_replaced").drop("_replaced")
     return replaced.withColumn("n_chars", F.char_length("text").cast("long"))
 
 

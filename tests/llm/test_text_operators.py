@@ -253,7 +253,9 @@ def test_no_format_is_passed_over(spark, monkeypatch):
         "a.b@example.org", "10.0.0.1", "1980-02-29", "29/02/1980", "(212) 555-0100", "+49 30 123456", "078-05-1120", "4111 1111 1111 1111",
     ]
     texts = [f"{before}{x}{after}" for x in values for before in ("", "see ID12 ", "(") for after in ("", " IS OURS", ", then 7", ") and so on")]
-    texts += [f'my {name} = "{x}" here' for name in ("token", "API_KEY") for x in ("abcdefghijklmnopQRST", "abcdefgh12345678")]
+    secrets = ("abcdefghijklmnopQRST", "abcdefgh12345678", "abcd-efgh_ijkl-mnop")
+    texts += [f'my {name}{sign}"{x}" here' for name in ("token", "API_KEY") for sign in (" = ", "=", '": ') for x in secrets]
+    texts += ["password: abcdefgh-12345678", "secret=abcdefgh_12345678.", "张伟@example.com", "İpek.Çelik@example.com", "иван@example.com"]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: (r.text, r.n_replaced) for r in pseudonyms.pseudonymise_texts(rows, "k").collect()}
     monkeypatch.setattr(pseudonyms, "_PLACES", re.compile("(?s).+"))  # the whole text
@@ -264,6 +266,24 @@ def test_no_format_is_passed_over(spark, monkeypatch):
     assert pseudonyms.pseudonymise(both, key)[1] == 2
 
 
+def test_names_in_any_script_are_replaced_one_to_one():
+    names = [a + b for a in "张伟李王" for b in "芳娜敏静"]  # made up
+    new = [pseudonyms.pseudonymise(f"{name}@example.com", b"k")[0].partition("@")[0] for name in names]
+    assert len({*new}) == len(names) and not {*new} & {*names} and all(len(x) == 2 and x.isalpha() for x in new)
+    word = "password: internationalisation"
+    assert pseudonyms.pseudonymise(word, b"k") == (word, 0)
+
+
+def test_repeated_rows_share_the_cut(spark):
+    rows = [(1, "one two three four five six seven eight", "a", "t")] * 100 + [(2, "x y", "b", "t")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _take string")
+    taken = mixing.taken_words(docs, (3, 1), 0.75, 2.0).filter("source_size = 800").collect()
+    target, words = taken[0].target, sum(r.taken for r in taken)
+    assert target - 100 < words <= target and len({r.taken for r in taken}) == 1
+    mixed = mixing.mix_documents(docs, (3, 1), 0.75, 2.0)
+    assert mixed.columns == docs.columns and sum(len(r.text.split()) for r in mixed.filter("source = 'a'").collect()) == words
+
+
 def test_sketches_estimate_likeness():
     words = [str(i) for i in range(3000)]
     a, b, whole, none = fingerprints.sketches(pa.array([" ".join(words[:2000]), " ".join(words[1000:]), " ".join(words), None]))
