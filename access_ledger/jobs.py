@@ -49,6 +49,7 @@ JOBS = {
     "apply_membership_changes": memberships.apply_membership_changes,
     "teardown_deleted_memberships": memberships.teardown_deleted_memberships,
     "refresh_memberships": memberships.refresh_memberships,
+    "offboard_departed_members": memberships.offboard_departed_members,
     "next_membership_sets": memberships.next_membership_sets,
     "reconcile_role_memberships": memberships.reconcile_role_memberships,
     "flatten_role_children": roles.flatten_role_children,
@@ -104,6 +105,8 @@ JOBS = {
     "audit_catalog_access": catalog.audit_catalog_access,
     "detect_resource_drift": catalog.detect_resource_drift,
     "plan_catalog_imports": catalog.plan_catalog_imports,
+    "declare_existing_catalog": catalog.declare_existing_catalog,
+    "audit_database_locations": catalog.audit_database_locations,
     "reconcile_whole_catalog": catalog.reconcile_whole_catalog,
 }
 

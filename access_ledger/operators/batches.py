@@ -25,9 +25,9 @@ def grant_batches(changes: DataFrame) -> DataFrame:
     return grouped.select(*key, F.size("__c").cast("bigint").alias("count"), F.to_json(payload, KEEP_NULLS).alias("payload"))
 
 
-def _member_entries(changes: DataFrame) -> DataFrame:
+def _member_entries(changes: DataFrame, *extra: str) -> DataFrame:
     """The entries of membership payloads: each removal and each addition once."""
-    rows = changes.select("role_name", "phase", "member_id", "with_admin").filter(F.col("member_id").isNotNull())
+    rows = changes.select(*extra, "role_name", "phase", "member_id", "with_admin").filter(F.col("member_id").isNotNull())
     removals = rows.filter(F.col("phase") == 1).withColumn("with_admin", F.lit(None).cast("boolean")).distinct()
     return removals.unionByName(rows.filter(F.col("phase") == 2).distinct())
 
@@ -67,3 +67,8 @@ def member_batches_bounded(changes: DataFrame, max_members: int) -> DataFrame:
     place = F.row_number().over(Window.partitionBy(*key, "__part").orderBy("member_id", "with_admin")) - 1
     batch = (F.col("__before") + F.floor(place / F.lit(max_members)) + 1).cast("int")
     return _member_payloads(dealt.join(starts, [*key, "__part"]).withColumn("batch", batch), *key, "batch")
+
+
+def departure_batches(departed: DataFrame) -> DataFrame:
+    """One removal payload per role: the ascending ids of ``departed`` members, each once."""
+    return _member_payloads(_member_entries(departed.withColumn("phase", F.lit(1)), "role_id"), "role_id", "role_name", "phase")

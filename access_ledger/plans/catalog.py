@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from access_ledger.functions.columns import join_ids
-from access_ledger.operators import adoption, reconcile, refresh, resolve, validate
+from access_ledger.operators import adoption, locations, reconcile, refresh, resolve, validate
 from access_ledger.plans import grants as grant_jobs
 from access_ledger.plans import memberships as member_jobs
 from access_ledger.plans import roles as role_jobs
@@ -155,11 +155,39 @@ def reconcile_whole_catalog(spark: SparkSession, root: str) -> DataFrame:
     ]).select(*CHANGE_COLUMNS)
 
 
-def plan_catalog_imports(spark: SparkSession, root: str) -> DataFrame:
-    """Everything the service holds that no recorded resource manages, with the id to import it by."""
-    cat = Catalog(spark, root)
+def _held_and_managed(cat: Catalog) -> tuple[DataFrame, DataFrame]:
     held = adoption.held_objects(
         cat.warehouse_listing, cat.storage_profiles, cat.namespace_listing, cat.role_docs, cat.grant_listing, cat.resource_snapshots
     )
-    managed = adoption.managed_identities(cat.resource_snapshots, cat.membership_sets, cat.grant_sets, cat.role_docs, cat.namespace_listing)
-    return adoption.plan_catalog_imports(held, managed)
+    return held, adoption.managed_identities(cat.resource_snapshots, cat.membership_sets, cat.grant_sets, cat.role_docs, cat.namespace_listing)
+
+
+def plan_catalog_imports(spark: SparkSession, root: str) -> DataFrame:
+    """Everything the service holds that no recorded resource manages, with the id to import it by."""
+    return adoption.plan_catalog_imports(*_held_and_managed(Catalog(spark, root)))
+
+
+def declare_existing_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """The declarations to write before importing what nothing manages yet, so that the next plan changes nothing.
+
+    Import ids that stand for objects with different declarations have none; they are also
+    written as violations, since someone must decide which object is meant.
+    """
+    folder = version_folder(spark, "declare_existing_catalog", root)
+    declared = adoption.declare_existing_catalog(*_held_and_managed(Catalog(spark, root)))
+    declared = read_table(spark, write_table(declared, folder, "declarations"))
+    ambiguous = declared.filter("declaration IS NULL").select("kind", "import_id", F.lit("different_declarations").alias("code"))
+    write_table(ambiguous, folder, "violations")
+    return declared
+
+
+def audit_database_locations(spark: SparkSession, root: str) -> DataFrame:
+    """Databases whose files lie outside their warehouse's bucket or inside another database's location.
+
+    Databases taken over from another catalog are checked together with the listed ones.
+    """
+    cat = Catalog(spark, root)
+    found = locations.database_locations(cat.namespace_listing.unionByName(cat.migrated_namespaces))
+    folder = version_folder(spark, "audit_database_locations", root)
+    databases = read_table(spark, write_table(found, folder, "locations"))
+    return locations.location_findings(databases, locations.warehouse_buckets(cat.warehouse_listing, cat.storage_profiles))

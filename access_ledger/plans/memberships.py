@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from access_ledger.functions.columns import SIDE_STATE
-from access_ledger.operators import batches, exports, next_state, reconcile, refresh, reshape, resolve, validate
+from access_ledger.operators import batches, departures, exports, next_state, reconcile, refresh, reshape, resolve, validate
 from access_ledger.plans.outputs import read_table, version_folder, write_table
 from access_ledger.sources.tables import Catalog
 
@@ -158,3 +158,16 @@ def next_membership_sets(spark: SparkSession, root: str) -> DataFrame:
     _, _, blocked = reconcile.membership_reconcile_rows(cat.membership_sets, cat.org_members, cat.role_docs)
     nxt = next_state.next_membership_sets(cat.membership_sets, blocked)
     return read_table(spark, write_table(nxt, version_folder(spark, "next_membership_sets", root), "membership_sets"))
+
+
+def offboard_departed_members(spark: SparkSession, root: str) -> DataFrame:
+    """Role memberships of members who left the directory, with the admins that each role keeps.
+
+    Also writes one removal payload per role.
+    """
+    cat = Catalog(spark, root)
+    folder = version_folder(spark, "offboard_departed_members", root)
+    departed = departures.departed_members(reshape.flatten_role_members(cat.role_docs), cat.org_members)
+    departed = read_table(spark, write_table(departed, folder, "departed"))
+    write_table(batches.departure_batches(departed), folder, "payloads", fmt="json")
+    return departed

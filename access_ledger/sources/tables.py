@@ -40,6 +40,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ("pos", L), ("warehouse_id", S), ("database_id", S), ("namespace", STRINGS),
         ("properties", T.MapType(S, S)), ("listed_at", TS),
     ),
+    "migrated_namespaces": _fields(
+        ("pos", L), ("warehouse_id", S), ("database_id", S), ("namespace", STRINGS),
+        ("properties", T.MapType(S, S)), ("listed_at", TS),
+    ),
     "org_members": _fields(
         ("pos", L), ("member_id", S), ("email", S), ("display_name", S), ("listed_at", TS),
     ),

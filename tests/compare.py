@@ -11,7 +11,7 @@ import duckdb
 EXPORTS = (
     "storage_profiles", "warehouse_listing", "namespace_listing", "org_members", "role_docs", "grant_listing",
     "grant_sets", "membership_sets", "resource_snapshots", "catalog_requests", "listing_pages",
-    "refactor_snapshots", "declared_role_edges",
+    "refactor_snapshots", "declared_role_edges", "migrated_namespaces",
 )
 
 
