@@ -13,6 +13,7 @@ import re
 from collections.abc import Callable
 from functools import cache
 from hashlib import blake2b
+from secrets import token_hex
 from string import ascii_lowercase, digits
 from unicodedata import category
 
@@ -23,9 +24,8 @@ from pyspark.sql import functions as F
 
 from access_ledger.llm.words import over_texts
 
-#: Session setting with the secret key.  Without it, pseudonyms can be undone by anyone who reads this file.
+#: Session setting with the secret key.
 KEY_CONF = "spark.accessledger.pseudonymKey"
-_OPEN_KEY = "no secret: set your own key"
 
 _FIRST_DAY, _DAYS = dt.date(1900, 1, 1).toordinal(), 73_049  # to the end of 2099
 
@@ -212,7 +212,12 @@ def pseudonymise_texts(docs: DataFrame, key: str, number: str = "n_replaced") ->
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    return spark.conf.get(KEY_CONF, _OPEN_KEY)
+    """The session's secret key, or else a new random one.
+
+    Equal values are linked wherever the same key is used, so only a key that is set links
+    the results of several runs.
+    """
+    return spark.conf.get(KEY_CONF, None) or token_hex(32)
 
 
 def pseudonymise_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -351,3 +351,13 @@ def test_buckets_have_the_least_padding(docs, empty):
         batches.setdefault((r.pack.bucket, r.pack.batch), []).append(r.pack.padded_length)
     assert all(sum(x) <= 200 or len(x) == 1 for x in batches.values())
     assert packing.pack(empty, mixing.word_count("text"), 4, 200).count() == 0
+
+
+def test_without_a_set_key_every_run_has_its_own(spark):
+    setting, one = pseudonyms.KEY_CONF, pseudonyms.pseudonym_key(spark)
+    assert len(one) == 64 and one != pseudonyms.pseudonym_key(spark)
+    spark.conf.set(setting, "made up for this test")
+    try:
+        assert pseudonyms.pseudonym_key(spark) == "made up for this test"
+    finally:
+        spark.conf.unset(setting)
