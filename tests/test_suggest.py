@@ -1,6 +1,9 @@
 """Suggestions for unknown names against brute force."""
 
 import random
+from itertools import combinations
+
+from pyspark.sql import functions as F
 
 from access_ledger.operators import suggest
 from tests.frames import collect, table
@@ -45,3 +48,12 @@ def test_only_names_that_do_not_resolve_get_suggestions(spark):
         ("email", " ann@x.org", "ann@x.org", 1), ("email", "Ann@x.org", "ann@x.org", 0), ("email", "obb@x.org", "bob@x.org", 2),
         ("role", "eaders", "leaders", 1), ("role", "eaders", "readers", 1), ("role", "leader", "leaders", 1),
     ]
+
+
+def test_long_known_names_become_few_rows(spark):
+    """A known name is joined under its remainders; their number must not grow with the square of its length."""
+    known = spark.createDataFrame([("email", "somebody.with.a.long.name@department.example.org")], "kind string, name string")
+    pairs = [(*p, 0, 0) for p in combinations(range(suggest.PIECES), 2)]
+    assert known.select(F.explode(suggest._remainders("name", pairs))).count() <= 30
+    typed = known.select("kind", F.regexp_replace("name", "body.with", "bdy.wiith").alias("name"))
+    assert collect(suggest.nearest_names(typed, known), "distance") == [(2,)]
