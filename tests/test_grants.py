@@ -170,3 +170,10 @@ def test_unmanaged_report_matches_null_database_ids(spark):
         listed_grant("w1", None, "r2", "X", False, scope="warehouse"),
     ])
     assert collect(reconcile.unmanaged_grants(listing, sets), "role_id") == [("r2",)]
+
+
+def test_grants_without_a_role_document_keep_repeated_rows_and_missing_ids(spark):
+    rows = [listed_grant("w", "d", role, "LIST_TABLES", False) for role in ("known", "gone", "gone", None)]
+    docs = table(spark, "role_docs", [dict(pos=i, role_id="known", name="known") for i in range(2)])
+    got = reconcile.grants_without_role_document(table(spark, "grant_listing", rows), docs)
+    assert sorted(str(r.role_id) for r in got.collect()) == ["None", "gone", "gone"]
