@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from access_ledger.operators import exports, reconcile, refresh, resolve, validate
+from access_ledger.operators import exports, history, reconcile, refresh, resolve, validate
 from access_ledger.sources.tables import Catalog
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "FlatMapGroupsInPandas")
@@ -54,3 +54,16 @@ def test_reconcile_restricts_the_export_to_managed_keys_before_the_window(spark,
     below_window = plan[plan.index("Window"):]
     assert "LeftSemi" in below_window, plan
     assert not [f for f in FORBIDDEN if f in plan], plan
+
+
+@pytest.mark.parametrize("view", [exports.current_grants, history.grant_history])
+def test_grants_of_a_fetch_are_shuffled_in_one_row(spark, data_dir, view):
+    plan = physical_plan(view(Catalog(spark, os.path.join(data_dir, "sf0.01")).grant_listing))
+    shuffles = [line for line in plan.split("\n") if "Exchange hashpartitioning" in line]
+    assert len(shuffles) == 2 and not [line for line in shuffles if "privilege" in line], plan
+
+
+def test_rows_of_a_busy_role_are_looked_through_in_parts(spark, data_dir):
+    cat = Catalog(spark, os.path.join(data_dir, "sf0.01"))
+    plan = physical_plan(reconcile.grants_without_role_document(cat.grant_listing, cat.role_docs))
+    assert [line for line in plan.split("\n") if "Join" in line and "part#" in line], plan
