@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from access_ledger.functions.columns import join_matching_nulls
-from access_ledger.operators.exports import GRANT_KEY, grant_rows
+from access_ledger.operators.exports import GRANT_KEY, fetched_sets, grant_rows
 
 
 def grant_history(grant_listing: DataFrame) -> DataFrame:
@@ -17,16 +16,15 @@ def grant_history(grant_listing: DataFrame) -> DataFrame:
     run, which no longer lists the privilege; ``valid_to`` is null while it is still held.
     Repeated and late rows change nothing, as fetches are ordered by their time.
 
-    A key's fetches are numbered among themselves, without their privileges, and the runs of
-    each privilege apart from the others, so that no task holds all rows of a busy key.
+    The grants of a fetch stay together in one row until its neighbours in time are known, so
+    the long ids of a key are sent once per fetch, not with every privilege.
     """
     held = [*GRANT_KEY, "privilege", "with_grant"]
-    rows = grant_rows(grant_listing).select(*held, "fetched_at").distinct()
+    fetches = fetched_sets(grant_rows(grant_listing), GRANT_KEY, "privilege", "with_grant")
     in_turn = Window.partitionBy(*GRANT_KEY).orderBy("fetched_at")
-    fetches = rows.select(*GRANT_KEY, "fetched_at").distinct().select(
-        *GRANT_KEY, "fetched_at", F.lag("fetched_at").over(in_turn).alias("before"), F.lead("fetched_at").over(in_turn).alias("after")
-    )
-    listed = join_matching_nulls(rows, fetches, [*GRANT_KEY, "fetched_at"])
+    listed = fetches.select(
+        "*", F.lag("fetched_at").over(in_turn).alias("before"), F.lead("fetched_at").over(in_turn).alias("after")
+    ).select(*GRANT_KEY, "fetched_at", "before", "after", F.inline("grants"))
     own = Window.partitionBy(*held).orderBy("fetched_at")
     last_listed = F.lag("fetched_at").over(own)
     begins = (last_listed.isNull() | (last_listed != F.col("before"))).cast("int")
