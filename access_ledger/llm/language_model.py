@@ -4,8 +4,10 @@ Tasks count words and n-grams; the counts meet by hash range and are written as
 hash arrays to the shared folder.  Workers map those files into memory and look up whole
 batches of texts, so a model may be larger than any worker's memory.
 
-N-grams are kept under 64-bit keys made of 32 bits for each of their words, which makes a few
-rare words share their n-gram counts.  Counts of single words are exact.
+N-grams are counted by 32 bits of each of their words, which makes a few rare words share
+their n-gram counts.  Counts of single words are exact.  N-grams of three words or more are
+stored side by side with all others that begin alike, most of them as bare keys, since most
+occur once; what follows a context is then a range of keys and needs no table of its own.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from access_ledger.llm.shared_files import delete_folder, mapped_array, new_file, new_folder
-from access_ledger.llm.words import Words, mix, over_texts, slices, split_words, unmix
+from access_ledger.llm.words import Words, mix, over_texts, releasing, slices, split_words
 
 #: Hashes of what stands before a text's first word and after its last.
 _BEGIN, _END = np.uint64(0x5BD1E995_00000001), np.uint64(0xC2B2AE35_00000002)
@@ -28,6 +30,11 @@ _HALF = np.uint64(32)
 #: Tokens counted before a task passes on what it has.
 _TOKENS = 4_000_000
 
+#: Bytes of text whose n-grams one shard holds, about; it bounds a task's memory whatever the size of the corpus.
+_SHARD_BYTES = 1 << 24
+#: Bits of a stored n-gram of three words or more that stand for its last word; the others stand for those before.
+_LAST = np.uint64(28)
+
 #: Words in the longest n-grams.
 ORDER = 3
 
@@ -35,43 +42,58 @@ ORDER = 3
 def _form(kind: str) -> tuple:
     """Type of a stored table's keys, then of each value.
 
-    ``word`` has counts and ``after`` the number of different words before a word.  ``gram3``
-    and the like have counts of the longest n-grams, and of shorter ones the number of
-    different words before them.  ``context3`` has, for the words before the last, the sum of
-    these and how many are one, two or more.
+    ``word`` has counts and ``after`` the number of different words before a word.  ``gram2``
+    has counts of pairs, or in a model of longer n-grams the number of different words before
+    them.  ``context2`` has, for the word before the last, the sum of these and how many are
+    one, two or more.
     """
     if kind == "word":
         return np.uint64, np.int64
-    return (np.uint32 if kind in ("after", "context2") else np.uint64), *[np.float32] * (4 if kind.startswith("context") else 1)
+    return (np.uint64 if kind == "gram2" else np.uint32), *[np.float32] * (4 if kind == "context2" else 1)
+
 
+def _layout(kind: str, size: int, once: int) -> list[tuple[type, int]]:
+    """Type and length of each array in the file of a table with ``size`` keys, ``once`` of them with a count of one.
+
+    N-grams that occur once are bare keys after the others.  Those of three words or more have
+    running totals, from 0, of their counts and of how many occur twice.
+    """
+    if not kind.startswith("gram"):
+        return [(form, size) for form in _form(kind)]
+    often = size - once
+    counts = [(np.float32, often)] if kind == "gram2" else [(np.int64, often + 1), (np.uint32, often + 1)]
+    return [(np.uint64, often), *counts, (np.uint64, once)]
 
-_BLOCKS = "kind string, shard int, size long, data binary, path string, total long, seen array<long>"
+
+_BLOCKS = "kind string, shard int, size long, data binary, words binary, path string, total long, seen array<long>"
 
 
 def _pack(keys: np.ndarray, *values: np.ndarray) -> bytes:
-    """Sorted keys as differences, and values, byte by byte: the many zero bytes compress well in a shuffle."""
-    columns = [np.diff(keys, prepend=np.uint64(0)), *(v.astype(np.uint64) for v in values)]
-    return b"".join(np.ascontiguousarray(c.view(np.uint8).reshape(-1, 8).T).tobytes() for c in columns)
+    """Sorted keys as differences, and values, byte by byte: the many zero bytes compress well."""
+    columns = [np.diff(keys.astype(np.uint64), prepend=np.uint64(0)), *(v.astype(np.uint64) for v in values)]
+    return pa.compress(b"".join(np.ascontiguousarray(c.view(np.uint8).reshape(-1, 8).T).tobytes() for c in columns), "zstd", asbytes=True)
 
 
-def _unpack(data: bytes, size: int) -> list[np.ndarray]:
-    planes = np.frombuffer(data, np.uint8).reshape(-1, 8, size)
+def _unpack(data: bytes, size: int | None = None) -> list[np.ndarray]:
+    """What :func:`_pack` was given; without ``size`` a single column."""
+    planes = np.frombuffer(pa.CompressedInputStream(pa.BufferReader(data), "zstd").read(), np.uint8)
+    planes = planes.reshape(-1, 8, len(planes) // 8 if size is None else size)
     keys, *values = (np.ascontiguousarray(p.T).view(np.uint64).ravel() for p in planes)
     return [np.cumsum(keys, dtype=np.uint64), *values]
 
 
-def _summed(keys: np.ndarray, *values: np.ndarray, same: tuple[np.ndarray, ...] = ()) -> list[np.ndarray]:
-    """Each key once, ascending, with the sums of its values, then what is the ``same`` wherever the key is."""
+def _summed(keys: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
+    """Each key once, ascending, with the sums of its values."""
     order = np.argsort(keys, kind="stable")
     keys = keys[order]
     first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, int)
-    return [keys[first], *(np.add.reduceat(v[order], first) if len(first) else v for v in values), *(v[order[first]] for v in same)]
+    return [keys[first], *(np.add.reduceat(v[order], first) if len(first) else v for v in values)]
 
 
 def _blocks(kind: str, shards: int, keys: np.ndarray, *values: np.ndarray) -> pa.RecordBatch:
     """Counts cut by the leading bits of their keys."""
-    shift = np.uint64(8 * np.dtype(_form(kind)[0]).itemsize - shards.bit_length() + 1)
-    edges = np.searchsorted(keys >> shift, np.arange(shards + 1, dtype=np.uint64))
+    shift = keys.dtype.type(8 * np.dtype(_form(kind)[0]).itemsize - shards.bit_length() + 1)
+    edges = np.searchsorted(keys >> shift, np.arange(shards + 1, dtype=keys.dtype))
     rows = [
         {"kind": kind, "shard": i, "size": int(b - a), "data": _pack(keys[a:b], *(v[a:b] for v in values))}
         for i, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True))
@@ -80,6 +102,49 @@ def _blocks(kind: str, shards: int, keys: np.ndarray, *values: np.ndarray) -> pa
     return pa.RecordBatch.from_pylist(rows, _arrow_schema())
 
 
+def _distinct(gram: list[np.ndarray], count: np.ndarray | None, shard: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Each n-gram once with the sum of its counts (one each if None) and its shard, by shard."""
+    order = np.argsort(_key(gram))
+    order = order[np.argsort(shard[order], kind="stable")]
+    gram = [w[order] for w in gram]
+    new = np.ones(len(order), bool)
+    new[1:] = np.logical_or.reduce([w[1:] != w[:-1] for w in gram])
+    first = np.flatnonzero(new)
+    total = np.diff(first, append=len(order)) if count is None else np.add.reduceat(count[order], first, dtype=np.int64)
+    return [w[first] for w in gram], total, shard[order[first]]
+
+
+def _gram_blocks(shards: int, gram: list[np.ndarray]) -> pa.RecordBatch:
+    """Counted n-grams; those of three words or more are dealt out by all words but the last."""
+    shard = (_key(gram[: max(2, len(gram) - 1)]) >> np.uint64(65 - shards.bit_length())).astype(np.uint16 if shards <= 1 << 16 else np.uint32)
+    gram, count, shard = _distinct(gram, None, shard)
+    edges, rows = np.searchsorted(shard, np.arange(shards + 1)), []
+    for i, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
+        if a < b:
+            words, numbers = _numbered(np.concatenate([w[a:b] for w in gram]))
+            *first, before, last = numbers.reshape(len(gram), -1)
+            order = np.lexsort((*first, before))
+            data = _pack(*(x[order] for x in (before, *first, last, count[a:b])))
+            rows.append({"kind": f"gram{len(gram)}", "shard": i, "size": int(b - a), "data": data, "words": _pack(words)})
+    return pa.RecordBatch.from_pylist(rows, _arrow_schema())
+
+
+def _numbered(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different words, and the number of each running word among them; frequent ones have small numbers, which take less room."""
+    different, index, counts = np.unique(words, return_inverse=True, return_counts=True)
+    order = np.lexsort((different, -np.frexp(counts)[1]))
+    numbers = np.empty(len(order), np.int64)
+    numbers[order] = np.arange(len(order))
+    return different[order], numbers[index]
+
+
+def _grams(data: bytes, size: int, words: bytes) -> list[np.ndarray]:
+    """The words of n-grams, one array for each place, and their counts."""
+    before, *others, count = _unpack(data, size)
+    known = _unpack(words)[0].astype(np.uint32)
+    return [*(known[x] for x in (*others[:-1], before, others[-1])), count]
+
+
 def _arrow_schema() -> pa.Schema:
     kinds = {"string": pa.string(), "int": pa.int32(), "long": pa.int64(), "binary": pa.binary(), "array<long>": pa.list_(pa.int64())}
     return pa.schema([(name, kinds[kind]) for name, kind in (c.split() for c in _BLOCKS.split(", "))])
@@ -99,6 +164,7 @@ def histories(words: Words, order: int) -> list[np.ndarray]:
 
 def _key(gram: list[np.ndarray]) -> np.ndarray:
     """The key of n-grams given word by word; that of a single word is the word."""
+    gram = [word.astype(np.uint64) for word in gram]
     if len(gram) == 1:
         return gram[0]
     key = mix(gram[-2] << _HALF | gram[-1])
@@ -107,12 +173,13 @@ def _key(gram: list[np.ndarray]) -> np.ndarray:
     return key
 
 
-def _gram(key: np.ndarray, first: list[np.ndarray]) -> list[np.ndarray]:
-    """The words of n-grams, from their keys and all words but the last two."""
-    for word in first:
-        key = unmix(key) - mix(word)
-    pair = unmix(key)
-    return [*first, pair >> _HALF, pair & np.uint64(2**32 - 1)]
+def _beside(context: np.ndarray, last: np.ndarray, shards: int) -> np.ndarray:
+    """Stored keys of n-grams within their shard.
+
+    The bits of ``context`` that tell the shard are left out, so more shards make the keys of a
+    larger corpus no less distinct.
+    """
+    return context << np.uint64(shards.bit_length() - 1) >> _LAST << _LAST | last.astype(np.uint64) >> (_HALF - _LAST)
 
 
 def _count(shards: int, order: int) -> Callable:
@@ -120,8 +187,7 @@ def _count(shards: int, order: int) -> Callable:
         held, size = [], 0
         for batch in slices(batches, "text"):
             words = split_words(batch.column("text"), lower=True)
-            gram = histories(words, order)
-            held.append((tokens(words)[0], _key(gram), *(w.astype(np.uint32) for w in gram[:-2])))
+            held.append((tokens(words)[0], *(w.astype(np.uint32) for w in histories(words, order))))
             size += len(held[-1][0])
             if size >= _TOKENS:
                 yield from counted(held)
@@ -130,12 +196,11 @@ def _count(shards: int, order: int) -> Callable:
             yield from counted(held)
 
     def counted(held: list) -> Iterator[pa.RecordBatch]:
-        token, key, *first = (np.concatenate(x) for x in zip(*held, strict=True))
+        token, *gram = (np.concatenate(x) for x in zip(*held, strict=True))
         yield _blocks("word", shards, *np.unique(token, return_counts=True))
-        keys, at, counts = np.unique(key, return_index=True, return_counts=True)
-        yield _blocks(f"gram{order}", shards, keys, counts, *(w[at] for w in first))
+        yield _gram_blocks(shards, gram)
 
-    return each
+    return releasing(each)
 
 
 def _merge(folder: str, shards: int) -> Callable:
@@ -153,29 +218,41 @@ def _merge(folder: str, shards: int) -> Callable:
                     yield from stored(*at, held)
                     held = []
                 at = row["kind"], row["shard"]
-                held.append(_unpack(row["data"], row["size"]))
+                held.append(_grams(row["data"], row["size"], row["words"]) if row["words"] else _unpack(row["data"], row["size"]))
         if held:
             yield from stored(*at, held)
 
     def stored(kind: str, shard: int, held: list) -> Iterator[pa.RecordBatch]:
-        keys, *values = (np.concatenate(x) for x in zip(*held, strict=True))
-        n = len(_form(kind)) - 1
-        keys, *values = _summed(keys, *values[:n], same=tuple(values[n:]))
-        values, first = values[:n], values[n:]
+        columns, gram = [np.concatenate(x) for x in zip(*held, strict=True)], []
+        held.clear()
+        if kind.startswith("gram"):
+            *gram, count = columns
+            gram, count, _ = _distinct(gram, count, np.zeros(len(count), np.uint8))
+            columns = [_key(gram), count] if len(gram) == 2 else [_beside(_key(gram[:-1]), gram[-1], shards), count]
+            order = np.argsort(columns[0])
+            columns = [c[order] for c in columns]
+        else:
+            columns = _summed(*columns)
+        keys, count = columns[:2]
         with new_file(folder, f".{kind}") as (out, path):
-            for column, form in zip((keys, *values), _form(kind), strict=True):
+            often, once = count != 1, keys[:0]
+            if gram:
+                columns, once = [c[often] for c in columns[:2]], keys[~often]
+            if len(gram) > 2:
+                columns = [columns[0], *(np.concatenate([[0], np.cumsum(x)]) for x in (columns[1], columns[1] == 2))]
+            for column, (form, _) in zip([*columns, once], _layout(kind, 0, 0), strict=False):
                 out.write(column.astype(form).tobytes())
-        seen = [int((values[0] == n).sum()) for n in (1, 2, 3, 4)]
-        row = {"kind": kind, "shard": shard, "size": len(keys), "path": path, "total": int(values[0].sum()), "seen": seen}
+        seen = [int((count == n).sum()) for n in (1, 2, 3, 4)]
+        row = {"kind": kind, "shard": shard, "size": len(keys), "path": path, "total": int(count.sum()), "seen": seen}
         yield pa.RecordBatch.from_pylist([row], _arrow_schema())
-        if kind.startswith("gram"):
-            gram, count, order = _gram(keys, first), values[0], int(kind[4:])
+        if len(gram) > 2:
+            yield _gram_blocks(shards, gram[1:])
+        elif gram:
             often = [(count == 1), (count == 2), (count > 2)]
-            yield _blocks(f"context{order}", shards, *_summed(_key(gram[:-1]), count, *(x.astype(np.uint64) for x in often)))
-            shorter = f"gram{order - 1}" if order > 2 else "after"
-            yield _blocks(shorter, shards, *_summed(_key(gram[1:]), np.ones(len(keys), np.uint64), same=tuple(gram[1:-2])))
+            yield _blocks("context2", shards, *_summed(gram[0][order], count, *(x.astype(np.uint64) for x in often)))
+            yield _blocks("after", shards, *_summed(gram[1], np.ones(len(count), np.uint64)))
 
-    return each
+    return releasing(each)
 
 
 def _discounts(seen: np.ndarray) -> np.ndarray:
@@ -186,13 +263,38 @@ def _discounts(seen: np.ndarray) -> np.ndarray:
     return np.array([0.0, *np.clip(found, 0.05, [0.95, 1.9, 2.85])])
 
 
+def _found(stored: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where ``keys`` are among ascending ``stored`` ones, and which of them are there."""
+    at = np.searchsorted(stored, keys)
+    known = at < len(stored)
+    known[known] = stored[at[known]] == keys[known]
+    return at, known
+
+
+def _alike(stored: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The range of ``stored`` n-grams that begin like each of ``keys``, where the key itself is, and which are there."""
+    low = np.searchsorted(stored, keys >> _LAST << _LAST)
+    high, at, known = low.copy(), low.copy(), np.zeros(len(keys), bool)
+    some = np.flatnonzero(low < len(stored))
+    some = some[stored[low[some]] >> _LAST == keys[some] >> _LAST]
+    last = np.minimum(low[some] + 1, len(stored) - 1)
+    alone = (last == low[some]) | (stored[last] >> _LAST != keys[some] >> _LAST)
+    high[some] += 1
+    several = some[~alone]  # most contexts go on in one way only
+    high[several] = np.searchsorted(stored, keys[several] | (np.uint64(1) << _LAST) - np.uint64(1), "right")
+    at[several] = np.searchsorted(stored, keys[several])
+    some = some[at[some] < len(stored)]
+    known[some] = stored[at[some]] == keys[some]
+    return low, high, at, known
+
+
 @dataclass
 class Model:
-    """A stored model; ``files`` has the path and size of each table's shards."""
+    """A stored model; ``files`` has, for each table's shards, the path, the size and how many of its counts are one."""
 
     folder: str
     shards: int
-    files: dict[str, dict[int, tuple[str, int]]]
+    files: dict[str, dict[int, tuple[str, int, int]]]
     n_tokens: int
     n_words: int
     n_pairs: int
@@ -209,11 +311,11 @@ class Model:
 
     def _columns(self, kind: str, shard: int) -> list[np.ndarray]:
         if (kind, shard) not in self._open:
-            path, size = self.files[kind][shard]
+            path, size, once = self.files[kind][shard]
             data, at, columns = mapped_array(path, np.uint8), 0, []
-            for form in _form(kind):
-                columns.append(data[at : at + size * np.dtype(form).itemsize].view(form))
-                at += size * np.dtype(form).itemsize
+            for form, n in _layout(kind, size, once):
+                columns.append(data[at : at + n * np.dtype(form).itemsize].view(form))
+                at += n * np.dtype(form).itemsize
             self._open[kind, shard] = columns
         return self._open[kind, shard]
 
@@ -227,10 +329,32 @@ class Model:
             a, b = edges[shard], edges[shard + 1]
             if a < b:
                 stored, *values = self._columns(kind, shard)
-                at = np.minimum(np.searchsorted(stored, keys[a:b].astype(form[0])), len(stored) - 1)
-                known = stored[at] == keys[a:b]
+                wanted = keys[a:b].astype(form[0])
+                if kind == "gram2":
+                    out[0, a:b] = _found(values.pop(), wanted)[1]
+                at, known = _found(stored, wanted)
                 for line, column in zip(out, values, strict=True):
-                    line[a:b] = np.where(known, column[at], 0)
+                    line[a:b][known] = column[at[known]]
+        return out
+
+    def follow(self, gram: list[np.ndarray]) -> np.ndarray:
+        """Of n-grams of three words or more: their counts, and of all that begin alike the sum and how many are one, two or more."""
+        context = _key(gram[:-1])
+        order = np.argsort(context)
+        context, last, found = context[order], gram[-1][order], np.zeros((5, len(order)))
+        edges = np.searchsorted(context >> np.uint64(65 - self.shards.bit_length()), np.arange(self.shards + 1, dtype=np.uint64))
+        for shard in self.files.get(f"gram{len(gram)}", {}):
+            a, b = edges[shard], edges[shard + 1]
+            if a < b:
+                often, total, twice, once = self._columns(f"gram{len(gram)}", shard)
+                key = _beside(context[a:b], last[a:b], self.shards)
+                (i, j, at, known), (k, m, _, single) = _alike(often, key), _alike(once, key)
+                count = single.astype(float)
+                count[known] = total[at[known] + 1] - total[at[known]]
+                one, two = m - k, twice[j].astype(int) - twice[i]
+                found[:, a:b] = count, total[j] - total[i] + one, one, two, j - i - two
+        out = np.empty_like(found)
+        out[:, order] = found
         return out
 
     def score(self, texts: pa.Array) -> dict[str, np.ndarray]:
@@ -254,15 +378,19 @@ class Model:
         short, of = np.unique(gram[-1], return_inverse=True)
         chance = self._lower(self.look_up("after", short)[0])[of]
         for order, discounts in sorted(self.discounts.items()):
-            contexts, context = np.unique(_key(gram[-order:-1]), return_inverse=True)
-            begun, *seen = self.look_up(f"context{order}", contexts)
-            left = np.where(begun > 0, discounts[1:] @ np.array(seen) / np.maximum(begun, 1), 1.0)
-            keys, at = np.unique(_key(gram[-order:]), return_inverse=True)
-            together = self.look_up(f"gram{order}", keys)[0]
-            together -= discounts[np.minimum(together, 3).astype(int)]
-            chance = together[at] / np.maximum(begun, 1)[context] + left[context] * chance
+            together, begun, *seen = self.follow(gram[-order:]) if order > 2 else self._pairs(gram[-2:])
+            taken = sum(discount * n for discount, n in zip(discounts[1:], seen, strict=True))  # a matrix product would start threads in every task
+            left = np.where(begun > 0, taken / np.maximum(begun, 1), 1.0)
+            together = together - discounts[np.minimum(together, 3).astype(int)]
+            chance = together / np.maximum(begun, 1) + left * chance
         return chance
 
+    def _pairs(self, gram: list[np.ndarray]) -> list[np.ndarray]:
+        """What :meth:`follow` gives, for pairs of words."""
+        keys, at = np.unique(_key(gram), return_inverse=True)
+        contexts, context = np.unique(gram[0], return_inverse=True)
+        return [self.look_up("gram2", keys)[0][at], *self.look_up("context2", contexts)[:, context]]
+
     def _lower(self, before: np.ndarray) -> np.ndarray:
         """Chance of a word by the number of different words it follows; some is left for unseen words."""
         discounted = before - self.word_discounts[np.minimum(before, 3).astype(int)]
@@ -275,7 +403,8 @@ def train(docs: DataFrame, order: int = ORDER) -> Model:
     ``order`` is the number of words in the longest n-grams, two at least.
     """
     folder = new_folder(docs.sparkSession, "language-model")
-    shards = 1 << max(6, (docs.rdd.getNumPartitions() - 1).bit_length())
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = 1 << max(6, (size // _SHARD_BYTES).bit_length())
     merge = _merge(folder, shards)
     blocks = docs.select("text").mapInArrow(_count(shards, order), _BLOCKS)
     for _ in range(order):  # words and the longest n-grams, then what follows from them for shorter ones
@@ -283,7 +412,7 @@ def train(docs: DataFrame, order: int = ORDER) -> Model:
     stored = blocks.drop("data").collect()  # a row for each file
     files: dict = {}
     for row in stored:
-        files.setdefault(row.kind, {})[row.shard] = row.path, row.size
+        files.setdefault(row.kind, {})[row.shard] = row.path, row.size, row.seen[0]
     total = lambda kind: sum(x.total for x in stored if x.kind == kind)
     seen = lambda kind: np.array([x.seen for x in stored if x.kind == kind]).reshape(-1, 4).sum(0)
     n_pairs, kinds = total("after"), sum(x.size for x in stored if x.kind == "after")

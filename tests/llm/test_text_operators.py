@@ -1,6 +1,7 @@
 """Corpus operators against brute force, round trips and held-out rows, on small texts made up for the tests."""
 
 import hashlib
+import os
 import random
 import re
 from base64 import b32encode
@@ -190,6 +191,31 @@ def test_language_model_uses_more_than_one_word_before(spark):
     model.delete()
 
 
+def test_language_model_is_small_and_deals_out_large_texts(spark, monkeypatch):
+    rng = random.Random(11)
+    made = [" ".join(f"w{int(rng.paretovariate(0.6)) % 3000}" for _ in range(400)) for _ in range(50)]
+    table = spark.createDataFrame([(x,) for x in made], "text string").coalesce(1)
+    model = language_model.train(table)
+    stored = sum(os.path.getsize(path.removeprefix("file:")) for shards in model.files.values() for path, *_ in shards.values())
+    assert stored < 30 * model.n_tokens
+    monkeypatch.setattr(language_model, "_SHARD_BYTES", 500)
+    dealt = language_model.train(table)
+    assert dealt.shards > model.shards  # by the size of the texts, not by how many files they are in
+    assert dealt.score(pa.array(made))["score"] == pytest.approx(model.score(pa.array(made))["score"])
+    grams = Counter(g for x in made for w in [["", "", *x.split(), "."]] for g in zip(w, w[1:], w[2:]))
+    begun = Counter()
+    for g, n in grams.items():
+        begun[g[:2]] += n
+    words = made[0].split()
+    count, total, *kinds = model.follow(language_model.histories(split_words(pa.array(made[:1])), 3))
+    for i in range(2, len(words)):
+        alike = [n for g, n in grams.items() if g[:2] == (words[i - 2], words[i - 1])] if i < 40 else None
+        assert (count[i], total[i]) == (grams[tuple(words[i - 2 : i + 1])], begun[words[i - 2], words[i - 1]])
+        assert alike is None or [k[i] for k in kinds] == [alike.count(1), alike.count(2), sum(n > 2 for n in alike)]
+    model.delete()
+    dealt.delete()
+
+
 def test_search_equals_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = np.floor(rng.normal(0, 100, (300, 6))).astype(int)
