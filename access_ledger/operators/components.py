@@ -145,22 +145,43 @@ def redundant_role_edges(declared_role_edges: DataFrame) -> DataFrame:
     """
     edges, names = _numbered(declared_role_edges)
     roots = stored(_with_roots(edges, names).select("node", "root"))
+    numbers = stored(roots.select("root").distinct().select("root", F.monotonically_increasing_id().alias("number")))  # pairs of small numbers compress well
+    roots = roots.join(numbers, "root").select("node", F.col("number").alias("root"))
     a, b = (roots.withColumnsRenamed({"node": c, "root": f"{c}_root"}) for c in "ab")
     placed = stored(edges.join(a, "a").join(b, "b").filter("a_root != b_root").select("parent_role_name", "child_role_name", "a_root", "b_root"))
-    parents = placed.select(F.col("a_root").alias("above"), F.col("b_root").alias("below")).distinct()
-    contains = all_below(parents)
-    inner = parents.withColumnsRenamed({"above": "between", "below": "b_root"})
+    parents = stored(placed.select(F.col("a_root").alias("above"), F.col("b_root").alias("below")).distinct())
+    several = parents.groupBy("below").count().filter("count > 1").select("below")
+    asked = stored(parents.join(several, "below", "left_semi").select("above", "below"))
+    contains = all_below(_between(_between(parents, asked), asked))
+    inner = asked.withColumnsRenamed({"above": "between", "below": "b_root"})
     implied = contains.withColumnsRenamed({"above": "a_root", "below": "between"}).join(inner, "between")
     return placed.join(implied.select("a_root", "b_root").distinct(), ["a_root", "b_root"], "left_semi").select("parent_role_name", "child_role_name")
 
 
+def _between(edges: DataFrame, asked: DataFrame) -> DataFrame:
+    """``edges`` that may lead from one parent in ``asked`` to another: none ends in a role that neither is one nor leads on."""
+    ends = asked.select("above")
+    onward = ends.union(edges.select("above")).distinct().withColumnRenamed("above", "below")
+    reached = ends.union(edges.select("below")).distinct()
+    return edges.join(onward, "below", "left_semi").join(reached, "above", "left_semi").select("above", "below")
+
+
 def all_below(edges: DataFrame) -> DataFrame:
-    """All pairs joined by a path of ``edges`` (``above``, ``below``) without cycles; every round doubles the length of the paths."""
-    found = stored(edges.distinct())
-    n, before = found.count(), 0
-    while n != before:
-        further = found.select(F.col("above").alias("below"), F.col("below").alias("end"))
-        longer = found.join(further, "below").select("above", F.col("end").alias("below"))
-        found, before = stored(found.union(longer).distinct()), n
-        n = found.count()
-    return found
+    """All pairs joined by a path of ``edges`` (``above``, ``below``) without cycles; every round doubles the length of the paths.
+
+    A round goes on only from pairs whose shortest path has exactly the length reached so far
+    So a pair is found through the few roles at that distance, not through every role between
+    the two, and it is written once.
+    """
+    far = stored(edges.select("above", "below").distinct())
+    near, known, shorter, exact = far.limit(0), 0, 1, 2
+    while not far.isEmpty():
+        step = far.select(F.col("above").alias("below"), F.col("below").alias("end"))
+        further = lambda pairs: pairs.join(step, "below").select("above", F.col("end").alias("below"))
+        new = further(near).withColumn("length", F.lit(shorter)).union(further(far).withColumn("length", F.lit(exact)))
+        near = near.union(far)
+        every = near.withColumn("length", F.lit(known)).union(new)
+        found = stored(every.groupBy("above", "below").agg(F.min("length").alias("length")).filter(F.col("length") != known))
+        near = near.union(found.filter(F.col("length") == shorter).drop("length"))
+        far = found.filter(F.col("length") == exact).drop("length")
+    return near

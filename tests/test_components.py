@@ -73,3 +73,25 @@ def test_components_beyond_one_task_are_the_same(spark):
 
     beyond = groups(0)
     assert beyond == groups(1_000) and max(map(len, beyond)) >= 30
+
+
+def test_pairs_below_each_role_are_found_through_few_others(spark):
+    """On a path of 200 roles with short cuts, trying every role between two would make over a million rows."""
+    edges = [(i, i + 1) for i in range(200)] + [(i, i + 3) for i in range(0, 198, 3)]
+    tried = spark.sparkContext.accumulator(0)
+
+    def counted(frame):
+        def each(batches):
+            for batch in batches:
+                tried.add(batch.num_rows)
+                yield batch
+
+        return frame.mapInArrow(each, frame.schema)
+
+    frames = type(spark.range(1))
+    join = frames.join
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frames, "join", lambda self, *args: counted(join(self, *args)))
+        found = components.all_below(spark.createDataFrame(edges, "above long, below long"))
+    assert collect(found) == [(a, b) for a in range(200) for b in range(a + 1, 201)]
+    assert tried.value < 200_000
