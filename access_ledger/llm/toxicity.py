@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from access_ledger.llm.words import Words, mix, over_texts, release_memory, split_words
+from access_ledger.llm.words import Words, mix, over_texts, release_memory, slices, split_words
 
 #: Words in a passage; passages overlap by half.
 PASSAGE = 8
@@ -30,6 +30,8 @@ TRAIN_ROWS = 8_000
 STEPS, RATE, CLIP = 60, 3_000.0, 2e-4
 #: N-grams hashed at once, which bounds the working arrays.
 _HASHED = 1 << 17
+#: Distinct words split into n-grams at once.
+_SPLIT = 1 << 15
 THRESHOLD = 0.7
 
 
@@ -49,20 +51,32 @@ class Vocabulary:
         """The mean of ``values`` over the n-grams of each distinct word."""
         total = np.zeros(len(self.counts))
         for rows, first in self.grams:
-            sums = _running_sums(values[rows])
-            total += sums[first[1:]] - sums[first[:-1]]
+            sums = _sums_at(values, rows, first)
+            total += sums[1:] - sums[:-1]
         return total / self.counts
 
     def spread(self, by_word: np.ndarray) -> np.ndarray:
         """What each embedding row gets if every word deals its value out evenly to its n-grams."""
-        each = by_word / self.counts
-        return sum(np.bincount(rows, np.repeat(each, np.diff(first)), ROWS) for rows, first in self.grams)
-
-
-def _running_sums(values: np.ndarray) -> np.ndarray:
-    """Sums of the first 0, 1, 2 ... values."""
-    sums = np.zeros(len(values) + 1)
-    np.cumsum(values, out=sums[1:])
+        each, total = by_word / self.counts, np.zeros(ROWS)
+        for rows, first in self.grams:
+            dealt = np.zeros(ROWS)
+            for k in range(0, len(each), _HASHED):
+                begins = first[k : k + _HASHED + 1]
+                np.add.at(dealt, rows[begins[0] : begins[-1]], np.repeat(each[k : k + _HASHED], np.diff(begins)))
+            total += dealt
+        return total
+
+
+def _sums_at(values: np.ndarray, index: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The sums of ``values[index]`` up to each of the ascending ``ends``, looked up in parts."""
+    sums, total, done = np.zeros(len(ends)), 0.0, int(np.searchsorted(ends, 0, "right"))
+    for k in range(0, len(index), _HASHED):
+        part = values[index[k : k + _HASHED]]
+        part[0] += total
+        np.cumsum(part, out=part)
+        to = int(np.searchsorted(ends, k + len(part), "right"))
+        sums[done:to] = part[ends[done:to] - k - 1]
+        total, done = part[-1], to
     return sums
 
 
@@ -83,6 +97,16 @@ def _rows_of(hashes: np.ndarray) -> np.ndarray:
 def subwords(words: Words) -> Vocabulary:
     """Hashed n-grams of ``<word>``, with A-Z folded, for every distinct word."""
     at, index = _distinct(words.hashes)
+    parts = [_grams(words, at[k : k + _SPLIT]) for k in range(0, max(len(at), 1), _SPLIT)]
+    grams = [(_rows_of(words.hashes[at] >> np.uint64(1)), np.arange(len(at) + 1))]
+    for same in zip(*parts, strict=True):
+        rows, counts = (np.concatenate(x) for x in zip(*same, strict=True))
+        grams.append((rows, np.concatenate([[0], np.cumsum(counts)])))
+    return Vocabulary(grams, sum(np.diff(begins) for _, begins in grams), index)
+
+
+def _grams(words: Words, at: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each length of n-gram, the embedding rows of the words ``at`` some places in turn, and how many each has."""
     lengths = words.ends[at] - words.starts[at] + 2
     first = np.concatenate([[0], np.cumsum(lengths)])
     text = np.full(first[-1], ord("<"), np.uint8)
@@ -95,18 +119,44 @@ def subwords(words: Words) -> Vocabulary:
     del places, inner
     text[(text >= 65) & (text <= 90)] += 32
     left = np.repeat(first[1:].astype(np.int32), lengths) - np.arange(len(text), dtype=np.int32)  # bytes to the word's end
-    grams = [(_rows_of(words.hashes[at] >> np.uint64(1)), np.arange(len(at) + 1))]
+    grams = []
     for n in GRAMS:
         total = np.full(max(len(text) - n + 1, 0), n, np.uint64)
         for k in range(n if len(total) else 0):
             total *= np.uint64(257)
             total += text[k : len(total) + k]
-        begins = np.concatenate([[0], np.cumsum(np.maximum(lengths - n + 1, 0))])
         rows = np.empty(len(total), np.int32)
         for k in range(0, len(total), _HASHED):
             rows[k : k + _HASHED] = _rows_of(mix(total[k : k + _HASHED]))
-        grams.append((rows[left[: len(total)] >= n], begins))
-    return Vocabulary(grams, sum(np.diff(begins) for _, begins in grams), index)
+        grams.append((rows[left[: len(total)] >= n], np.maximum(lengths - n + 1, 0)))
+    return grams
+
+
+def read_words(texts: pa.Array) -> tuple[Vocabulary, Words]:
+    """The vocabulary of many texts, and where each text's words begin (``first``; the rest is left empty).
+
+    Texts are split in pieces, of which only the distinct words are kept.
+    """
+    none, no_hashes, no_bytes = np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint8)
+    known, new, lengths, data, counts, pieces = no_hashes, [no_hashes], [none], [no_bytes], [none], []
+    for piece in slices([pa.RecordBatch.from_arrays([texts], ["text"])], "text"):
+        words = split_words(piece.column(0), lower=True)
+        at, index = _distinct(words.hashes)
+        hashes = words.hashes[at]
+        pieces.append((hashes, index))
+        counts.append(words.counts())
+        unseen = np.isin(hashes, known, assume_unique=True, invert=True)
+        at, length = at[unseen], (words.ends - words.starts)[at[unseen]]
+        new.append(hashes[unseen])
+        lengths.append(length)
+        data.append(words.data[np.repeat(words.starts[at] - np.cumsum(length) + length, length) + np.arange(length.sum())])
+        known = np.sort(np.concatenate([known, new[-1]]))
+    length = np.concatenate(lengths)
+    ends = np.cumsum(length)
+    vocabulary = subwords(Words(np.concatenate(new), none, ends - length, ends, np.concatenate(data)))
+    vocabulary.index = np.concatenate([none.astype(np.int32), *(np.searchsorted(known, hashes).astype(np.int32)[index] for hashes, index in pieces)])
+    first = np.concatenate([[0], np.cumsum(np.concatenate(counts))])
+    return vocabulary, Words(no_hashes, first, none, none, no_bytes)
 
 
 def passages(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -139,8 +189,8 @@ def _passage_ends(words: Words, starts: np.ndarray, first: np.ndarray) -> np.nda
 
 
 def _passage_logits(starts: np.ndarray, ends: np.ndarray, vocabulary: Vocabulary, weights: np.ndarray) -> np.ndarray:
-    sums = _running_sums(vocabulary.average(weights)[vocabulary.index])
-    return (sums[ends] - sums[starts]) / PASSAGE
+    values = vocabulary.average(weights)
+    return (_sums_at(values, vocabulary.index, ends) - _sums_at(values, vocabulary.index, starts)) / PASSAGE
 
 
 def train(texts: pa.Array, toxic: np.ndarray) -> Model:
@@ -154,12 +204,11 @@ def train(texts: pa.Array, toxic: np.ndarray) -> Model:
     bias = float(np.log(share / (1 - share)))
     if not 0 < toxic.sum() < len(toxic):
         return Model(np.zeros(ROWS), bias)
-    words = split_words(texts, lower=True)
-    vocabulary = subwords(words)
+    vocabulary, words = read_words(texts)
     starts, first = passages(words)
     ends = _passage_ends(words, starts, first)
-    del words
-    text_of = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    text_of = np.repeat(np.arange(len(first) - 1, dtype=np.int32), np.diff(first))
+    release_memory()
     random = np.random.default_rng(0)
     vectors, classes = random.normal(0, 0.01, (ROWS, WIDTH)), random.normal(0, (2 * WIDTH) ** -0.5, (WIDTH, 2))
     moved_vectors, moved_classes = np.zeros_like(vectors), np.zeros_like(classes)
@@ -178,9 +227,11 @@ def train(texts: pa.Array, toxic: np.ndarray) -> Model:
         by_gram = np.clip(vocabulary.spread(by_word / len(toxic)), -CLIP, CLIP)  # passages of one repeated word would move its n-grams too far
         slope = by_gram @ vectors
         moved_vectors *= 0.9
-        moved_vectors += np.outer(by_gram, difference)
+        for k in range(WIDTH):
+            moved_vectors[:, k] += by_gram * difference[k]
         moved_classes = 0.9 * moved_classes + np.stack([-slope, slope], 1)
-        vectors += RATE * moved_vectors
+        for k in range(WIDTH):
+            vectors[:, k] += RATE * moved_vectors[:, k]
         classes += moved_classes
         bias += 2 * error.mean()
     return Model(vectors @ (classes[:, 1] - classes[:, 0]), bias)

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from base64 import b32encode
 from collections import Counter
 
@@ -338,6 +339,16 @@ def test_classifier_finds_held_out_and_misspelled_insults():
     assert toxicity.train(pa.array([], pa.string()), np.zeros(0)).score(pa.array(["x"]))[0] == pytest.approx(0.5)
 
 
+def test_training_holds_little_more_than_a_number_per_word(monkeypatch):
+    monkeypatch.setattr(toxicity, "STEPS", 1)
+    texts, toxic = pa.array(["river stone green walks " * 5_000] * 100), np.arange(100) % 2.0
+    tracemalloc.start()
+    toxicity.train(texts, toxic)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 90e6  # for 2 million words; the embeddings alone take 34 MB
+
+
 def test_a_score_can_stand_beside_a_column_of_that_name(docs):
     scored = toxicity.score_texts(docs, toxicity.train(pa.array([], pa.string()), np.zeros(0)), "toxic_score")
     assert scored.columns == [*docs.columns, "toxic_score"] and {r.score for r in scored.collect()} == {0.5}
