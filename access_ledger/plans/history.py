@@ -47,9 +47,10 @@ def refresh_changed_keys(spark: SparkSession, root: str, months: int | None = No
     """
     cat = Catalog(spark, root)
     version = " ".join(table_version(spark, root, name) for name in ("grant_sets", "grant_listing"))
-    folder = run_folder(spark, "refresh_changed_keys", root, version)
+    folder = run_folder(spark, "refresh_changed_keys", root, f"{version} by key")  # apart from states by address
     known = sorted(r.month for r in cat.grant_listing.select(_month("fetched_at").alias("month")).distinct().collect())
-    state = incremental.unfetched_sets(cat.grant_sets)
+    addresses = incremental.recorded_addresses(cat.grant_sets)
+    state = incremental.unfetched_sets(addresses)
     changes = state.limit(0).withColumn("export_month", F.lit(""))
     for month in known[:months]:
         done = complete_table(spark, f"{folder}/{month}")
@@ -57,4 +58,4 @@ def refresh_changed_keys(spark: SparkSession, root: str, months: int | None = No
             done = write_table(incremental.apply_export(state, cat.grant_listing.filter(_in_month(month))), f"{folder}/{month}", uuid.uuid4().hex)
         state = read_table(spark, done)
         changes = changes.union(state.filter("changed").withColumn("export_month", F.lit(month)))
-    return changes.select("address", "export_month", "grant_id", "privileges", "privileges_with_grant")
+    return changes.join(addresses, [*incremental.HASH]).select("address", "export_month", "grant_id", "privileges", "privileges_with_grant")

@@ -4,7 +4,7 @@ import datetime as dt
 import os
 
 from access_ledger.jobs import JOBS
-from access_ledger.operators import refresh
+from access_ledger.operators import incremental, refresh
 from access_ledger.plans.history import refresh_changed_keys
 from access_ledger.plans.outputs import complete_table
 from access_ledger.sources.tables import Catalog
@@ -57,3 +57,12 @@ def test_the_last_changes_are_what_a_full_refresh_returns(spark, data_dir):
     full = refresh.refresh_grant_sets(cat.grant_sets, cat.grant_listing).collect()
     assert last and all(last.get(r.address, (r.grant_id, None, None)) == (r.grant_id, r.privileges, r.privileges_with_grant) for r in full)
     assert {*last} <= {r.address for r in full}
+
+
+def test_the_state_between_exports_has_a_short_row_per_key(spark):
+    """Addresses and ids are long and never change, so they are not written anew with every export."""
+    sets = [grant_set("state", address, "r", "w", "d", None, None) for address in ("a", "twin")]
+    state = incremental.unfetched_sets(incremental.recorded_addresses(table(spark, "grant_sets", sets)))
+    after = incremental.apply_export(state, table(spark, "grant_listing", [fetched(3, 1, "w", "d", "r", "A", False)]))
+    assert collect(after, *incremental.SETS, "changed") == [(["A"], None, True)]
+    assert {t for c, t in after.dtypes if c not in incremental.SETS} == {"bigint", "boolean"}
