@@ -22,6 +22,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -80,6 +81,25 @@ def _above_a_byte(counts: np.ndarray) -> np.ndarray:
     return np.stack([at.astype(np.uint32), counts[at] & np.uint32(0xFFFFFF00)])
 
 
+def _flags(hashes: DataFrame) -> Broadcast:
+    """Where the values of a column of hashes point among the counters, for :func:`_flagged`."""
+    return hashes.sparkSession.sparkContext.broadcast(count_sketch(hashes, lambda b: b.column(0).to_numpy().view(np.uint64)) > 0)
+
+
+def _flagged(rows: DataFrame, column: str, flags: Broadcast, wanted: bool = True) -> DataFrame:
+    """The rows whose hash in ``column`` may be among those that were flagged, or those that surely are not.
+
+    It takes no shuffle, so what rows carry is not sent anywhere.
+    """
+
+    def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.column(column).to_numpy().view(np.uint64) % np.uint64(COUNTERS)
+            yield batch.filter(pa.array(flags.value[at] == wanted))
+
+    return rows.mapInArrow(releasing(each), rows.schema)
+
+
 class Sets:
     """The shingle sets of a batch of texts, with an id that equal sets share and the group of each."""
 
@@ -225,10 +245,13 @@ def _visit(opened: DataFrame, visits: DataFrame, percent: int, within: bool) ->
     ``within`` also compares every group of ``opened`` with itself.
     """
     load = visits.groupBy("home").agg(F.floor(F.count("*") / VISITORS).cast("int").alias("last"))
-    guests = visits.join(load, "home").join(opened.select("set_id", "shingles"), "set_id")
-    part = F.pmod(F.xxhash64("set_id"), F.col("last") + 1).cast("int")
+    load = F.broadcast(load.filter("last > 0"))  # one row for VISITORS visits at most
+    guests = _flagged(opened.select("set_id", "shingles"), "set_id", _flags(visits.select("set_id")))
+    guests = visits.join(load, "home", "left").join(guests, "set_id")
+    part = F.pmod(F.xxhash64("set_id"), F.coalesce("last", F.lit(0)) + 1).cast("int")
     guests = guests.select("home", part.alias("part"), F.lit(True).alias("guest"), F.lit(False).alias("within"), "set_id", "shingles")
-    own = opened.withColumnRenamed("group", "home").join(load, "home", "left" if within else "inner")
+    own = opened if within else _flagged(opened, "group", _flags(visits.select("home")))
+    own = own.withColumnRenamed("group", "home").join(load, "home", "left")
     own = own.withColumn("part", F.explode(F.sequence(F.lit(0), F.coalesce("last", F.lit(0)))))
     own = own.select("home", "part", F.lit(False).alias("guest"), (F.lit(within) & (F.col("part") == 0)).alias("within"), "set_id", "shingles")
     rows = own.union(guests).repartition("home", "part").sortWithinPartitions("home", "part", "guest")
@@ -256,7 +279,7 @@ def _join_groups(opened: DataFrame, pairs: DataFrame, percent: int) -> DataFrame
     there = left.join(parts, "group")
     back = there.filter("root = most").select(F.col("home").alias("group"), F.col("group").alias("home"), "most").join(parts, "group")
     visits = there.union(back.select(there.columns)).filter("root != most").select("group", "root", "home")
-    visits = members.join(visits, ["group", "root"]).select("set_id", "home")
+    visits = members.join(visits, ["group", "root"]).select("set_id", "home").checkpoint()
     return connected(joined.toDF("a", "b").union(_visit(opened, visits, percent, within=False)))
 
 
@@ -280,8 +303,7 @@ def _rooted(docs: DataFrame, size: int, percent: int) -> DataFrame:
     pairs = met.filter("n >= least").select("a", "b").checkpoint()
     several = sets.filter("n_shingles > 0").groupBy("group").agg(F.min("set_id").alias("x"), F.max("set_id").alias("y")).filter("x != y")
     wanted = several.select("group").union(pairs.select(F.explode(F.array("a", "b"))))
-    flags = count_sketch(wanted, lambda b: b.column("group").to_numpy().view(np.uint64)) > 0
-    opened = docs.mapInArrow(_opened_sets(shared, spark.sparkContext.broadcast(flags), size), "group long, set_id long, shingles binary")
+    opened = docs.mapInArrow(_opened_sets(shared, _flags(wanted), size), "group long, set_id long, shingles binary")
     roots = _join_groups(opened.dropDuplicates(["set_id"]).checkpoint(), pairs, percent)
     joined = sets.join(roots, F.col("set_id") == F.col("node"), "left")
     return joined.select("doc_id", "text_hash", "n_shingles", F.coalesce("root", "set_id").alias("root"))
@@ -308,14 +330,22 @@ def one_of_each(docs: DataFrame, size: int, percent: int) -> DataFrame:
     Other texts with the id of a removed row stay.  Of texts without words only those that
     repeat an id and its text go.
     """
-    found = _rooted(docs, size, percent).filter("n_shingles > 0").select("root", F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "text_hash").alias("it"))
+    joined, key = _rooted(docs, size, percent), F.xxhash64("doc_id", "text_hash")
+    found = joined.filter("n_shingles > 0").select("root", F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "text_hash").alias("it"))
     first = found.groupBy("root").agg(F.min("it").alias("first"))
-    gone = found.distinct().join(first, "root").filter("it != first").select(F.col("it.doc_id").alias("id"), F.col("it.text_hash").alias("hash"))
-    rows = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64("text").alias("text_hash"), "doc_id")
+    gone = found.distinct().join(first, "root").filter("it != first").select("it.doc_id", "it.text_hash").checkpoint()
+    repeated = joined.groupBy("doc_id", "text_hash").agg(F.count("*").alias("n")).filter("n > 1")
+
+    # Most rows are neither near copies nor repeated; they stay without being shuffled.
+    flags = _flags(gone.select(key).union(repeated.select(key)))
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", F.xxhash64("text")))
+    rows = _flagged(keyed, "_key", flags).select(F.struct(*docs.columns).alias("row"), F.xxhash64("text").alias("text_hash"), "doc_id")
+    gone = gone.toDF("id", "hash")
     left = rows.join(gone, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")), "left_anti")
     nth = F.row_number().over(Window.partitionBy("doc_id", "text_hash").orderBy(F.lit(0)))
     wordless = ~F.coalesce("row.text", F.lit("")).rlike(r"[^\x20\x09-\x0D]")
-    return left.withColumn("nth", nth).filter((F.col("nth") == 1) | F.isnull("doc_id") & wordless).select("row.*")
+    left = left.withColumn("nth", nth).filter((F.col("nth") == 1) | F.isnull("doc_id") & wordless).select("row.*")
+    return _flagged(keyed, "_key", flags, wanted=False).select(docs.columns).union(left)
 
 
 def link_documents(spark: SparkSession, root: str) -> DataFrame:

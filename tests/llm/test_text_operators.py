@@ -137,6 +137,23 @@ def test_near_copies_go_by_row(spark):
     assert sorted(map(str, map(tuple, kept))) == sorted(map(str, want))
 
 
+def test_only_texts_that_may_be_copies_are_sent_around(spark, monkeypatch):
+    texts = [" ".join(f"w{i}.{k}" for k in range(40)) for i in range(200)]
+    rows = [*enumerate([*texts, f"{texts[3]} more"]), (5, texts[5])]
+    sent, flagged = [], similarity_join._flagged
+
+    def counted(rows, column, flags, wanted=True):
+        found = flagged(rows, column, flags, wanted)
+        if "text" in rows.columns and wanted:
+            sent.extend(r.doc_id for r in found.collect())
+        return found
+
+    monkeypatch.setattr(similarity_join, "_flagged", counted)
+    kept = similarity_join.one_of_each(spark.createDataFrame(rows, "doc_id long, text string"), 5, 80)
+    assert sorted(map(tuple, kept.collect())) == sorted(enumerate(texts))
+    assert {5, 200} <= {*sent} and sent.count(5) == 2 and len(sent) < 10
+
+
 def test_repeats_equal_brute_force(docs, empty, texts):
     every = [*texts, texts[3]]
     words = [(x or "").encode().split() for x in every]
