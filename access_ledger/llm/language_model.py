@@ -32,6 +32,8 @@ _TOKENS = 4_000_000
 
 #: Bytes of text whose n-grams one shard holds, about; it bounds a task's memory whatever the size of the corpus.
 _SHARD_BYTES = 1 << 24
+#: Bytes of text scored at once: the more n-grams are looked up together, the closer they lie in the stored tables.
+_SCORED_BYTES = 1 << 22
 #: Bits of a stored n-gram of three words or more that stand for its last word; the others stand for those before.
 _LAST = np.uint64(28)
 
@@ -352,10 +354,8 @@ class Model:
                 count = single.astype(float)
                 count[known] = total[at[known] + 1] - total[at[known]]
                 one, two = m - k, twice[j].astype(int) - twice[i]
-                found[:, a:b] = count, total[j] - total[i] + one, one, two, j - i - two
-        out = np.empty_like(found)
-        out[:, order] = found
-        return out
+                found[:, order[a:b]] = count, total[j] - total[i] + one, one, two, j - i - two
+        return found
 
     def score(self, texts: pa.Array) -> dict[str, np.ndarray]:
         """Per text: tokens, known tokens, and the log10 probabilities by word counts and by the model."""
@@ -449,7 +449,7 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
         return batch
 
     schema = StructType([*docs.schema, *(StructField(name, kind) for name, kind in _SCORES.items())])
-    return docs.mapInArrow(over_texts(each), schema)
+    return docs.mapInArrow(over_texts(each, size=_SCORED_BYTES), schema)
 
 
 def held_out():

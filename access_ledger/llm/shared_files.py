@@ -55,13 +55,13 @@ def mapped_array(path: str, kind: type) -> np.ndarray:
     """
     system, place = _place(path)
     if isinstance(system, fs.LocalFileSystem):
-        return np.memmap(place, kind, "r") if system.get_file_info(place).size else np.zeros(0, kind)
+        return np.asarray(np.memmap(place, kind, "r")) if system.get_file_info(place).size else np.zeros(0, kind)
     copy = tempfile.TemporaryFile()
     with system.open_input_stream(place) as source:
         while part := source.read(1 << 22):
             copy.write(part)
     copy.flush()
-    return np.memmap(copy, kind, "r") if copy.tell() else np.zeros(0, kind)
+    return np.asarray(np.memmap(copy, kind, "r")) if copy.tell() else np.zeros(0, kind)
 
 
 def delete_folder(folder: str) -> None:

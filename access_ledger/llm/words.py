@@ -156,15 +156,15 @@ def _fold(hashes: np.ndarray) -> int:
     return total
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The batches cut into pieces whose texts hold about :data:`BATCH_BYTES`, one row at least."""
+def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches cut into pieces whose texts hold about ``size`` bytes, one row at least."""
     for batch in batches:
         if not batch.num_rows:
             continue
         _, offsets = _bytes_of(batch.column(column))
         at = 0
         while at < batch.num_rows:
-            to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + BATCH_BYTES, "right")) - 1)
+            to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, "right")) - 1)
             yield batch.slice(at, to - at)
             at = to
 
@@ -186,11 +186,11 @@ def releasing(each: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch
     return run
 
 
-def over_texts(make: Callable[[pa.RecordBatch], pa.RecordBatch | None], column: str = "text"):
-    """A ``mapInArrow`` function that calls ``make`` on pieces of bounded size."""
+def over_texts(make: Callable[[pa.RecordBatch], pa.RecordBatch | None], column: str = "text", size: int = BATCH_BYTES):
+    """A ``mapInArrow`` function that calls ``make`` on pieces whose texts hold about ``size`` bytes."""
 
     def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in slices(batches, column):
+        for piece in slices(batches, column, size):
             made = make(piece)
             if made is not None and made.num_rows:
                 yield made

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from access_ledger.llm import fingerprints, language_model, mixing, packing, pseudonyms, repeated_passages, similarity_join, toxicity, vector_search, warc
 from access_ledger.llm.shared_files import new_folder
-from access_ledger.llm.words import mix, shingle_sets, split_words, unmix
+from access_ledger.llm.words import BATCH_BYTES, mix, shingle_sets, slices, split_words, unmix
 
 DOCS = "doc_id long, text string, source string, score double, row string"
 
@@ -193,6 +193,19 @@ def test_language_model_counts_and_chances(spark, docs, empty, texts):
     assert language_model.score_texts(docs, language_model.train(empty)).filter("score <= 0").count() == docs.count()
 
 
+def test_language_model_scores_megabytes_of_text_at_once(spark, monkeypatch):
+    table = spark.createDataFrame([(i, f"a b {i} " * 40_000) for i in range(6)], "doc_id long, text string").coalesce(1)
+    sizes, over = [], language_model.over_texts
+    monkeypatch.setattr(language_model, "over_texts", lambda each, **options: sizes.append(options.get("size", 0)) or over(each, **options))
+    model = language_model.train(table)
+    got = {r.doc_id: r.score for r in language_model.score_texts(table, model).collect()}
+    alone = [model.score(pa.array([r.text]))["score"][0] for r in table.sort("doc_id").collect()]
+    assert [got[i] for i in range(6)] == pytest.approx(alone) and sizes[0] >= 4 * BATCH_BYTES
+    batch = pa.RecordBatch.from_pydict({"text": ["x" * 100] * 10})
+    assert [x.num_rows for x in slices([batch], "text", 400)] == [4, 4, 2]
+    model.delete()
+
+
 def test_language_model_uses_more_than_one_word_before(spark):
     small = spark.createDataFrame([("a b c",), ("x b d",), ("a b c a b",), ("x b d d",)], "text string")
     for order in (2, 3, 4):
