@@ -1,7 +1,7 @@
 import json
 
 from access_ledger.operators import reconcile, refresh, resolve, validate
-from tests.frames import at, collect, table
+from tests.frames import at, collect, grant_set, table
 
 
 def res(snapshot, kind, address, attrs, version=1):
@@ -111,3 +111,18 @@ def test_duplicate_addresses_count_distinct_rows(spark):
     empty_g = table(spark, "grant_sets", [])
     empty_m = table(spark, "membership_sets", [])
     assert collect(validate.duplicate_addresses(empty_g, empty_m, rows)) == [("resource_snapshots", "state", "role", "r", 2)]
+
+
+def test_rows_that_differ_in_where_a_null_is_are_counted_apart(spark):
+    rows = [grant_set("state", "g", "r", "w", None, ["A", None], None), grant_set("state", "g", None, "w", "r", ["A", None], None),
+            grant_set("state", "g", "r", "w", None, ["A"], None), grant_set("state", "g", "r", "w", None, ["A"], None)]
+    members, resources = table(spark, "membership_sets", []), table(spark, "resource_snapshots", [])
+    found = validate.duplicate_addresses(table(spark, "grant_sets", rows), members, resources)
+    assert collect(found) == [("grant_sets", "state", "database", "g", 3)]
+
+
+def test_validators_shuffle_findings_not_whole_rows(spark):
+    grants, members, resources = (table(spark, name, []) for name in ("grant_sets", "membership_sets", "resource_snapshots"))
+    for found in (validate.validate_privileges(grants), validate.validate_required(resources, grants, members)):
+        plan = found._jdf.queryExecution().sparkPlan().toString()
+        assert plan.count("HashAggregate") + plan.count("SortAggregate") == 2  # the two halves of one
