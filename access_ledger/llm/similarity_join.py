@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from access_ledger.llm.components import connected
-from access_ledger.llm.words import mix, over_texts, releasing, shingle_sets, signed, split_words
+from access_ledger.llm.words import mix, over_texts, release_memory, releasing, shingle_sets, signed, split_words
 
 #: Counters of the sketch that tells rare shingles from common ones, and blocks it is sent in.
 COUNTERS, _PIECES = 1 << 22, 64
@@ -35,6 +35,8 @@ COUNTERS, _PIECES = 1 << 22, 64
 GROUP_SHINGLES = 1 << 18
 #: Shingle columns compared at once, and sets of either side, which bounds the working arrays whatever the size of a group.
 _COLUMNS, _SETS = 2048, 1024
+#: Rows that are looked through at once for flagged ones.
+_ROWS = 1000
 #: Sets that visit a group in one task, about; for more, the group is sent to several tasks.
 VISITORS = 1 << 13
 
@@ -83,7 +85,9 @@ def _above_a_byte(counts: np.ndarray) -> np.ndarray:
 
 def _flags(hashes: DataFrame) -> Broadcast:
     """Where the values of a column of hashes point among the counters, for :func:`_flagged`."""
-    return hashes.sparkSession.sparkContext.broadcast(count_sketch(hashes, lambda b: b.column(0).to_numpy().view(np.uint64)) > 0)
+    flags = hashes.sparkSession.sparkContext.broadcast(count_sketch(hashes, lambda b: b.column(0).to_numpy().view(np.uint64)) > 0)
+    release_memory()
+    return flags
 
 
 def _flagged(rows: DataFrame, column: str, flags: Broadcast, wanted: bool = True) -> DataFrame:
@@ -94,8 +98,9 @@ def _flagged(rows: DataFrame, column: str, flags: Broadcast, wanted: bool = True
 
     def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = batch.column(column).to_numpy().view(np.uint64) % np.uint64(COUNTERS)
-            yield batch.filter(pa.array(flags.value[at] == wanted))
+            for part in (batch.slice(i, _ROWS) for i in range(0, batch.num_rows, _ROWS)):
+                at = part.column(column).to_numpy().view(np.uint64) % np.uint64(COUNTERS)
+                yield part.filter(pa.array(flags.value[at] == wanted))
 
     return rows.mapInArrow(releasing(each), rows.schema)
 
